@@ -12,10 +12,10 @@ from bidlake.functions.text import (
     not_blank,
     utf16_length,
 )
-from bidlake.functions.geohash import geohash_cell
+from bidlake.functions.geohash import with_geohash
 
 __all__ = [
-    "geohash_cell",
+    "with_geohash",
     "java_double",
     "java_int",
     "java_split",

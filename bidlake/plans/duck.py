@@ -69,7 +69,7 @@ def id_list(alias: str = "l") -> str:
         f"CASE WHEN {not_blank(f'{alias}.{col}')} THEN '{prefix}: ' || {alias}.{col} END"
         for col, prefix in S.ID_COLUMNS
     )
-    return f"list_filter([{items}], x -> x IS NOT NULL)"
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
 
 
 def java_double(expr: str) -> str:
@@ -99,3 +99,33 @@ def geohash_text(code: str) -> str:
         f"substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((({code} >> {35 - 5 * k}) & 31) AS INTEGER) + 1, 1)"
         for k in range(8)
     )
+
+
+def components_sql(edges: str, extra_ids: str | None = None) -> str:
+    """``(id, component)`` over ``edges`` (columns src, dst), by keyed label propagation.
+
+    ``extra_ids`` is an optional query of one column of further vertex ids.
+    Each round lowers a vertex's label to the smallest label among the
+    vertices that changed in the previous round.
+    """
+    extra = f" UNION SELECT x, x FROM ({extra_ids}) v(x)" if extra_ids else ""
+    return f"""
+WITH RECURSIVE e AS ({edges}),
+u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e
+      UNION SELECT src, src FROM e UNION SELECT dst, dst FROM e{extra}),
+lab(id, label) USING KEY (id) AS (
+  SELECT a, min(b) FROM u GROUP BY a
+  UNION
+  SELECT u.a, min(w.label)
+  FROM lab w JOIN u ON u.b = w.id JOIN recurring.lab cur ON cur.id = u.a
+  GROUP BY u.a, cur.label
+  HAVING min(w.label) < cur.label
+)
+SELECT id, label AS component FROM lab"""
+
+
+# The cleaned log with Java-read coordinates and the in-box geohash cell.
+CELLS = f"""(SELECT *, lon_d BETWEEN 73 AND 135 AND lat_d BETWEEN 3 AND 54 AS in_box,
+   CASE WHEN lon_d BETWEEN 73 AND 135 AND lat_d BETWEEN 3 AND 54 THEN
+   {geohash_text(geohash_code('lon_d', 'lat_d'))} END AS geohash
+ FROM (SELECT *, {java_double('"long"')} AS lon_d, {java_double('lat')} AS lat_d FROM ({CLEAN_LOG})))"""

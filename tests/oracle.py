@@ -36,7 +36,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     try:
