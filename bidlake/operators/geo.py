@@ -124,3 +124,21 @@ def merge_cache(cache: DataFrame, resolved: DataFrame) -> DataFrame:
         F.when(refreshed, F.col("new_updated_at")).otherwise(F.col("old_updated_at")).alias("updated_at"),
         refreshed.alias("refreshed"),
     )
+
+
+def refresh_cache(log: DataFrame, cache: DataFrame, answers: DataFrame,
+                  box: Box = SERVICE_BOX) -> DataFrame:
+    """Fill the log's missing or empty cache cells from stored geocoder answers.
+
+    ``answers`` holds ``(response_id, location, fetched_at, valid, areas)``:
+    every stored answer with its business-area names.  Needed cells are the
+    in-box cells of the log that the cache lacks or holds as ``[]``; an
+    answer is a candidate for the cell its location falls in when its body
+    is valid JSON.  The result is the whole new cache with ``refreshed``
+    marking the resolved cells; a needed cell without a candidate stays as
+    it was (an absent cell stays absent).
+    """
+    needed = needed_cells(with_cell(log, box), cache)
+    located = response_cells(answers.where("valid"))
+    resolved = resolve_cells(needed, located.select("geohash", "areas", "fetched_at", "response_id"))
+    return merge_cache(cache.select("geohash", "areas", "updated_at"), resolved)
