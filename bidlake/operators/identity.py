@@ -36,7 +36,14 @@ def id_type(user_id: Column) -> Column:
 
 
 def with_user_ids(log: DataFrame, name: str = "user_ids") -> DataFrame:
-    return log.withColumn(name, user_ids())
+    """Add the id list as column ``name``.
+
+    The list is emitted by a one-element generator, so later filters and
+    joins see a plain column: the optimizer then does not re-derive
+    constraints over the 15-column id expression at each step, which
+    otherwise grows without bound while planning.
+    """
+    return log.select("*", F.inline(F.array(F.struct(user_ids().alias(name)))))
 
 
 def identified(log: DataFrame, name: str = "user_ids") -> DataFrame:

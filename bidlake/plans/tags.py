@@ -117,14 +117,19 @@ FAMILY_SQL = {
              AND NOT list_contains(sw, w)), lambda w: 'K' || w)""",
     "location": "['ZP' || provincename, 'ZC' || cityname]",
     "business_area": "coalesce(list_filter(areas, lambda x: x IS NOT NULL), CAST([] AS VARCHAR[]))",
+    "os_version": f"list_filter([CASE WHEN {_NB('osversion')} THEN 'OV ' || osversion END], lambda x: x IS NOT NULL)",
 }
 
-# Log rows with the lookups every family needs, and a row number.
-TAGGED_LOG = f"""SELECT l.*, d.dict_name, c.areas, s.sw, row_number() OVER () AS rid
+def tagged_log_sql(cache: str = "geo_cache") -> str:
+    """Log rows with the lookups every family needs, and a row number."""
+    return f"""SELECT l.*, d.dict_name, c.areas, s.sw, row_number() OVER () AS rid
 FROM {_CELLS} l
 CROSS JOIN (SELECT list(word) AS sw FROM stop_words) s
 LEFT JOIN {_APP_DICT} d ON l.appid = d.appid
-LEFT JOIN (SELECT geohash, areas FROM geo_cache WHERE len(areas) > 0) c ON l.geohash = c.geohash"""
+LEFT JOIN (SELECT geohash, areas FROM ({cache}) WHERE len(areas) > 0) c ON l.geohash = c.geohash"""
+
+
+TAGGED_LOG = tagged_log_sql()
 
 
 def counts_sql(families: list[str]) -> str:

@@ -10,6 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bidlake.schema import PROFILE_STORE_SCHEMA
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -59,3 +62,35 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
 
 def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
+
+
+PROFILE_STORE_COLUMNS = ["user_key", "day", "tags", "tags_text"]
+
+
+def write_profile_day(entries: DataFrame, store_path: str, day: str) -> None:
+    """Store one day's version of every profile, replacing only that day.
+
+    ``entries`` holds ``(user_key, tags, tags_text)``.  The store is Parquet
+    partitioned by ``day``; dynamic partition overwrite replaces the given
+    day's partition (creating the store if needed) and leaves every other
+    day as it was, so rerunning a day gives the same store.
+    """
+    dated = entries.select("user_key", F.lit(day).cast("date").alias("day"), "tags", "tags_text")
+    (dated.repartition("day", "user_key").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+     .partitionBy("day").parquet(store_path))
+
+
+def import_profile_store(store: DataFrame, store_path: str) -> None:
+    """Create a partitioned profile store at ``store_path`` from an existing store table.
+
+    Rows equal in ``(user_key, day)`` are copies of one version and are
+    stored once.
+    """
+    rows = store.select(*PROFILE_STORE_COLUMNS).dropDuplicates(["user_key", "day"])
+    (rows.repartition("day", "user_key").write.mode("errorifexists")
+     .option("compression", "snappy").partitionBy("day").parquet(store_path))
+
+
+def read_profile_store(spark: SparkSession, store_path: str) -> DataFrame:
+    return spark.read.schema(PROFILE_STORE_SCHEMA).parquet(store_path).select(*PROFILE_STORE_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -37,8 +38,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None) if v.tzinfo else v
     try:
         if pd.isna(v):
             return None
@@ -61,10 +62,11 @@ def spark_rows(df) -> list[tuple]:
 
 def assert_same_rows(spark_df, sql: str, base_dir: str, ordered: bool = False) -> None:
     con = duck(base_dir)
-    expected_df = con.execute(sql).df()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    expected = [tuple(_norm(v) for v in row) for row in cur.fetchall()]
     got = spark_rows(spark_df)
-    expected = rows_of(expected_df)
-    assert list(spark_df.columns) == list(expected_df.columns), (spark_df.columns, list(expected_df.columns))
+    assert list(spark_df.columns) == columns, (spark_df.columns, columns)
     if not ordered:
         got = sorted(got, key=_key)
         expected = sorted(expected, key=_key)
