@@ -33,11 +33,13 @@ def finish_profiles(entries: DataFrame, user: str) -> DataFrame:
 
 
 def id_list_profiles(rows: DataFrame, stop_words: DataFrame | None) -> DataFrame:
-    """Profiles keyed by the exact id list ``user_ids`` from rows carrying a tag ``bag``.
+    """Profiles keyed by the exact id list ``user_ids`` from rows of ``tags.row_tags``.
 
     ``['IM: a']`` and ``['IM: a', 'MC: b']`` are different users.
     """
-    weights = tg.bag_weights(rows, F.col("bag"), ["user_ids"], stop_words)
+    entries = tg.tag_entries(F.col("plain"), F.col("words"), rows=False)
+    weights = tg.entry_weights(rows, entries, ["user_ids"], stop_words).select(
+        "user_ids", "tag", F.col("weight").cast("long").alias("weight"))
     markers = rows.select("user_ids", _null_tag().alias("tag"), F.lit(0).cast("long").alias("weight"))
     return finish_profiles(weights.unionByName(markers), "user_ids")
 
@@ -99,6 +101,6 @@ def profile_entries(profiles: DataFrame, user: str) -> DataFrame:
 
 
 def with_families(log: DataFrame, families: Sequence[str], **lookups) -> DataFrame:
-    """Rows with ids, their ``user_ids`` list and the ``bag`` of ``families``."""
+    """Rows with ids, their ``user_ids`` list and the tags of ``families``."""
     rows = with_user_ids(log, "user_ids").where(F.size("user_ids") > 0)
-    return tg.row_bags(rows, families, **lookups)
+    return tg.row_tags(rows, families, **lookups)

@@ -5,10 +5,10 @@ the app and business-area families, from a joined lookup).  Every emission
 weighs 1.  Keyword tags are filtered against the stop words with a join, not
 a per-row lookup, so the stop-word set can be any size.
 
-Per row, the emitted tags are first folded into a bag of distinct tags with
-their multiplicity.  The bag is what leaves the row: tag counts, audience
-profiles and reach all aggregate bags, with a partial aggregation before any
-shuffle.  The same text from two families is one tag.
+Per row, the tags become entries: one per emission (for weights) and one per
+distinct tag (for row counts).  Tag counts, audience profiles and reach all
+aggregate entries, with a partial aggregation before any shuffle.  The same
+text from two families is one tag.
 """
 
 from __future__ import annotations
@@ -88,50 +88,67 @@ def keyword_words() -> Column:
     return F.filter(parts, lambda w: utf16_length(w).between(KEYWORD_MIN, KEYWORD_MAX))
 
 
-def tag_bag(plain: Column, words: Column | None = None) -> Column:
-    """Fold one row's emissions into ``array<struct<tag, n_plain, n_keyword>>``.
+def keyword_tags(words: Column) -> Column:
+    """'K' + word for each candidate keyword, repeats kept."""
+    return F.transform(words, lambda w: F.concat(F.lit("K"), w))
 
-    ``plain`` holds the row's non-keyword tags; ``words`` its candidate
-    keywords, which become 'K' + word tags once stop words are removed.  One
-    entry per distinct tag text, with how often it came from each side.
+
+_ENTRY = "array<struct<tag:string,weight:int,row:int,keyword:boolean>>"
+
+
+def _entries(tags: Column, weight: int, row: int, keyword: bool) -> Column:
+    n = F.size(tags)
+    zipped = F.arrays_zip(tags, F.array_repeat(F.lit(weight), n), F.array_repeat(F.lit(row), n),
+                          F.array_repeat(F.lit(keyword), n))
+    return zipped.cast(_ENTRY)
+
+
+def tag_entries(plain: Column, words: Column | None = None, weights: bool = True,
+                rows: bool = True) -> Column:
+    """One row's tag entries ``(tag, weight, row, keyword)`` for counting.
+
+    Weight entries (``weight = 1``) are one per emission, repeats kept;
+    row entries (``row = 1``) one per distinct tag of the row, so that a tag
+    emitted by several families or several times counts the row once.
+    ``keyword`` marks entries that come only from a keyword and are dropped
+    if the word is a stop word; a keyword tag that the row also emits from
+    another family keeps its row entry there.  Built from code-generated
+    array functions, linear in the number of tags.
     """
-    kw_tags = F.transform(words, lambda w: F.concat(F.lit("K"), w)) if words is not None else _empty()
-    distinct = F.array_distinct(F.concat(plain, kw_tags))
-    return F.transform(
-        distinct,
-        lambda t: F.struct(
-            t.alias("tag"),
-            F.size(F.filter(plain, lambda x: x == t)).alias("n_plain"),
-            F.size(F.filter(kw_tags, lambda x: x == t)).alias("n_keyword"),
-        ),
-    )
-
-
-def bag_weights(rows: DataFrame, bag: Column, keep: Sequence[str],
-                stop_words: DataFrame | None) -> DataFrame:
-    """One row per (input row, distinct tag) with the tag's weight in that row.
-
-    Keyword emissions whose word is a stop word weigh nothing; a tag left
-    with weight 0 is dropped.  Stop words are joined, broadcast when their
-    number is bounded and shuffled otherwise.
+    kw = keyword_tags(words) if words is not None else None
+    parts = []
+    if weights:
+        parts.append(_entries(plain, 1, 0, False))
+        if kw is not None:
+            parts.append(_entries(kw, 1, 0, True))
+    if rows:
+        parts.append(_entries(F.array_distinct(plain), 0, 1, False))
+        if kw is not None:
+            parts.append(_entries(F.array_except(kw, plain), 0, 1, True))
+    return F.concat(*parts)
+
+
+def entry_weights(rows: DataFrame, entries: Column, keep: Sequence[str],
+                  stop_words: DataFrame | None) -> DataFrame:
+    """Explode tag entries and drop keyword entries whose word is a stop word.
+
+    Stop words are joined, broadcast when their number is bounded and
+    shuffled otherwise; other entries pass the join untouched.
     """
-    entries = rows.select(*keep, F.inline(bag))
+    exploded = rows.select(*keep, F.inline(entries))
     if stop_words is None:
-        weighted = entries.withColumn("weight", (F.col("n_plain") + F.col("n_keyword")).cast("long"))
-    else:
-        stops = sized_broadcast(stop_words.select(F.col("word").alias("stop_word"))
-                                .distinct().withColumn("is_stop", F.lit(True)))
-        word = F.when(F.col("n_keyword") > 0, F.expr("substring(tag, 2)"))
-        joined = entries.join(stops, word == F.col("stop_word"), "left")
-        keyword_weight = F.when(F.col("is_stop"), F.lit(0)).otherwise(F.col("n_keyword"))
-        weighted = joined.withColumn("weight", (F.col("n_plain") + keyword_weight).cast("long"))
-    return weighted.where(F.col("weight") > 0).select(*keep, "tag", "weight")
-
-
-def tag_counts(weights: DataFrame) -> DataFrame:
+        return exploded.select(*keep, "tag", "weight", "row")
+    stops = sized_broadcast(stop_words.select(F.col("word").alias("stop_word")).distinct())
+    word = F.when(F.col("keyword"), F.expr("substring(tag, 2)"))
+    kept = exploded.join(stops, word == F.col("stop_word"), "left_anti")
+    return kept.select(*keep, "tag", "weight", "row")
+
+
+def tag_counts(entries: DataFrame) -> DataFrame:
     """Per tag: total emissions (``weight``) and rows emitting it at least once (``rows``)."""
-    return weights.groupBy("tag").agg(
-        F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("rows"))
+    counts = entries.groupBy("tag").agg(F.sum("weight").cast("long").alias("weight"),
+                                        F.sum("row").cast("long").alias("rows"))
+    return counts.where(F.col("weight") > 0)
 
 
 def custom_family(expr: Column) -> Column:
@@ -147,17 +164,19 @@ FAMILIES = ("ad_slot", "app", "channel", "os", "network", "carrier", "keyword",
             "business_area")
 
 
-def row_bags(log: DataFrame, families: Sequence[str] = FAMILIES, *,
+def row_tags(log: DataFrame, families: Sequence[str] = FAMILIES, *,
              app_dict: DataFrame | None = None, app_fallback: str = "appname",
              geo_cache: DataFrame | None = None,
              extra: Sequence[Column] = ()) -> DataFrame:
-    """Add ``bag``: the row's tags of ``families`` (plus caller ``extra`` families).
+    """Add ``plain`` (non-keyword tags) and ``words`` (keyword candidates) of ``families``.
+
+    Caller ``extra`` families join ``plain``.
 
     ``app_dict`` (``appid, dict_name``, one row per id) is needed for the app
     family, whose fallback is the logged ``appname`` or the ``appid``;
     ``geo_cache`` (``geohash, areas``) for the business-area family.  Both
     are joined as dimensions.  Keyword candidates stay words until
-    ``bag_weights`` removes the stop words.
+    ``entry_weights`` removes the stop words.
     """
     from bidlake.operators import geo
 
@@ -181,8 +200,13 @@ def row_bags(log: DataFrame, families: Sequence[str] = FAMILIES, *,
             plain.append(_SIMPLE[family]())
     plain.extend(custom_family(e) for e in extra)
     plain_col = F.concat(*plain) if plain else _empty()
-    words = keyword_words() if "keyword" in families else None
-    return rows.withColumn("bag", tag_bag(plain_col, words))
+    words = keyword_words() if "keyword" in families else _empty()
+    return rows.withColumn("plain", plain_col).withColumn("words", words)
+
+
+def emitted_tags(rows: DataFrame) -> Column:
+    """Every emission of a row from ``row_tags``, keyword candidates as 'K' + word."""
+    return F.concat(F.col("plain"), keyword_tags(F.col("words")))
 
 
 _SIMPLE = {

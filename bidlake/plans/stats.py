@@ -30,12 +30,13 @@ def approx_tag_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct users (primary ids) emitting each tag of the nine families."""
     log = with_user_ids(ad_log(spark, base_dir), "ids").where(F.size("ids") > 0)
     log = log.withColumn("user_id", F.col("ids")[0])
-    rows = tg.row_bags(log, tg.FAMILIES,
+    rows = tg.row_tags(log, tg.FAMILIES,
                        app_dict=load_app_dict(read_table(spark, base_dir, "app_dict_lines")),
                        geo_cache=read_table(spark, base_dir, "geo_cache"))
     stops = load_stopwords(read_table(spark, base_dir, "stop_words"))
-    weights = tg.bag_weights(rows, F.col("bag"), ["user_id"], stops)
-    return approx.distinct_estimate(weights, ["tag"], "user_id", "users_estimate")
+    entries = tg.tag_entries(F.col("plain"), F.col("words"), weights=False)
+    emitted = tg.entry_weights(rows, entries, ["user_id"], stops)
+    return approx.distinct_estimate(emitted, ["tag"], "user_id", "users_estimate")
 
 
 def approx_winprice_quantiles_by_city(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,9 +22,10 @@ def family_counts(spark: SparkSession, base_dir: str, families: Sequence[str],
     geo_cache = read_table(spark, base_dir, "geo_cache") if "business_area" in needs else None
     stops = (load_stopwords(read_table(spark, base_dir, "stop_words"))
              if "keyword" in needs else None)
-    rows = tags.row_bags(ad_log(spark, base_dir), families, app_dict=app_dict,
+    rows = tags.row_tags(ad_log(spark, base_dir), families, app_dict=app_dict,
                          app_fallback=app_fallback, geo_cache=geo_cache)
-    return tags.tag_counts(tags.bag_weights(rows, F.col("bag"), [], stops))
+    entries = tags.tag_entries(F.col("plain"), F.col("words"))
+    return tags.tag_counts(tags.entry_weights(rows, entries, [], stops))
 
 
 def tag_ad_slot_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,9 +39,10 @@ def test_distinct_ids_by_city(spark, sf01):
 
 def test_tag_reach(spark, sf01):
     log = with_user_ids(ad_log(spark, sf01), "ids").where(F.size("ids") > 0).withColumn("user_id", F.col("ids")[0])
-    rows = tg.row_bags(log, tg.FAMILIES, app_dict=load_app_dict(read_table(spark, sf01, "app_dict_lines")),
+    rows = tg.row_tags(log, tg.FAMILIES, app_dict=load_app_dict(read_table(spark, sf01, "app_dict_lines")),
                        geo_cache=read_table(spark, sf01, "geo_cache"))
-    weights = tg.bag_weights(rows, F.col("bag"), ["user_id"], load_stopwords(read_table(spark, sf01, "stop_words")))
+    weights = tg.entry_weights(rows, tg.tag_entries(F.col("plain"), F.col("words")), ["user_id"],
+                               load_stopwords(read_table(spark, sf01, "stop_words")))
     exact = {r.tag: r.n for r in weights.groupBy("tag").agg(F.countDistinct("user_id").alias("n")).collect()}
     got = {r.tag: r.users_estimate for r in stats.approx_tag_reach(spark, sf01).collect()}
     _within(got, exact)

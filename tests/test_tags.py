@@ -1,4 +1,4 @@
-"""Tag strings of every family, stop words, and the bag counting."""
+"""Tag strings of every family, stop words, and the counting of weights and rows."""
 
 from __future__ import annotations
 
@@ -12,8 +12,9 @@ from tests.builders import log_rows
 def _counts(spark, rows, families, **lookups):
     log = log_rows(spark, rows)
     stops = lookups.pop("stop_words", None)
-    bags = tg.row_bags(log, families, **lookups)
-    return {r.tag: (r.weight, r.rows) for r in tg.tag_counts(tg.bag_weights(bags, F.col("bag"), [], stops)).collect()}
+    rows_ = tg.row_tags(log, families, **lookups)
+    entries = tg.entry_weights(rows_, tg.tag_entries(F.col("plain"), F.col("words")), [], stops)
+    return {r.tag: (r.weight, r.rows) for r in tg.tag_counts(entries).collect()}
 
 
 def test_ad_slot(spark):
