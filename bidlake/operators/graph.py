@@ -12,6 +12,11 @@ neighbour of ``u``.  The iteration stops when every vertex has at most one
 smaller neighbour and that neighbour has none: each component is then a
 star around its smallest vertex, which is its label.  Ids can be any
 ordered type; strings compare in binary (code point) order.
+
+Each round's edges are written as a Parquet table in the session's shared
+checkpoint folder and read back, which cuts the lineage (a lost executor
+costs one round) with one job per round; the previous round's table is then
+removed.
 """
 
 from __future__ import annotations
@@ -19,9 +24,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.session import cut_lineage
+from bidlake.session import materialize, path_join, remove_own_folder, run_dir
 
 DEFAULT_MAX_ROUNDS = 100
+# Large-star/small-star rounds computed between two written tables.  A star
+# forest is a fixed point of both steps, so finishing mid-batch is harmless.
+ROUNDS_PER_TABLE = 2
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -56,24 +64,37 @@ def small_star(e: DataFrame) -> DataFrame:
 
 
 def is_star_forest(e: DataFrame) -> bool:
-    """True when each vertex has at most one smaller neighbour, itself a root."""
-    multi = e.groupBy("u").count().where("count > 1").limit(1).count() > 0
-    if multi:
-        return False
+    """True when each vertex has at most one smaller neighbour, itself a root.
+
+    Both conditions are checked by one job that stops at the first violation.
+    """
+    several_parents = e.groupBy("u").count().where("count > 1").select(F.lit(1).alias("bad"))
     parents = e.select(F.col("v").alias("p")).distinct()
-    return parents.join(e, parents["p"] == e["u"], "left_semi").limit(1).count() == 0
+    parent_is_child = parents.join(e, parents["p"] == e["u"], "left_semi").select(F.lit(1).alias("bad"))
+    return several_parents.unionByName(parent_is_child).limit(1).count() == 0
 
 
 def component_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
                     max_rounds: int = DEFAULT_MAX_ROUNDS) -> tuple[DataFrame, int]:
     """Star-forest edges ``(u, v)``: every non-root vertex ``u`` with its label ``v``.
 
-    Returns the edges and the number of rounds taken.  Each round is cut
-    from its lineage in the shared checkpoint folder.
+    Returns the edges and the number of rounds taken.  Each round is
+    written to the shared checkpoint folder, cutting its lineage.
     """
-    e = cut_lineage(normalise_edges(edges, src, dst))
-    for rounds in range(1, max_rounds + 1):
-        e = cut_lineage(small_star(large_star(e)))
+    spark = edges.sparkSession
+    folder = run_dir(spark, "components")
+    previous = path_join(folder, "round-0")
+    e = materialize(normalise_edges(edges, src, dst), previous)
+    rounds = 0
+    while rounds < max_rounds:
+        step = e
+        for _ in range(min(ROUNDS_PER_TABLE, max_rounds - rounds)):
+            step = small_star(large_star(step))
+            rounds += 1
+        current = path_join(folder, f"round-{rounds}")
+        e = materialize(step, current)
+        remove_own_folder(spark, previous)
+        previous = current
         if is_star_forest(e):
             return e, rounds
     raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")

@@ -18,6 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def with_split(df: DataFrame) -> DataFrame:
     return df.withColumn("holdout", bucket == 0)
 
 
-def pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASH_FEATURES,
                            categoricalCols=CATEGORICAL)
     lr = LogisticRegression(featuresCol="features", labelCol="clicked", regParam=reg_param,
@@ -60,7 +61,13 @@ class ClickModel:
 def fit(impressions: DataFrame) -> ClickModel:
     """Fit on the training share and measure the area under ROC on the held-out share."""
     split = with_split(impressions)
-    model = pipeline().fit(split.where(~F.col("holdout")))
+    # The optimiser passes over the training rows once per iteration: keep
+    # them on the executors (memory, spilling to disk) while it runs.
+    training = split.where(~F.col("holdout")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline().fit(training)
+    finally:
+        training.unpersist()
     scored = model.transform(split.where("holdout"))
     auc = BinaryClassificationEvaluator(labelCol="clicked", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored)

@@ -47,14 +47,22 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/bidlake/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (a new folder) and return it read back.
 
-    Iterative jobs call this once per round so that plans stay small and a
-    lost executor costs one round, not the whole history.
+    Cuts lineage with a single job, where an eager ``checkpoint()`` computes
+    the data once to count it and again to save it.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (intermediate rounds of a job)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
 
 
 def path_join(base: str, *parts: str) -> str:
