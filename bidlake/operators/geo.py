@@ -80,9 +80,13 @@ def attach_areas(cells: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def needed_cells(cells: DataFrame, cache: DataFrame) -> DataFrame:
-    """Distinct in-box cells of the log that the cache lacks or holds as empty."""
+    """Distinct in-box cells of the log that the cache lacks or holds as ``[]``.
+
+    A cell whose areas are unknown (null) is neither, and is left alone.
+    """
     log_cells = cells.where("in_box").select("geohash").distinct()
-    return log_cells.join(hit_cells(cache).select("geohash"), "geohash", "left_anti")
+    settled = cache.where(F.col("areas").isNull() | (F.size("areas") > 0)).select("geohash")
+    return log_cells.join(settled, "geohash", "left_anti")
 
 
 def response_cells(responses: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:

@@ -131,7 +131,7 @@ GROUP BY response_id, type"""
 GEO_CACHE_REFRESH_SQL = f"""
 WITH needed AS (
   SELECT DISTINCT geohash FROM {duck.CELLS} l WHERE in_box
-    AND geohash NOT IN (SELECT geohash FROM geo_cache WHERE len(areas) > 0)),
+    AND geohash NOT IN (SELECT geohash FROM geo_cache WHERE areas IS NULL OR len(areas) > 0)),
 answers AS (
   SELECT *, {duck.geohash_text('code')} AS geohash FROM (
     SELECT a.*, {duck.geohash_code(duck.java_double("split_part(location, ',', 1)"),
