@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.functions import java_double, with_geohash
-from bidlake.operators.joins import sized_broadcast
+from bidlake.operators.joins import lookup_join
 
 CELL_PRECISION = 8
 
@@ -76,7 +76,7 @@ def attach_areas(cells: DataFrame, cache: DataFrame) -> DataFrame:
     The cache is a dimension (it grows with the area covered, not with log
     volume), so it is broadcast when its size is within bounds.
     """
-    return cells.join(sized_broadcast(hit_cells(cache)), "geohash", "left")
+    return lookup_join(cells, hit_cells(cache), "geohash", "left")
 
 
 def needed_cells(cells: DataFrame, cache: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def resolve_cells(needed: DataFrame, answers: DataFrame) -> DataFrame:
     choice is a ``max_by`` aggregate, so it combines partially on each task
     and does not depend on the order in which answers arrive.
     """
-    candidates = answers.join(needed, "geohash", "left_semi")
+    candidates = lookup_join(answers, needed, "geohash", "left_semi")
     order = F.struct("fetched_at", "response_id")
     return candidates.groupBy("geohash").agg(
         F.max_by("areas", order).alias("areas"),

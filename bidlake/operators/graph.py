@@ -24,6 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dataclasses import dataclass
+
+from bidlake.operators.joins import DEFAULT_BROADCAST_ROWS, HOT_KEY_ROWS, MAX_HOT_KEYS, fits
 from bidlake.session import materialize, path_join, remove_own_folder, run_dir
 
 DEFAULT_MAX_ROUNDS = 100
@@ -44,25 +47,78 @@ def normalise_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
             .distinct())
 
 
+@dataclass(frozen=True)
+class JoinPlan:
+    """How a round joins edges to per-vertex minimums.
+
+    ``broadcast``: the minimums are provably small and go to every task.
+    ``hot``: vertices of very high degree (a placeholder id linked to
+    millions of devices); their edges are joined map-side against their few
+    minimums, and only the other edges are shuffled.
+    """
+
+    broadcast: bool = False
+    hot: DataFrame | None = None
+
+
 def _smallest_neighbour(e: DataFrame) -> DataFrame:
     return e.groupBy("u").agg(F.min("v").alias("m"))
 
 
-def large_star(e: DataFrame) -> DataFrame:
+def _attach_min(edges: DataFrame, mins: DataFrame, key: str, plan: JoinPlan) -> DataFrame:
+    """Left-join ``mins`` (``u``, ``m``) onto ``edges`` where ``edges[key]`` is the vertex."""
+    m = mins.withColumnRenamed("u", key)
+    if plan.broadcast:
+        return edges.join(F.broadcast(m), key, "left")
+    if plan.hot is None:
+        return edges.join(m, key, "left")
+    marks = F.broadcast(plan.hot.withColumnRenamed("node", key))
+    hot_edges = edges.join(marks, key, "left_semi")
+    cold_edges = edges.join(marks, key, "left_anti")
+    hot_mins = m.join(marks, key, "left_semi")
+    return hot_edges.join(F.broadcast(hot_mins), key, "left").unionByName(
+        cold_edges.join(m, key, "left"))
+
+
+def large_star(e: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest vertex of its neighbourhood."""
-    mins = _smallest_neighbour(e).withColumnRenamed("u", "node")
-    linked = e.join(mins, e["v"] == mins["node"], "left")
+    linked = _attach_min(e, _smallest_neighbour(e), "v", plan)
     return linked.select("u", F.coalesce("m", "v").alias("v")).distinct()
 
 
-def small_star(e: DataFrame) -> DataFrame:
+def small_star(e: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
     mins = _smallest_neighbour(e)
-    parents = e.join(mins, "u").where(F.col("v") != F.col("m")).select(
+    parents = _attach_min(e, mins, "u", plan).where(F.col("v") != F.col("m")).select(
         F.col("v").alias("u"), F.col("m").alias("v"))
     return parents.unionByName(mins.select("u", F.col("m").alias("v"))).distinct()
 
 
+def hot_vertices(e: DataFrame, min_degree: int = HOT_KEY_ROWS) -> DataFrame:
+    """Vertices with more than ``min_degree`` edges (either end), as a ``node`` column."""
+    ends = e.select(F.explode(F.array("u", "v")).alias("node"))
+    return ends.groupBy("node").count().where(F.col("count") > min_degree).select("node")
+
+
+def plan_joins(e: DataFrame, folder: str, tag: str, *,
+               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+               hot_degree: int = HOT_KEY_ROWS) -> JoinPlan:
+    """Choose the join strategy for the rounds computed from the written table ``e``.
+
+    Over a batch of rounds the minimums never exceed twice the edges of
+    ``e``, so a small edge count proves they can be broadcast.  Otherwise
+    the hot vertices are found (a partial aggregate) and written; they are
+    bounded by ``MAX_HOT_KEYS`` before being broadcast.
+    """
+    edges = e.count()  # answered from Parquet footers
+    if 2 * edges <= max_broadcast_rows:
+        return JoinPlan(broadcast=True)
+    hot = materialize(hot_vertices(e, hot_degree), path_join(folder, f"hot-{tag}"))
+    if hot.isEmpty() or not fits(hot, MAX_HOT_KEYS):
+        return JoinPlan()
+    return JoinPlan(hot=hot)
+
+
 def is_star_forest(e: DataFrame) -> bool:
     """True when each vertex has at most one smaller neighbour, itself a root.
 
@@ -75,7 +131,9 @@ def is_star_forest(e: DataFrame) -> bool:
 
 
 def component_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
-                    max_rounds: int = DEFAULT_MAX_ROUNDS) -> tuple[DataFrame, int]:
+                    max_rounds: int = DEFAULT_MAX_ROUNDS, *,
+                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                    hot_degree: int = HOT_KEY_ROWS) -> tuple[DataFrame, int]:
     """Star-forest edges ``(u, v)``: every non-root vertex ``u`` with its label ``v``.
 
     Returns the edges and the number of rounds taken.  Each round is
@@ -87,9 +145,11 @@ def component_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
     e = materialize(normalise_edges(edges, src, dst), previous)
     rounds = 0
     while rounds < max_rounds:
+        plan = plan_joins(e, folder, str(rounds), max_broadcast_rows=max_broadcast_rows,
+                          hot_degree=hot_degree)
         step = e
         for _ in range(min(ROUNDS_PER_TABLE, max_rounds - rounds)):
-            step = small_star(large_star(step))
+            step = small_star(large_star(step, plan), plan)
             rounds += 1
         current = path_join(folder, f"round-{rounds}")
         e = materialize(step, current)

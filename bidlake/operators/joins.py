@@ -1,24 +1,88 @@
-"""Join helpers: broadcast a dimension only behind a proven size bound."""
+"""Join helpers: broadcast only behind a proven size bound, and split hot keys.
+
+A dimension (app dictionary, stop words, geohash cache) is broadcast when a
+count shows it is small.  Beyond that bound it must be shuffle-joined, and a
+fact key holding a large share of the rows (one app with a tenth of all
+traffic, a placeholder device id) would then land in a single task.
+``lookup_join`` finds such hot keys with a partial aggregate, joins their
+rows map-side against the few matching dimension rows, and shuffles only the
+remaining keys.  Null keys, which can never match, skip the shuffle too.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlake.session import materialize, path_join, run_dir
+
 # Default row bound under which a dimension is broadcast to every task.
 # Dimensions here are narrow (an id and a name, a cell and a few names), so
 # a million rows stay well inside a broadcast's memory budget.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# A fact key with more rows than this is joined map-side.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are handled map-side; beyond it the join is a
+# plain shuffle join (adaptive execution still splits skewed partitions).
+MAX_HOT_KEYS = 100_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
+    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows, else leave it as is."""
+    return F.broadcast(dim) if fits(dim, max_rows) else dim
+
+
+def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys of ``fact`` with more than ``min_rows`` rows, written to the shared folder.
+
+    The count is a partial aggregate, so finding a hot key does not itself
+    gather its rows.  The result is a small table read back from storage.
+    """
+    counts = (fact.where(F.col(key).isNotNull()).groupBy(key).count()
+              .where(F.col("count") > min_rows).select(key))
+    return materialize(counts, path_join(run_dir(fact.sparkSession, "hot_keys"), "keys"))
+
+
+def _null_side(fact: DataFrame, dim: DataFrame, key: str, how: str) -> DataFrame | None:
+    """The join result for fact rows with a null key, which match nothing."""
+    nulls = fact.where(F.col(key).isNull())
+    if how == "left":
+        extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields if f.name != key]
+        return nulls.select("*", *extra)
+    if how == "left_anti":
+        return nulls
+    return None  # inner and left_semi drop them
+
+
+def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", *,
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Join ``fact`` to ``dim`` on the column ``key`` present in both (``USING`` semantics).
 
-    The bound is checked by counting at most ``max_rows + 1`` rows, so a
-    large dimension is not read in full.  Beyond the bound the dimension is
-    returned unmarked and Spark joins it with a shuffle (sort-merge join,
-    with adaptive execution splitting skewed partitions).
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``; ``dim``
+    should hold one row per key.  A bounded ``dim`` is broadcast.  Otherwise
+    hot fact keys are joined map-side against their (at most
+    ``MAX_HOT_KEYS``) dimension rows and the rest is shuffle-joined.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    if fits(dim, max_broadcast_rows):
+        return fact.join(F.broadcast(dim), key, how)
+    hot = hot_keys(fact, key, hot_key_rows)
+    keyed = fact.where(F.col(key).isNotNull())
+    if hot.isEmpty() or not fits(hot, MAX_HOT_KEYS):
+        joined = keyed.join(dim, key, how)
+    else:
+        marks = F.broadcast(hot)
+        hot_rows = keyed.join(marks, key, "left_semi")
+        cold_rows = keyed.join(marks, key, "left_anti")
+        hot_dim = dim.join(marks, key, "left_semi")
+        joined = hot_rows.join(F.broadcast(hot_dim), key, how).unionByName(
+            cold_rows.join(dim, key, how))
+    nulls = _null_side(fact, dim, key, how)
+    return joined if nulls is None else joined.unionByName(nulls.select(*joined.columns))

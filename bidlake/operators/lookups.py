@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.operators.joins import sized_broadcast
+from bidlake.operators.joins import lookup_join
 
 # Field positions (0-based) in a tab-separated dictionary line.
 DICT_NAME_FIELD = 1
@@ -93,8 +93,7 @@ def repair_app_name(log: DataFrame, app_dict: DataFrame, unknown: str = "其他"
     or stays '其他' if the id is not in the dictionary.  Other names, even
     empty ones, are kept.  ``app_dict`` must hold one row per app id.
     """
-    d = sized_broadcast(app_dict.select("appid", "dict_name"))
-    joined = log.join(d, "appid", "left")
+    joined = lookup_join(log, app_dict.select("appid", "dict_name"), "appid", "left")
     name: Column = F.when(
         F.col("appname") == unknown, F.coalesce(F.col("dict_name"), F.lit(unknown))
     ).otherwise(F.col("appname"))

@@ -22,6 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlake.operators.joins import lookup_join
+
 FEATURES = ["appid", "adspacetype", "devicetype", "client", "networkmannerid",
             "provincename", "cityname"]
 CATEGORICAL = FEATURES  # every feature is a category, numbers included
@@ -34,7 +36,7 @@ def labelled_impressions(log: DataFrame) -> DataFrame:
     impressions = log.where((F.col("iseffective") == 1) & (F.col("requestmode") == 2))
     clicks = (log.where((F.col("iseffective") == 1) & (F.col("requestmode") == 3))
               .select("sessionid").distinct().withColumn("_clicked", F.lit(1.0)))
-    return (impressions.join(clicks, "sessionid", "left")
+    return (lookup_join(impressions, clicks, "sessionid", "left")
             .withColumn("clicked", F.coalesce("_clicked", F.lit(0.0))).drop("_clicked"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlake.operators.joins import sized_broadcast
+from bidlake.operators.joins import lookup_join
 
 # Row fingerprints of repeated rows are broadcast up to this many.
 MAX_BROADCAST_FINGERPRINTS = 5_000_000
@@ -32,7 +32,7 @@ def duplicate_rows(df: DataFrame, shown: list[str]) -> DataFrame:
     columns = df.columns
     fingerprint = F.xxhash64(*[_hash_input(df, c) for c in columns]).alias("_fp")
     repeated = (df.select(fingerprint).groupBy("_fp").count().where("count > 1").select("_fp"))
-    candidates = df.withColumn("_fp", fingerprint).join(
-        sized_broadcast(repeated, MAX_BROADCAST_FINGERPRINTS), "_fp", "left_semi").drop("_fp")
+    candidates = lookup_join(df.withColumn("_fp", fingerprint), repeated, "_fp", "left_semi",
+                             max_broadcast_rows=MAX_BROADCAST_FINGERPRINTS).drop("_fp")
     grouped = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.where("copies > 1").select(*shown, "copies")

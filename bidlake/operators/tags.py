@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.functions import not_blank, utf16_length
-from bidlake.operators.joins import sized_broadcast
+from bidlake.operators.joins import lookup_join
 
 def _empty() -> Column:
     return F.array().cast("array<string>")
@@ -133,14 +133,15 @@ def entry_weights(rows: DataFrame, entries: Column, keep: Sequence[str],
     """Explode tag entries and drop keyword entries whose word is a stop word.
 
     Stop words are joined, broadcast when their number is bounded and
-    shuffled otherwise; other entries pass the join untouched.
+    shuffled otherwise (hot words joined map-side); other entries pass the
+    join untouched.
     """
     exploded = rows.select(*keep, F.inline(entries))
     if stop_words is None:
         return exploded.select(*keep, "tag", "weight", "row")
-    stops = sized_broadcast(stop_words.select(F.col("word").alias("stop_word")).distinct())
-    word = F.when(F.col("keyword"), F.expr("substring(tag, 2)"))
-    kept = exploded.join(stops, word == F.col("stop_word"), "left_anti")
+    stops = stop_words.select(F.col("word").alias("_word")).distinct()
+    words = exploded.withColumn("_word", F.when(F.col("keyword"), F.expr("substring(tag, 2)")))
+    kept = lookup_join(words, stops, "_word", "left_anti")
     return kept.select(*keep, "tag", "weight", "row")
 
 
@@ -189,7 +190,7 @@ def row_tags(log: DataFrame, families: Sequence[str] = FAMILIES, *,
         if family == "app":
             if app_dict is None:
                 raise ValueError("the app family needs an app dictionary")
-            rows = rows.join(sized_broadcast(app_dict.select("appid", "dict_name")), "appid", "left")
+            rows = lookup_join(rows, app_dict.select("appid", "dict_name"), "appid", "left")
             plain.append(app(fallback=app_fallback))
         elif family == "business_area":
             if geo_cache is None:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from bidlake.operators import funnel as fn
 from bidlake.operators import geo, geocode
+from bidlake.operators.joins import sized_broadcast
 from bidlake.operators import profiles as pr
 from bidlake.operators import tags as tg
 from bidlake.schema import AD_LOG_SCHEMA, GEOCODE_RESPONSES_SCHEMA
@@ -89,7 +90,7 @@ def stream_primary_id_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def cache_update_stream(responses: DataFrame, needed: DataFrame) -> DataFrame:
     """Per needed cell, the winning answer so far (latest fetch, then larger id)."""
     answers = geocode.response_areas(responses).where("valid")
-    located = geo.response_cells(answers).join(needed, "geohash", "left_semi")
+    located = geo.response_cells(answers).join(sized_broadcast(needed), "geohash", "left_semi")
     order = F.struct("fetched_at", "response_id")
     return located.groupBy("geohash").agg(
         F.max_by("areas", order).alias("areas"), F.max(order).alias("winner"))

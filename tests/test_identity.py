@@ -133,3 +133,15 @@ def test_tag_weight_is_preserved_by_merging(spark, sf01):
     merged = pr.component_profiles(log, components_of_log(log)).agg(F.sum("weight")).first()[0]
     emitted = log.where(F.size(ids.user_ids()) > 0).select(F.explode(tg.ad_slot())).count()
     assert per_id == merged == emitted
+
+
+def test_hot_vertex_split_gives_the_same_components(spark):
+    # A made-up hub with many leaves, resolved with the hot-vertex split forced on.
+    edges = [(0, i) for i in range(1, 300)] + [(400 + i, 401 + i) for i in range(50)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    hot = graph.hot_vertices(graph.normalise_edges(df), min_degree=10)
+    assert [r.node for r in hot.collect()] == [0]
+    for broadcast_rows, hot_degree in ((0, 10), (0, 1_000_000)):
+        star, _ = graph.component_edges(df, max_broadcast_rows=broadcast_rows, hot_degree=hot_degree)
+        labels = {r.u: r.v for r in star.collect()}
+        assert set(labels.values()) == {0, 400} and len(labels) == 299 + 50
