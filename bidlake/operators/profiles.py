@@ -37,11 +37,10 @@ def id_list_profiles(rows: DataFrame, stop_words: DataFrame | None) -> DataFrame
 
     ``['IM: a']`` and ``['IM: a', 'MC: b']`` are different users.
     """
-    entries = tg.tag_entries(F.col("plain"), F.col("words"), rows=False)
+    entries = tg.tag_entries(F.col("plain"), F.col("words"), rows=False, marker=True)
     weights = tg.entry_weights(rows, entries, ["user_ids"], stop_words).select(
         "user_ids", "tag", F.col("weight").cast("long").alias("weight"))
-    markers = rows.select("user_ids", _null_tag().alias("tag"), F.lit(0).cast("long").alias("weight"))
-    return finish_profiles(weights.unionByName(markers), "user_ids")
+    return finish_profiles(weights, "user_ids")
 
 
 def primary_id_entries(log: DataFrame, tags: Column) -> DataFrame:

@@ -104,7 +104,7 @@ def _entries(tags: Column, weight: int, row: int, keyword: bool) -> Column:
 
 
 def tag_entries(plain: Column, words: Column | None = None, weights: bool = True,
-                rows: bool = True) -> Column:
+                rows: bool = True, marker: bool = False) -> Column:
     """One row's tag entries ``(tag, weight, row, keyword)`` for counting.
 
     Weight entries (``weight = 1``) are one per emission, repeats kept;
@@ -113,7 +113,9 @@ def tag_entries(plain: Column, words: Column | None = None, weights: bool = True
     ``keyword`` marks entries that come only from a keyword and are dropped
     if the word is a stop word; a keyword tag that the row also emits from
     another family keeps its row entry there.  Built from code-generated
-    array functions, linear in the number of tags.
+    array functions, linear in the number of tags.  ``marker`` adds one
+    entry with a null tag and no weight, so that a row without tags still
+    leaves a trace (its user) in the same pass.
     """
     kw = keyword_tags(words) if words is not None else None
     parts = []
@@ -125,6 +127,9 @@ def tag_entries(plain: Column, words: Column | None = None, weights: bool = True
         parts.append(_entries(F.array_distinct(plain), 0, 1, False))
         if kw is not None:
             parts.append(_entries(F.array_except(kw, plain), 0, 1, True))
+    if marker:
+        parts.append(F.array(F.struct(F.lit(None).cast("string"), F.lit(0), F.lit(0),
+                                      F.lit(False))).cast(_ENTRY))
     return F.concat(*parts)
 
 
