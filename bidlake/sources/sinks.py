@@ -60,10 +60,6 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 PROFILE_STORE_COLUMNS = ["user_key", "day", "tags", "tags_text"]
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import functions as F
-
 from bidlake.operators import geo, geocode
 from tests.builders import log_rows
 
