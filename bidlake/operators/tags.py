@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.functions import not_blank, utf16_length
+from bidlake.operators import geo
 from bidlake.operators.joins import lookup_join
 
+
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
@@ -49,7 +51,7 @@ OS_TAGS = {1: "1 Android D00010001", 2: "2 IOS D00010002", 3: "3 WinPhone D00010
 OS_OTHER_TAG = "_ 其 他 D00010004"
 
 
-def os() -> Column:
+def operating_system() -> Column:
     """Operating-system tag by client code."""
     expr = F.lit(OS_OTHER_TAG)
     for code, tag in sorted(OS_TAGS.items(), reverse=True):
@@ -184,8 +186,6 @@ def row_tags(log: DataFrame, families: Sequence[str] = FAMILIES, *,
     are joined as dimensions.  Keyword candidates stay words until
     ``entry_weights`` removes the stop words.
     """
-    from bidlake.operators import geo
-
     unknown = set(families) - set(FAMILIES)
     if unknown:
         raise ValueError(f"unknown tag families: {sorted(unknown)}")
@@ -216,6 +216,6 @@ def emitted_tags(rows: DataFrame) -> Column:
 
 
 _SIMPLE = {
-    "ad_slot": ad_slot, "channel": channel, "os": os, "network": network,
+    "ad_slot": ad_slot, "channel": channel, "os": operating_system, "network": network,
     "carrier": carrier, "location": location,
 }
