@@ -12,18 +12,34 @@ from bidlake.sources import sinks
 from bidlake.sources.tables import ad_log, read_table
 
 
+# Session settings naming the database that receives the location report.
+REPORT_JDBC_URL = "spark.bidlake.report.jdbc.url"
+REPORT_JDBC_TABLE = "spark.bidlake.report.jdbc.table"
+REPORT_JDBC_PREFIX = "spark.bidlake.report.jdbc.property."
+
+
 def location_report(spark: SparkSession, base_dir: str, jdbc_url: str | None = None,
-                    jdbc_table: str = "location_report",
+                    jdbc_table: str | None = None,
                     jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Funnel per province and city, ordered by province.
 
-    When ``jdbc_url`` is given the report is also written to ``jdbc_table``
-    there, failing if that table already exists.
+    When a database is named (``jdbc_url``, or the session setting
+    ``spark.bidlake.report.jdbc.url``) the report is also written to its
+    table (``jdbc_table``, ``spark.bidlake.report.jdbc.table``, default
+    ``location_report``), failing if that table already exists.  Connection
+    properties come from ``jdbc_properties`` or the session settings
+    ``spark.bidlake.report.jdbc.property.<name>``.
     """
     keys = ["provincename", "cityname"]
     report = fn.funnel_report(ad_log(spark, base_dir), keys).orderBy(*keys)
-    if jdbc_url:
-        sinks.write_jdbc(report, jdbc_url, jdbc_table, jdbc_properties or {}, mode="error")
+    url = jdbc_url or spark.conf.get(REPORT_JDBC_URL, None)
+    if url:
+        table = jdbc_table or spark.conf.get(REPORT_JDBC_TABLE, "location_report")
+        properties = jdbc_properties
+        if properties is None:
+            properties = {k[len(REPORT_JDBC_PREFIX):]: v for k, v in spark.sparkContext.getConf().getAll()
+                          if k.startswith(REPORT_JDBC_PREFIX)}
+        sinks.write_jdbc(report, url, table, properties, mode="error")
     return report
 
 
