@@ -11,9 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps
-# practically every estimate within 5% (five standard deviations).
+# Relative standard deviation of the distinct-count sketches.  1% keeps
+# practically every estimate within 5% (five standard deviations); it costs
+# 12 KB of registers per group and task, which suits few groups (cities,
+# apps).  With many groups (every tag) 2% halves the state and still keeps
+# all but about 0.2% of large groups within 5%; small groups are counted
+# almost exactly either way.
 DISTINCT_RSD = 0.01
+MANY_GROUPS_RSD = 0.02
 # Rank accuracy of the quantile sketch: an error of 1/10000 of the group size.
 QUANTILE_ACCURACY = 10_000
 

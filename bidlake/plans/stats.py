@@ -36,7 +36,8 @@ def approx_tag_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     stops = load_stopwords(read_table(spark, base_dir, "stop_words"))
     entries = tg.tag_entries(F.col("plain"), F.col("words"), weights=False)
     emitted = tg.entry_weights(rows, entries, ["user_id"], stops)
-    return approx.distinct_estimate(emitted, ["tag"], "user_id", "users_estimate")
+    return approx.distinct_estimate(emitted, ["tag"], "user_id", "users_estimate",
+                                    rsd=approx.MANY_GROUPS_RSD)
 
 
 def approx_winprice_quantiles_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
