@@ -129,3 +129,10 @@ CELLS = f"""(SELECT *, lon_d BETWEEN 73 AND 135 AND lat_d BETWEEN 3 AND 54 AS in
    CASE WHEN lon_d BETWEEN 73 AND 135 AND lat_d BETWEEN 3 AND 54 THEN
    {geohash_text(geohash_code('lon_d', 'lat_d'))} END AS geohash
  FROM (SELECT *, {java_double('"long"')} AS lon_d, {java_double('lat')} AS lat_d FROM ({CLEAN_LOG})))"""
+
+
+def java_int(expr: str) -> str:
+    """Text read as Java's Integer.parseInt (full-width digits too); anything else gives 0."""
+    t = f"translate({expr}, '０１２３４５６７８９', '0123456789')"
+    return (f"(CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+$') "
+            f"THEN coalesce(TRY_CAST({t} AS INTEGER), 0) ELSE 0 END)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlake.operators import quality
 from bidlake.plans import duck
-from bidlake.schema import AD_LOG_COLUMNS, AD_LOG_SCHEMA
+from bidlake.schema import AD_LOG_COLUMNS, AD_LOG_FIELDS, AD_LOG_SCHEMA
 from bidlake.session import path_join, run_dir
 from bidlake.sources import ingest, sinks
 from bidlake.sources.tables import ad_log, read_table
@@ -90,6 +90,19 @@ SELECT value, CAST(n AS INTEGER) AS field_count,
        CASE WHEN n < 85 THEN 'too_few_fields' ELSE 'too_short' END AS reason
 FROM ({_SPLIT}) WHERE NOT (n >= 85 AND length(value) >= 85)"""
 
+def _typed_field(index: int, kind: str) -> str:
+    raw = f"f[{index + 1}]"
+    if kind == "int":
+        return duck.java_int(raw)
+    if kind == "double":
+        return duck.java_double(raw)
+    return raw
+
+
+INGEST_LOG_SQL = "SELECT " + ", ".join(
+    f'{_typed_field(i, kind)} AS "{name}"' for i, (name, kind) in enumerate(AD_LOG_FIELDS)
+) + f" FROM ({_SPLIT}) WHERE n >= 85 AND length(value) >= 85"
+
 LOG_PARTITIONED_WRITE_SQL = f"""
 SELECT provincename, cityname, CAST(count(*) AS BIGINT) AS rows FROM ({duck.CLEAN_LOG}) GROUP BY ALL"""
 

@@ -63,6 +63,7 @@ CASES = {
     "merged_identity_profiles": (profiles.merged_identity_profiles, profiles.MERGED_IDENTITY_PROFILES_SQL),
     "primary_id_profile_store": (profiles.primary_id_profile_store, profiles.PRIMARY_ID_PROFILE_STORE_SQL),
     "component_profile_store": (profiles.component_profile_store, profiles.COMPONENT_PROFILE_STORE_SQL),
+    "ingest_log": (ingest.ingest_log, ingest.INGEST_LOG_SQL),
     "ingest_region_counts": (ingest.ingest_region_counts, ingest.INGEST_REGION_COUNTS_SQL),
     "ingest_rejected_lines": (ingest.ingest_rejected_lines, ingest.INGEST_REJECTED_LINES_SQL),
     "log_partitioned_write": (ingest.log_partitioned_write, ingest.LOG_PARTITIONED_WRITE_SQL),
