@@ -64,12 +64,67 @@ def run_update_stream(aggregated: DataFrame, out_path: str, checkpoint: str,
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, out_path: str, schema, keys: Sequence[str]) -> DataFrame:
-    """The newest row of each key across all batches of an upsert log."""
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()]
+
+
+def _newest_snapshot(spark: SparkSession, out_path: str) -> int | None:
+    """The batch id covered by the newest compacted snapshot of an upsert log, if any."""
+    covered = [int(name.split("=", 1)[1]) for name in _list_dirs(spark, out_path + "_compacted")
+               if name.startswith("upto=")]
+    return max(covered) if covered else None
+
+
+def _versions(spark: SparkSession, out_path: str, schema, upto: int | None = None) -> DataFrame:
+    """The newest snapshot (if any) and the batches after it, up to ``upto`` if given.
+
+    The batch filter prunes partitions, so a read stays proportional to the
+    state plus the recent batches, not to the stream's whole history.
+    """
     log = spark.read.schema(schema).parquet(out_path)
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    covered = _newest_snapshot(spark, out_path)
+    if covered is None:
+        return log
+    snapshot = spark.read.schema(schema).parquet(f"{out_path}_compacted/upto={covered}")
+    return snapshot.unionByName(log.where(F.col("batch_id") > covered))
+
+
+def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in versions.columns if c not in (*keys, "batch_id")]
     newest = F.max_by(F.struct(*values), "batch_id").alias("_row")
-    return log.groupBy(*keys).agg(newest).select(*keys, "_row.*")
+    return versions.groupBy(*keys).agg(newest).select(*keys, *[f"_row.{v}" for v in values])
+
+
+def latest_rows(spark: SparkSession, out_path: str, schema, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key in an upsert log."""
+    return _newest(_versions(spark, out_path, schema), keys)
+
+
+def compact(spark: SparkSession, out_path: str, schema, keys: Sequence[str]) -> int | None:
+    """Write the newest row of each key as a snapshot covering every batch so far.
+
+    The snapshot goes to a new folder named after the last batch it covers;
+    batches are left in place (a running stream may still be writing), and
+    readers skip the ones the snapshot covers.  Returns that batch id.
+    """
+    batches = [int(name.split("=", 1)[1]) for name in _list_dirs(spark, out_path)
+               if name.startswith("batch_id=")]
+    if not batches:
+        return None
+    upto = max(batches)
+    if upto == _newest_snapshot(spark, out_path):
+        return upto
+    newest = _newest(_versions(spark, out_path, schema, upto), keys)
+    (newest.withColumn("batch_id", F.lit(upto).cast("long")).write.mode("errorifexists")
+     .parquet(f"{out_path}_compacted/upto={upto}"))
+    return upto
 
 
 def paths(base: str) -> tuple[str, str]:

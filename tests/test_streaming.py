@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from bidlake.operators import funnel as fn
 from bidlake.plans import geo as geo_plans
 from bidlake.plans import profiles, reports
 from bidlake.schema import AD_LOG_SCHEMA, GEOCODE_RESPONSES_SCHEMA
-from bidlake.sources.tables import read_table
+from bidlake.sources.tables import clean_log, read_table
 from bidlake.streaming import jobs
 from tests.oracle import spark_rows
 
@@ -78,3 +79,22 @@ def test_geo_cache_stream_in_any_order(spark, sf001, tmp_path):
 def test_schemas_are_declared():
     assert len(AD_LOG_SCHEMA.fields) == 85
     assert GEOCODE_RESPONSES_SCHEMA.startswith("response_id")
+
+
+def test_compacted_log_reads_the_same(spark, sf001, tmp_path):
+    from bidlake.streaming.common import compact, paths
+
+    log = read_table(spark, sf001, "ad_log")
+    folder = str(tmp_path / "incoming")
+    log.repartition(3).write.parquet(folder)
+    base = str(tmp_path / "job")
+    jobs.run_location_funnel(spark, folder, base, max_files_per_trigger=1)
+    before = jobs.current_location_funnel(spark, base)
+    updates, _ = paths(base)
+    assert compact(spark, updates, jobs._measure_schema(jobs.LOCATION_KEYS), jobs.LOCATION_KEYS) is not None
+    extra = log.orderBy("sessionid").limit(50)
+    extra.write.mode("append").parquet(folder)  # a later file arrives after compaction
+    jobs.run_location_funnel(spark, folder, base, max_files_per_trigger=1)
+    after = jobs.current_location_funnel(spark, base)
+    want_after = fn.funnel_report(clean_log(log.unionByName(extra)), jobs.LOCATION_KEYS)
+    assert _same(after.select(*want_after.columns), want_after)
