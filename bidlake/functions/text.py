@@ -54,10 +54,15 @@ def java_double(c: Column | str, default: float | None = 0.0) -> Column:
     ``Infinity`` are accepted in Java's spelling only, so ``inf`` gives the
     default.  Exponents, a trailing ``d``/``f`` and hex floats parse as in Java.
     """
+    # Spark's cast parses with Java's own parser (which also trims), and
+    # additionally accepts other spellings of infinity and NaN; only an
+    # infinite or NaN result needs its spelling checked, so the regular
+    # expressions run for those rare rows only.
+    raw = _col(c).try_cast("double")
+    special = F.isnan(raw) | (F.abs(raw) == F.lit(float("inf")))
     text = java_trim(c)
-    value = F.when(
-        text.rlike(_SPECIAL_ANY_CASE) & ~text.rlike(_SPECIAL_JAVA), F.lit(None)
-    ).otherwise(text.try_cast("double"))
+    spark_only = text.rlike(_SPECIAL_ANY_CASE) & ~text.rlike(_SPECIAL_JAVA)
+    value = F.when(special & spark_only, F.lit(None)).otherwise(raw)
     return value if default is None else F.coalesce(value, F.lit(float(default)))
 
 
