@@ -37,9 +37,12 @@ def not_blank(c: Column | str) -> Column:
     """True when the text holds a character that is not Java white space.
 
     Space, tab, U+3000 and the other ``Character.isWhitespace`` characters
-    count as blank; a null value gives null.
+    count as blank; a null value gives null.  A value starting with a
+    printable ASCII character is decided without the regular expression.
     """
-    return _col(c).rlike(_NOT_JAVA_SPACE)
+    value = _col(c)
+    first = F.ascii(value)
+    return ((first > 32) & (first < 127)) | value.rlike(_NOT_JAVA_SPACE)
 
 
 def java_trim(c: Column | str) -> Column:
