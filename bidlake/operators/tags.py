@@ -152,10 +152,13 @@ def entry_weights(rows: DataFrame, entries: Column, keep: Sequence[str],
     return kept.select(*keep, "tag", "weight", "row")
 
 
-def tag_counts(entries: DataFrame) -> DataFrame:
-    """Per tag: total emissions (``weight``) and rows emitting it at least once (``rows``)."""
-    counts = entries.groupBy("tag").agg(F.sum("weight").cast("long").alias("weight"),
-                                        F.sum("row").cast("long").alias("rows"))
+def tag_counts(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per tag: total emissions (``weight``) and rows emitting it at least once (``rows``).
+
+    ``by`` names further grouping columns kept on the entries (a day, a region).
+    """
+    counts = entries.groupBy(*by, "tag").agg(F.sum("weight").cast("long").alias("weight"),
+                                             F.sum("row").cast("long").alias("rows"))
     return counts.where(F.col("weight") > 0)
 
 

@@ -84,6 +84,16 @@ def funnel_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return fn.funnel_report(log, ["request_day"])
 
 
+def funnel_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Funnel per request hour: the first 13 characters of the request time text.
+
+    For intraday pacing: how requests, wins and spend move through the day.
+    The hour is cut from the text as logged, like the day in ``funnel_by_day``.
+    """
+    log = ad_log(spark, base_dir).withColumn("request_hour", F.substring("requestdate", 1, 13))
+    return fn.funnel_report(log, ["request_hour"])
+
+
 def funnel_by_city_and_app(spark: SparkSession, base_dir: str) -> DataFrame:
     """Funnel per province, city and app id."""
     return fn.funnel_report(ad_log(spark, base_dir), ["provincename", "cityname", "appid"])
@@ -149,6 +159,7 @@ OS_FUNNEL_SQL = (
 )
 APP_CHANNEL_FUNNEL_SQL = duck.funnel_sql(["appid", "adplatformproviderid"])
 DAY_FUNNEL_SQL = duck.funnel_sql(["request_day"], ["substr(requestdate, 1, 10)"])
+HOUR_FUNNEL_SQL = duck.funnel_sql(["request_hour"], ["substr(requestdate, 1, 13)"])
 CITY_APP_FUNNEL_SQL = duck.funnel_sql(["provincename", "cityname", "appid"])
 TOTAL_FUNNEL_SQL = duck.funnel_sql([])
 LOCATION_MEASURES_SQL = duck.funnel_sql(["provincename", "cityname"], rates=False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlake.operators import tags
@@ -14,18 +14,26 @@ from bidlake.sources.tables import ad_log, read_table
 
 
 def family_counts(spark: SparkSession, base_dir: str, families: Sequence[str],
-                  app_fallback: str = "appname") -> DataFrame:
-    """``(tag, weight, rows)`` over the log for the given tag families."""
+                  app_fallback: str = "appname", by: dict[str, Column] | None = None) -> DataFrame:
+    """``(tag, weight, rows)`` over the log for the given tag families.
+
+    ``by`` maps further grouping column names to expressions over the log
+    row; the counts are then per group and tag.
+    """
+    by = by or {}
     needs = set(families)
     app_dict = (load_app_dict(read_table(spark, base_dir, "app_dict_lines"))
                 if "app" in needs else None)
     geo_cache = read_table(spark, base_dir, "geo_cache") if "business_area" in needs else None
     stops = (load_stopwords(read_table(spark, base_dir, "stop_words"))
              if "keyword" in needs else None)
-    rows = tags.row_tags(ad_log(spark, base_dir), families, app_dict=app_dict,
-                         app_fallback=app_fallback, geo_cache=geo_cache)
+    log = ad_log(spark, base_dir)
+    if by:
+        log = log.withColumns(by)
+    rows = tags.row_tags(log, families, app_dict=app_dict, app_fallback=app_fallback,
+                         geo_cache=geo_cache)
     entries = tags.tag_entries(F.col("plain"), F.col("words"))
-    return tags.tag_counts(tags.entry_weights(rows, entries, [], stops))
+    return tags.tag_counts(tags.entry_weights(rows, entries, list(by), stops), list(by))
 
 
 def tag_ad_slot_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,6 +86,16 @@ def all_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return family_counts(spark, base_dir, tags.FAMILIES)
 
 
+def keyword_tag_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword tag weight and rows per request day (first 10 characters of the request time).
+
+    Shows how audience interests move from day to day; the same words and
+    stop-word rule as ``tag_keyword_counts``, so the days add up to it.
+    """
+    return family_counts(spark, base_dir, ["keyword"],
+                         by={"request_day": F.substring("requestdate", 1, 10)})
+
+
 def top_keyword_tags(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most emitted keyword tags, ties by tag text, ranked 1..k.
 
@@ -133,12 +151,15 @@ LEFT JOIN (SELECT geohash, areas FROM ({cache}) WHERE len(areas) > 0) c ON l.geo
 TAGGED_LOG = tagged_log_sql()
 
 
-def counts_sql(families: list[str]) -> str:
+def counts_sql(families: list[str], by: dict[str, str] | None = None) -> str:
+    """Counts per tag (and per ``by`` column, name -> SQL over the log row)."""
     tag_list = " || ".join(f"({FAMILY_SQL[f]})" for f in families)
+    keys = "".join(f"{expr} AS {name}, " for name, expr in (by or {}).items())
+    names = "".join(f"{name}, " for name in (by or {}))
     return f"""
-WITH t AS (SELECT rid, unnest({tag_list}) AS tag FROM ({TAGGED_LOG}) l)
-SELECT tag, CAST(count(*) AS BIGINT) AS weight, CAST(count(DISTINCT rid) AS BIGINT) AS rows
-FROM t GROUP BY tag"""
+WITH t AS (SELECT {keys}rid, unnest({tag_list}) AS tag FROM ({TAGGED_LOG}) l)
+SELECT {names}tag, CAST(count(*) AS BIGINT) AS weight, CAST(count(DISTINCT rid) AS BIGINT) AS rows
+FROM t GROUP BY {names}tag"""
 
 
 AD_SLOT_TAG_COUNTS_SQL = counts_sql(["ad_slot"])
@@ -153,6 +174,7 @@ LOCATION_TAG_COUNTS_SQL = counts_sql(["location"])
 BUSINESS_AREA_TAG_COUNTS_SQL = counts_sql(["business_area"])
 ALL_TAG_COUNTS_SQL = counts_sql(["ad_slot", "app", "channel", "os", "network", "carrier",
                                  "keyword", "location", "business_area"])
+KEYWORD_TAG_TREND_SQL = counts_sql(["keyword"], {"request_day": "substr(requestdate, 1, 10)"})
 TOP_KEYWORD_TAGS_SQL = f"""
 SELECT tag, weight, CAST(row_number() OVER (ORDER BY weight DESC, tag) AS INTEGER) AS rank
 FROM ({KEYWORD_TAG_COUNTS_SQL}) ORDER BY weight DESC, tag LIMIT 100"""

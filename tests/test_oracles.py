@@ -16,6 +16,7 @@ CASES = {
     "os_report": (reports.os_report, reports.OS_FUNNEL_SQL),
     "funnel_by_app_and_channel": (reports.funnel_by_app_and_channel, reports.APP_CHANNEL_FUNNEL_SQL),
     "funnel_by_day": (reports.funnel_by_day, reports.DAY_FUNNEL_SQL),
+    "funnel_by_hour": (reports.funnel_by_hour, reports.HOUR_FUNNEL_SQL),
     "funnel_by_city_and_app": (reports.funnel_by_city_and_app, reports.CITY_APP_FUNNEL_SQL),
     "funnel_totals": (reports.funnel_totals, reports.TOTAL_FUNNEL_SQL),
     "location_report_sql": (reports.location_report_sql, reports.LOCATION_MEASURES_SQL),
@@ -33,6 +34,7 @@ CASES = {
     "tag_business_area_counts": (tags.tag_business_area_counts, tags.BUSINESS_AREA_TAG_COUNTS_SQL),
     "all_tag_counts": (tags.all_tag_counts, tags.ALL_TAG_COUNTS_SQL),
     "top_keyword_tags": (tags.top_keyword_tags, tags.TOP_KEYWORD_TAGS_SQL),
+    "keyword_tag_trend": (tags.keyword_tag_trend, tags.KEYWORD_TAG_TREND_SQL),
     "device_id_counts": (identity.device_id_counts, identity.DEVICE_ID_COUNTS_SQL),
     "primary_id_counts": (identity.primary_id_counts, identity.PRIMARY_ID_COUNTS_SQL),
     "identity_edges": (identity.identity_edges, identity.IDENTITY_EDGES_SQL),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from bidlake.operators import funnel as fn
 from bidlake.plans import reports
 from tests.builders import log_rows
@@ -59,7 +61,8 @@ def test_location_report_is_ordered_by_province(spark, sf01):
 def test_reports_add_up_to_totals(spark, sf01):
     totals = reports.funnel_totals(spark, sf01).first()
     for report in (reports.location_report, reports.carrier_report, reports.network_report,
-                   reports.device_report, reports.os_report, reports.funnel_by_day):
+                   reports.device_report, reports.os_report, reports.funnel_by_day,
+                   reports.funnel_by_hour):
         rows = report(spark, sf01).collect()
         for measure in ("raw_requests", "bids", "wins", "impressions", "clicks"):
             assert sum(r[measure] for r in rows) == totals[measure]
@@ -75,3 +78,13 @@ def test_report_scan_reads_only_needed_columns(spark, sf01):
 def test_chinese_headers(spark):
     report = fn.with_chinese_headers(fn.funnel_report(_log(spark), ["provincename", "cityname"]))
     assert report.columns[2] == "原始请求" and report.columns[-1] == "广告消费"
+
+
+def test_funnel_by_hour_cuts_the_logged_text(spark):
+    rows = [{"requestdate": "2016-10-01 06:19:17", "requestmode": 1, "processnode": 3},
+            {"requestdate": "2016-10-01 06:59:59", "requestmode": 1, "processnode": 1},
+            {"requestdate": "2016-10-01 7:00:00", "requestmode": 1, "processnode": 1},
+            {"requestdate": None, "requestmode": 1, "processnode": 2}]
+    log = log_rows(spark, rows).withColumn("request_hour", F.substring("requestdate", 1, 13))
+    got = {r.request_hour: r.raw_requests for r in fn.funnel_report(log, ["request_hour"]).collect()}
+    assert got == {"2016-10-01 06": 2, "2016-10-01 7:": 1, "": 1}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from bidlake.operators import tags as tg
 from bidlake.operators.lookups import load_app_dict, repair_app_name
+from bidlake.plans import tags as plans
 from tests.builders import log_rows
 
 
@@ -67,3 +68,28 @@ def test_dictionary_last_line_wins(spark):
                                    (4, "0\tEmpty id\tx\ty\t")], "line_no bigint, value string")
     got = {r.appid: r.dict_name for r in load_app_dict(lines).collect()}
     assert got == {"a1": "New", "": "Empty id"}
+
+
+def test_keyword_counts_per_day(spark):
+    rows = [{"requestdate": "2016-10-01 06:19:17", "keywords": "abc|abc|stop"},
+            {"requestdate": "2016-10-01 23:00:00", "keywords": "abc|wxyz"},
+            {"requestdate": "2016-10-02 00:00:01", "keywords": "abc"},
+            {"requestdate": None, "keywords": None},
+            {"requestdate": "", "keywords": "wxyz"}]
+    log = log_rows(spark, rows).withColumn("request_day", F.substring("requestdate", 1, 10))
+    stops = spark.createDataFrame([("stop",)], "word string")
+    tagged = tg.row_tags(log, ["keyword"])
+    entries = tg.entry_weights(tagged, tg.tag_entries(F.col("plain"), F.col("words")), ["request_day"], stops)
+    got = {(r.request_day, r.tag): (r.weight, r.rows)
+           for r in tg.tag_counts(entries, ["request_day"]).collect()}
+    assert got == {("2016-10-01", "Kabc"): (3, 2), ("2016-10-01", "Kwxyz"): (1, 1),
+                   ("2016-10-02", "Kabc"): (1, 1), ("", "Kwxyz"): (1, 1)}
+
+
+def test_keyword_trend_adds_up_to_keyword_counts(spark, sf01):
+    total = {r.tag: (r.weight, r.rows) for r in plans.tag_keyword_counts(spark, sf01).collect()}
+    summed = {}
+    for r in plans.keyword_tag_trend(spark, sf01).collect():
+        w, n = summed.get(r.tag, (0, 0))
+        summed[r.tag] = (w + r.weight, n + r.rows)
+    assert summed == total
