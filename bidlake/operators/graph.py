@@ -13,10 +13,12 @@ smaller neighbour and that neighbour has none: each component is then a
 star around its smallest vertex, which is its label.  Ids can be any
 ordered type; strings compare in binary (code point) order.
 
-Each round's edges are written as a Parquet table in the session's shared
+The input's normalised links are written once; the rounds and the vertex
+set both start from that table, so the input is scanned once.  Every two
+rounds the edges are written as a Parquet table in the session's shared
 checkpoint folder and read back, which cuts the lineage (a lost executor
-costs one round) with one job per round; the previous round's table is then
-removed.
+costs at most two rounds) with one job per table; the previous round table
+is then removed.
 """
 
 from __future__ import annotations
@@ -39,12 +41,26 @@ class ComponentsDidNotConverge(RuntimeError):
     """Raised when the round limit is reached before the graph became a star forest."""
 
 
+def normalise_links(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Distinct ``(u, v)`` pairs with ``u >= v``, self-loops kept.
+
+    An edge with one null end becomes a self-loop of the other end (both
+    ``greatest`` and ``least`` skip nulls), so the table records every
+    non-null endpoint: it yields both the vertex set and, without the loops,
+    the edges to iterate on, from one pass over the input.
+    """
+    a, b = F.col(src), F.col(dst)
+    links = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+    return links.where(F.col("u").isNotNull()).distinct()
+
+
+def _without_loops(links: DataFrame) -> DataFrame:
+    return links.where(F.col("u") != F.col("v"))
+
+
 def normalise_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct ``(u, v)`` pairs with ``u > v``; self-loops and nulls dropped."""
-    a, b = F.col(src), F.col(dst)
-    return (edges.where(a.isNotNull() & b.isNotNull() & (a != b))
-            .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-            .distinct())
+    return _without_loops(normalise_links(edges, src, dst))
 
 
 @dataclass(frozen=True)
@@ -80,14 +96,22 @@ def _attach_min(edges: DataFrame, mins: DataFrame, key: str, plan: JoinPlan) ->
         cold_edges.join(m, key, "left"))
 
 
-def large_star(e: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
-    """Link every larger neighbour of a vertex to the smallest vertex of its neighbourhood."""
+def large_star(e: DataFrame, plan: JoinPlan = JoinPlan(), distinct: bool = True) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest vertex of its neighbourhood.
+
+    One output edge per input edge; ``distinct=False`` keeps the repeats,
+    for a following step that removes them itself (saving a shuffle).
+    """
     linked = _attach_min(e, _smallest_neighbour(e), "v", plan)
-    return linked.select("u", F.coalesce("m", "v").alias("v")).distinct()
+    out = linked.select("u", F.coalesce("m", "v").alias("v"))
+    return out.distinct() if distinct else out
 
 
 def small_star(e: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
-    """Link a vertex and its smaller neighbours to the smallest of them."""
+    """Link a vertex and its smaller neighbours to the smallest of them.
+
+    Repeated input edges are allowed; the output has none.
+    """
     mins = _smallest_neighbour(e)
     parents = _attach_min(e, mins, "u", plan).where(F.col("v") != F.col("m")).select(
         F.col("v").alias("u"), F.col("m").alias("v"))
@@ -139,21 +163,33 @@ def component_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
     Returns the edges and the number of rounds taken.  Each round is
     written to the shared checkpoint folder, cutting its lineage.
     """
-    spark = edges.sparkSession
-    folder = run_dir(spark, "components")
-    previous = path_join(folder, "round-0")
-    e = materialize(normalise_edges(edges, src, dst), previous)
+    folder = run_dir(edges.sparkSession, "components")
+    first = path_join(folder, "round-0")
+    e = materialize(normalise_edges(edges, src, dst), first)
+    return _star_forest(e, folder, first, max_rounds, max_broadcast_rows=max_broadcast_rows,
+                        hot_degree=hot_degree)
+
+
+def _star_forest(e: DataFrame, folder: str, previous: str | None, max_rounds: int, *,
+                 max_broadcast_rows: int, hot_degree: int) -> tuple[DataFrame, int]:
+    """Run rounds from the normalised edges ``e`` (read from a written table) to a star forest.
+
+    Round tables go to ``folder``; each is removed once the next is written,
+    and so is ``previous`` (a table this run wrote), if given.
+    """
+    spark = e.sparkSession
     rounds = 0
     while rounds < max_rounds:
         plan = plan_joins(e, folder, str(rounds), max_broadcast_rows=max_broadcast_rows,
                           hot_degree=hot_degree)
         step = e
         for _ in range(min(ROUNDS_PER_TABLE, max_rounds - rounds)):
-            step = small_star(large_star(step, plan), plan)
+            step = small_star(large_star(step, plan, distinct=False), plan)
             rounds += 1
         current = path_join(folder, f"round-{rounds}")
         e = materialize(step, current)
-        remove_own_folder(spark, previous)
+        if previous is not None:
+            remove_own_folder(spark, previous)
         previous = current
         if is_star_forest(e):
             return e, rounds
@@ -167,13 +203,20 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, *,
 
     The vertex set is every endpoint of ``edges`` plus the ``id_col`` values
     of ``vertices`` (isolated vertices are their own component).  Edge
-    direction, repeats and self-loops do not matter.
+    direction, repeats and self-loops do not matter.  ``edges`` is read
+    once: its normalised links are written, and both the rounds and the
+    vertex set start from that table.
     """
-    star, _ = component_edges(edges, src, dst, max_rounds)
-    endpoints = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
+    spark = edges.sparkSession
+    folder = run_dir(spark, "components")
+    links = materialize(normalise_links(edges, src, dst), path_join(folder, "links"))
+    star, _ = _star_forest(_without_loops(links), folder, None, max_rounds,
+                           max_broadcast_rows=DEFAULT_BROADCAST_ROWS, hot_degree=HOT_KEY_ROWS)
+    endpoints = links.select(F.col("u").alias("id")).unionByName(links.select(F.col("v").alias("id")))
     if vertices is not None:
-        endpoints = endpoints.unionByName(vertices.select(F.col(id_col).alias("id")))
-    ids = endpoints.where(F.col("id").isNotNull()).distinct()
+        endpoints = endpoints.unionByName(
+            vertices.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()))
+    ids = endpoints.distinct()
     labelled = ids.join(star, ids["id"] == star["u"], "left")
     return labelled.select(F.col("id"), F.coalesce("v", "id").alias("component"))
 

@@ -28,8 +28,7 @@ def identity_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def components_of_log(log: DataFrame) -> DataFrame:
     """``(id, component)`` for every id of a row with ids, labelled by the smallest id."""
-    edges = ids.identity_edges(log)
-    return graph.connected_components(edges, src="src", dst="dst")
+    return graph.connected_components(ids.id_links(log), src="src", dst="dst")
 
 
 def identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
