@@ -1,7 +1,7 @@
 """Join helpers: broadcast only behind a proven size bound, and split hot keys.
 
 A dimension (app dictionary, stop words, geohash cache) is broadcast when a
-count shows it is small.  Beyond that bound it must be shuffle-joined, and a
+count shows it is small in rows and in bytes.  Beyond that bound it must be shuffle-joined, and a
 fact key holding a large share of the rows (one app with a tenth of all
 traffic, a placeholder device id) would then land in a single task.
 ``lookup_join`` finds such hot keys with a partial aggregate, joins their
@@ -11,7 +11,7 @@ remaining keys.  Null keys, which can never match, skip the shuffle too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.session import materialize, path_join, run_dir
@@ -22,6 +22,10 @@ from bidlake.session import materialize, path_join, run_dir
 DEFAULT_BROADCAST_ROWS = 1_000_000
 # A fact key with more rows than this is joined map-side.
 HOT_KEY_ROWS = 1_000_000
+# A broadcast dimension must also stay under this many bytes, measured as the
+# JSON text of its rows (close to, and for numbers above, their in-memory
+# size): a million rows of long area-name lists would otherwise slip through.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # At most this many hot keys are handled map-side; beyond it the join is a
 # plain shuffle join (adaptive execution still splits skewed partitions).
 MAX_HOT_KEYS = 100_000
@@ -32,9 +36,26 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows, else leave it as is."""
-    return F.broadcast(dim) if fits(dim, max_rows) else dim
+def row_bytes(df: DataFrame) -> Column:
+    """Estimated size of a row of ``df``: the length of its JSON text in bytes."""
+    return F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows and ``max_bytes`` estimated bytes.
+
+    One job reads at most ``max_rows + 1`` rows and sums their sizes.
+    """
+    head = dim.limit(max_rows + 1)
+    rows, size = head.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(head)), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``dim`` for broadcast if it is within both bounds, else leave it as is."""
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows, max_bytes) else dim
 
 
 def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -61,17 +82,19 @@ def _null_side(fact: DataFrame, dim: DataFrame, key: str, how: str) -> DataFrame
 
 def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", *,
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                 hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Join ``fact`` to ``dim`` on the column ``key`` present in both (``USING`` semantics).
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``; ``dim``
-    should hold one row per key.  A bounded ``dim`` is broadcast.  Otherwise
+    should hold one row per key.  A ``dim`` within the row and byte bounds
+    is broadcast.  Otherwise
     hot fact keys are joined map-side against their (at most
     ``MAX_HOT_KEYS``) dimension rows and the rest is shuffle-joined.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    if fits(dim, max_broadcast_rows):
+    if fits_broadcast(dim, max_broadcast_rows, max_broadcast_bytes):
         return fact.join(F.broadcast(dim), key, how)
     hot = hot_keys(fact, key, hot_key_rows)
     keyed = fact.where(F.col(key).isNotNull())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bidlake.operators.joins import lookup_join
+from bidlake.operators.joins import fits_broadcast, lookup_join
 from tests.oracle import spark_rows
 
 
@@ -25,3 +25,18 @@ def test_paths_agree(spark, how, broadcast_rows, hot_rows):
     want = fact.join(dim, "k", how)
     got = lookup_join(fact, dim, "k", how, max_broadcast_rows=broadcast_rows, hot_key_rows=hot_rows)
     assert sorted(spark_rows(got.select(*want.columns)), key=repr) == sorted(spark_rows(want), key=repr)
+
+
+def test_byte_bound_stops_a_broadcast(spark):
+    fact = _fact(spark)
+    # Four rows, but one of them carries a long made-up name.
+    dim = spark.createDataFrame([("hot", "H" * 5000), ("a", "A"), ("b", "B"), ("c", "C")],
+                                "k string, name string")
+    assert fits_broadcast(dim, max_rows=10, max_bytes=100_000)
+    assert not fits_broadcast(dim, max_rows=10, max_bytes=1_000)
+    assert not fits_broadcast(dim, max_rows=3, max_bytes=100_000)
+    assert fits_broadcast(dim.limit(0), max_rows=0, max_bytes=0)
+    got = lookup_join(fact, dim, "k", "left", max_broadcast_bytes=1_000)
+    assert "Broadcast" not in got._jdf.queryExecution().optimizedPlan().toString()
+    want = fact.join(dim, "k", "left")
+    assert sorted(spark_rows(got.select(*want.columns)), key=repr) == sorted(spark_rows(want), key=repr)
