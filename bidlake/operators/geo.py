@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bidlake.functions import java_double, with_geohash
 from bidlake.operators.joins import lookup_join
+from bidlake.session import materialize, path_join, run_dir
 
 CELL_PRECISION = 8
 
@@ -142,7 +143,10 @@ def refresh_cache(log: DataFrame, cache: DataFrame, answers: DataFrame,
     marking the resolved cells; a needed cell without a candidate stays as
     it was (an absent cell stays absent).
     """
-    needed = needed_cells(with_cell(log, box), cache)
+    # The needed cells come from the whole log: written once, they are sized
+    # and joined without a second pass over it.
+    needed = materialize(needed_cells(with_cell(log, box), cache),
+                         path_join(run_dir(log.sparkSession, "geo_cache_refresh"), "needed_cells"))
     located = response_cells(answers.where("valid"))
     resolved = resolve_cells(needed, located.select("geohash", "areas", "fetched_at", "response_id"))
     return merge_cache(cache.select("geohash", "areas", "updated_at"), resolved)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidlake.operators.joins import lookup_join
+from bidlake.session import materialize, path_join, run_dir
 
 # Row fingerprints of repeated rows are broadcast up to this many.
 MAX_BROADCAST_FINGERPRINTS = 5_000_000
@@ -27,11 +28,15 @@ def duplicate_rows(df: DataFrame, shown: list[str]) -> DataFrame:
     is counted first (a partial aggregate over 8-byte keys); only rows whose
     fingerprint repeats are then grouped on all their columns, so the full
     rows of a large table are never shuffled, and a fingerprint collision
-    costs only a little extra exact grouping.
+    costs only a little extra exact grouping.  The repeated fingerprints are
+    written to the shared folder, so the table is read twice in all.
     """
     columns = df.columns
     fingerprint = F.xxhash64(*[_hash_input(df, c) for c in columns]).alias("_fp")
     repeated = (df.select(fingerprint).groupBy("_fp").count().where("count > 1").select("_fp"))
+    # Written once, so that sizing the join and building it do not each
+    # rescan the whole table.
+    repeated = materialize(repeated, path_join(run_dir(df.sparkSession, "duplicates"), "fingerprints"))
     candidates = lookup_join(df.withColumn("_fp", fingerprint), repeated, "_fp", "left_semi",
                              max_broadcast_rows=MAX_BROADCAST_FINGERPRINTS).drop("_fp")
     grouped = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
