@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.operators.joins import lookup_join
+from bidlake.session import materialize, path_join, run_dir
 
 FEATURES = ["appid", "adspacetype", "devicetype", "client", "networkmannerid",
             "provincename", "cityname"]
@@ -36,6 +37,8 @@ def labelled_impressions(log: DataFrame) -> DataFrame:
     impressions = log.where((F.col("iseffective") == 1) & (F.col("requestmode") == 2))
     clicks = (log.where((F.col("iseffective") == 1) & (F.col("requestmode") == 3))
               .select("sessionid").distinct().withColumn("_clicked", F.lit(1.0)))
+    # Written once, so that sizing the join and building it do not each rescan the log.
+    clicks = materialize(clicks, path_join(run_dir(log.sparkSession, "click_labels"), "clicked_sessions"))
     return (lookup_join(impressions, clicks, "sessionid", "left")
             .withColumn("clicked", F.coalesce("_clicked", F.lit(0.0))).drop("_clicked"))
 
