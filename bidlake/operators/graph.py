@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from dataclasses import dataclass
 
 from bidlake.operators.joins import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, HOT_KEY_ROWS,
-                                     MAX_HOT_KEYS, fits, row_bytes)
+                                     MAX_HOT_KEYS, fits, fits_broadcast)
 from bidlake.session import materialize, path_join, remove_own_folder, run_dir
 
 DEFAULT_MAX_ROUNDS = 100
@@ -133,15 +133,12 @@ def plan_joins(e: DataFrame, folder: str, tag: str, *,
     Over a batch of rounds the minimums never exceed twice the edges of
     ``e`` in rows, so a small edge count proves their number small; their
     bytes are estimated as twice those of ``e`` (each minimum is a pair of
-    its ids), summed only once the count is small.  Otherwise the hot
-    vertices are found (a partial aggregate) and written; they are bounded
-    by ``MAX_HOT_KEYS`` before being broadcast.
+    its ids).  One job reads at most half the row bound to check both.
+    Otherwise the hot vertices are found (a partial aggregate) and written;
+    they are bounded by ``MAX_HOT_KEYS`` before being broadcast.
     """
-    edges = e.count()
-    if 2 * edges <= max_broadcast_rows:
-        size = e.agg(F.coalesce(F.sum(row_bytes(e)), F.lit(0))).first()[0]
-        if 2 * size <= DEFAULT_BROADCAST_BYTES:
-            return JoinPlan(broadcast=True)
+    if fits_broadcast(e, max_broadcast_rows // 2, DEFAULT_BROADCAST_BYTES // 2):
+        return JoinPlan(broadcast=True)
     hot = materialize(hot_vertices(e, hot_degree), path_join(folder, f"hot-{tag}"))
     if hot.isEmpty() or not fits(hot, MAX_HOT_KEYS):
         return JoinPlan()
