@@ -37,7 +37,8 @@ def id_list_profiles(rows: DataFrame, stop_words: DataFrame | None) -> DataFrame
 
     ``['IM: a']`` and ``['IM: a', 'MC: b']`` are different users.
     """
-    entries = tg.tag_entries(F.col("plain"), F.col("words"), rows=False, marker=True)
+    entries = tg.tag_entries(F.col("plain"), F.col("words"), rows=False, marker=True,
+                             weighted=F.col("weighted"))
     weights = tg.entry_weights(rows, entries, ["user_ids"], stop_words).select(
         "user_ids", "tag", F.col("weight").cast("long").alias("weight"))
     return finish_profiles(weights, "user_ids")

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bidlake.functions import not_blank, utf16_length
 from bidlake.operators import geo
@@ -96,6 +97,9 @@ def keyword_tags(words: Column) -> Column:
 
 
 _ENTRY = "array<struct<tag:string,weight:int,row:int,keyword:boolean>>"
+# A weighted family: (tag, weight) pairs, for caller families whose emissions
+# do not all weigh 1.
+WEIGHTED = "array<struct<tag:string,weight:int>>"
 
 
 def _entries(tags: Column, weight: int, row: int, keyword: bool) -> Column:
@@ -106,12 +110,14 @@ def _entries(tags: Column, weight: int, row: int, keyword: bool) -> Column:
 
 
 def tag_entries(plain: Column, words: Column | None = None, weights: bool = True,
-                rows: bool = True, marker: bool = False) -> Column:
+                rows: bool = True, marker: bool = False, weighted: Column | None = None) -> Column:
     """One row's tag entries ``(tag, weight, row, keyword)`` for counting.
 
-    Weight entries (``weight = 1``) are one per emission, repeats kept;
-    row entries (``row = 1``) one per distinct tag of the row, so that a tag
-    emitted by several families or several times counts the row once.
+    Weight entries are one per emission, repeats kept: weight 1 for
+    ``plain`` tags and keywords, the given weight for the ``(tag, weight)``
+    pairs of ``weighted``.  Row entries (``row = 1``) are one per distinct
+    tag of the row, so that a tag emitted by several families or several
+    times counts the row once.
     ``keyword`` marks entries that come only from a keyword and are dropped
     if the word is a stop word; a keyword tag that the row also emits from
     another family keeps its row entry there.  Built from code-generated
@@ -120,15 +126,19 @@ def tag_entries(plain: Column, words: Column | None = None, weights: bool = True
     leaves a trace (its user) in the same pass.
     """
     kw = keyword_tags(words) if words is not None else None
+    named = plain if weighted is None else F.concat(plain, F.transform(weighted, lambda p: p["tag"]))
     parts = []
     if weights:
         parts.append(_entries(plain, 1, 0, False))
+        if weighted is not None:
+            parts.append(F.transform(weighted, lambda p: F.struct(
+                p["tag"], p["weight"], F.lit(0), F.lit(False))).cast(_ENTRY))
         if kw is not None:
             parts.append(_entries(kw, 1, 0, True))
     if rows:
-        parts.append(_entries(F.array_distinct(plain), 0, 1, False))
+        parts.append(_entries(F.array_distinct(named), 0, 1, False))
         if kw is not None:
-            parts.append(_entries(F.array_except(kw, plain), 0, 1, True))
+            parts.append(_entries(F.array_except(kw, named), 0, 1, True))
     if marker:
         parts.append(F.array(F.struct(F.lit(None).cast("string"), F.lit(0), F.lit(0),
                                       F.lit(False))).cast(_ENTRY))
@@ -165,11 +175,28 @@ def tag_counts(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def custom_family(expr: Column) -> Column:
     """A caller's tag family: any ``array<string>`` column expression over the log row.
 
-    Nulls inside the array and a null array emit nothing.
+    Each tag weighs 1; nulls inside the array and a null array emit nothing.
     """
     return F.coalesce(F.array_compact(expr.cast("array<string>")), _empty())
 
 
+def weighted_family(expr: Column) -> Column:
+    """A caller's weighted family: an array of ``(tag, weight)`` structs over the log row.
+
+    Fields are taken by position.  A null pair, a pair with a null tag or
+    weight, and a null array emit nothing.
+    """
+    pairs = expr.cast(WEIGHTED)
+    kept = F.filter(pairs, lambda p: p.isNotNull() & p["tag"].isNotNull() & p["weight"].isNotNull())
+    return F.coalesce(kept, F.array().cast(WEIGHTED))
+
+
+def _is_weighted(rows: DataFrame, expr: Column) -> bool:
+    """True when ``expr`` over ``rows`` is an array of structs (analysis only, no job)."""
+    dtype = rows.select(expr).schema.fields[0].dataType
+    return isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType)
+
+
 # The nine built-in families, in the order the profile jobs combine them.
 FAMILIES = ("ad_slot", "app", "channel", "os", "network", "carrier", "keyword", "location",
             "business_area")
@@ -179,9 +206,11 @@ def row_tags(log: DataFrame, families: Sequence[str] = FAMILIES, *,
              app_dict: DataFrame | None = None, app_fallback: str = "appname",
              geo_cache: DataFrame | None = None,
              extra: Sequence[Column] = ()) -> DataFrame:
-    """Add ``plain`` (non-keyword tags) and ``words`` (keyword candidates) of ``families``.
+    """Add ``plain`` (non-keyword tags), ``words`` (keyword candidates) and ``weighted``.
 
-    Caller ``extra`` families join ``plain``.
+    Caller ``extra`` families are ``array<string>`` columns, whose tags join
+    ``plain``, or arrays of ``(tag, weight)`` structs, which form
+    ``weighted``.
 
     ``app_dict`` (``appid, dict_name``, one row per id) is needed for the app
     family, whose fallback is the logged ``appname`` or the ``appid``;
@@ -207,15 +236,18 @@ def row_tags(log: DataFrame, families: Sequence[str] = FAMILIES, *,
             plain.append(business_area())
         elif family != "keyword":
             plain.append(_SIMPLE[family]())
-    plain.extend(custom_family(e) for e in extra)
+    weighted = [weighted_family(e) for e in extra if _is_weighted(rows, e)]
+    plain.extend(custom_family(e) for e in extra if not _is_weighted(rows, e))
     plain_col = F.concat(*plain) if plain else _empty()
     words = keyword_words() if "keyword" in families else _empty()
-    return rows.withColumn("plain", plain_col).withColumn("words", words)
+    weighted_col = F.concat(*weighted) if weighted else F.array().cast(WEIGHTED)
+    return rows.withColumns({"plain": plain_col, "words": words, "weighted": weighted_col})
 
 
 def emitted_tags(rows: DataFrame) -> Column:
-    """Every emission of a row from ``row_tags``, keyword candidates as 'K' + word."""
-    return F.concat(F.col("plain"), keyword_tags(F.col("words")))
+    """Every emitted tag of a row from ``row_tags``, keyword candidates as 'K' + word."""
+    return F.concat(F.col("plain"), F.transform("weighted", lambda p: p["tag"]),
+                    keyword_tags(F.col("words")))
 
 
 _SIMPLE = {

@@ -34,7 +34,8 @@ def approx_tag_reach(spark: SparkSession, base_dir: str) -> DataFrame:
                        app_dict=load_app_dict(read_table(spark, base_dir, "app_dict_lines")),
                        geo_cache=read_table(spark, base_dir, "geo_cache"))
     stops = load_stopwords(read_table(spark, base_dir, "stop_words"))
-    entries = tg.tag_entries(F.col("plain"), F.col("words"), weights=False)
+    entries = tg.tag_entries(F.col("plain"), F.col("words"), weights=False,
+                             weighted=F.col("weighted"))
     emitted = tg.entry_weights(rows, entries, ["user_id"], stops)
     return approx.distinct_estimate(emitted, ["tag"], "user_id", "users_estimate",
                                     rsd=approx.MANY_GROUPS_RSD)

@@ -32,7 +32,7 @@ def family_counts(spark: SparkSession, base_dir: str, families: Sequence[str],
         log = log.withColumns(by)
     rows = tags.row_tags(log, families, app_dict=app_dict, app_fallback=app_fallback,
                          geo_cache=geo_cache)
-    entries = tags.tag_entries(F.col("plain"), F.col("words"))
+    entries = tags.tag_entries(F.col("plain"), F.col("words"), weighted=F.col("weighted"))
     return tags.tag_counts(tags.entry_weights(rows, entries, list(by), stops), list(by))
 
 

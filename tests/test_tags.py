@@ -93,3 +93,44 @@ def test_keyword_trend_adds_up_to_keyword_counts(spark, sf01):
         w, n = summed.get(r.tag, (0, 0))
         summed[r.tag] = (w + r.weight, n + r.rows)
     assert summed == total
+
+
+def _weighted_family():
+    # Made-up weighted family: the slot type weighs its bid floor, the slot name 2; odd pairs included.
+    def pair(tag, weight):
+        return F.struct(tag.cast("string").alias("tag"), weight.cast("int").alias("weight"))
+    return F.array(
+        pair(F.concat(F.lit("T"), F.col("adspacetype").cast("string")), F.col("bidfloor")),
+        F.when(F.col("adspacetypename") != "", pair(F.col("adspacetypename"), F.lit(2))),
+        pair(F.lit(None), F.lit(5)),
+    )
+
+
+def test_weighted_caller_family_counts(spark):
+    rows = [{"adspacetype": 1, "bidfloor": 3.0, "adspacetypename": "banner"},
+            {"adspacetype": 1, "bidfloor": 4.0, "adspacetypename": ""},
+            {"adspacetype": 2, "bidfloor": 0.0, "adspacetypename": "T2"}]
+    tagged = tg.row_tags(log_rows(spark, rows), ["ad_slot"], extra=[_weighted_family()])
+    entries = tg.entry_weights(tagged, tg.tag_entries(F.col("plain"), F.col("words"),
+                                                       weighted=F.col("weighted")), [], None)
+    got = {r.tag: (r.weight, r.rows) for r in tg.tag_counts(entries).collect()}
+    # 'T2' comes as a zero-weight pair and as a slot name of weight 2 in the same row: one row.
+    assert got == {"LC01": (2, 2), "LC02": (1, 1), "LN banner": (1, 1), "LN T2": (1, 1),
+                   "T1": (7, 2), "banner": (2, 1), "T2": (2, 1)}
+
+
+def test_weighted_caller_family_profiles(spark):
+    from bidlake.operators import profiles as pr
+    rows = [{"imei": "1", "adspacetype": 1, "bidfloor": 3.0, "adspacetypename": ""},
+            {"imei": "1", "adspacetype": 1, "bidfloor": 4.0, "adspacetypename": ""},
+            {"imei": "2", "adspacetype": 0, "bidfloor": 1.0, "adspacetypename": "x"}]
+    tagged = pr.with_families(log_rows(spark, rows), ["channel"], extra=[_weighted_family()])
+    got = {(tuple(r.user_ids), r.tag): r.weight for r in pr.id_list_profiles(tagged, None).collect()}
+    assert got == {(("IM: 1",), "CN 0"): 2, (("IM: 1",), "T1"): 7,
+                   (("IM: 2",), "CN 0"): 1, (("IM: 2",), "T0"): 1, (("IM: 2",), "x"): 2}
+
+
+def test_null_weighted_family_emits_nothing(spark):
+    tagged = tg.row_tags(log_rows(spark, [{"adspacetype": 1}]), ["ad_slot"],
+                         extra=[F.lit(None).cast("array<struct<tag:string,weight:int>>")])
+    assert tagged.select("weighted").first()[0] == []
