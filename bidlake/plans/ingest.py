@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bidlake.operators import quality
 from bidlake.plans import duck
@@ -14,24 +15,44 @@ from bidlake.sources.tables import ad_log, read_table
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Ingest log lines into ``out_dir``: ``log`` (typed), ``rejected`` and ``region_counts``.
+    """Ingest log lines into ``out_dir``: ``lines`` (typed log and quarantine) and ``region_counts``.
 
-    The typed log and the rejected lines are written by two passes over the
-    text (both narrow); the region counts are then read from the typed log,
-    which only needs two Parquet columns.
+    One narrow pass over the text writes Snappy Parquet partitioned by
+    ``part``: ``part=log`` holds the typed log, ``part=rejected`` the dropped
+    lines (read them with ``read_ingested_log`` and ``read_rejected``).  The
+    region counts are then read from the typed log, which only needs two
+    Parquet columns, and written as one file.
     """
-    paths = {name: path_join(out_dir, name) for name in ("log", "rejected", "region_counts")}
-    sinks.write_parquet(ingest.typed_log(lines), paths["log"])
-    sinks.write_parquet(ingest.rejected_lines(lines), paths["rejected"])
-    typed = spark.read.schema(AD_LOG_SCHEMA).parquet(paths["log"])
+    paths = {name: path_join(out_dir, name) for name in ("lines", "region_counts")}
+    sinks.write_partitioned(ingest.routed_lines(lines), paths["lines"], ["part"], shuffle=False)
+    typed = read_ingested_log(spark, paths["lines"])
     sinks.write_single_file(typed.groupBy("provincename", "cityname").count(), paths["region_counts"])
     return paths
 
 
+_ROUTED_SCHEMA = T.StructType(
+    [*AD_LOG_SCHEMA.fields,
+     T.StructField("line", T.StringType()), T.StructField("line_field_count", T.IntegerType()),
+     T.StructField("line_reason", T.StringType()), T.StructField("part", T.StringType())])
+
+
+def read_ingested_log(spark: SparkSession, lines_path: str) -> DataFrame:
+    """The typed log written by ``ingest_lines`` (only the ``part=log`` files are read)."""
+    routed = spark.read.schema(_ROUTED_SCHEMA).parquet(lines_path)
+    return routed.where(F.col("part") == ingest.PART_LOG).select(*AD_LOG_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, lines_path: str) -> DataFrame:
+    """The dropped lines written by ``ingest_lines``: ``value``, ``field_count``, ``reason``."""
+    routed = spark.read.schema(_ROUTED_SCHEMA).parquet(lines_path)
+    return routed.where(F.col("part") == ingest.PART_REJECTED).select(
+        *[F.col(stored).alias(name) for stored, name in ingest.REJECTED_COLUMNS.items()])
+
+
 def ingest_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed log ingested from the raw lines, as written."""
     paths = ingest_lines(spark, read_table(spark, base_dir, "ad_log_lines"), run_dir(spark, "ingest"))
-    return spark.read.schema(AD_LOG_SCHEMA).parquet(paths["log"])
+    return read_ingested_log(spark, paths["lines"])
 
 
 def ingest_region_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,11 +34,14 @@ def kept() -> Column:
     return (F.col("field_count") >= AD_LOG_ARITY) & (F.length("value") >= AD_LOG_ARITY)
 
 
+def _typed_values() -> list[tuple[str, Column]]:
+    parse = {"string": lambda c: c, "int": java_int, "double": java_double}
+    return [(name, parse[kind](F.col("fields")[i])) for i, (name, kind) in enumerate(AD_LOG_FIELDS)]
+
+
 def typed_fields() -> list[Column]:
     """The 85 typed columns from a ``fields`` array."""
-    parse = {"string": lambda c: c, "int": java_int, "double": java_double}
-    return [parse[kind](F.col("fields")[i]).alias(name)
-            for i, (name, kind) in enumerate(AD_LOG_FIELDS)]
+    return [value.alias(name) for name, value in _typed_values()]
 
 
 def typed_log(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -47,13 +50,38 @@ def typed_log(lines: DataFrame, value: str = "value") -> DataFrame:
     return split.where(kept()).select(*typed_fields())
 
 
+def _reason() -> Column:
+    return F.when(F.col("field_count") < AD_LOG_ARITY, F.lit(REASON_TOO_FEW_FIELDS)).otherwise(
+        F.lit(REASON_TOO_SHORT))
+
+
 def rejected_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Dropped lines exactly as read, with their field count and the reason."""
     split = split_lines(lines.select(F.col(value).alias("value")))
-    reason = F.when(F.col("field_count") < AD_LOG_ARITY, F.lit(REASON_TOO_FEW_FIELDS)).otherwise(
-        F.lit(REASON_TOO_SHORT))
     return split.where(~kept()).select("value", F.col("field_count").cast("int"),
-                                       reason.alias("reason"))
+                                       _reason().alias("reason"))
+
+
+PART_LOG, PART_REJECTED = "log", "rejected"
+REJECTED_COLUMNS = {"line": "value", "line_field_count": "field_count", "line_reason": "reason"}
+
+
+def routed_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Every line once, with ``part`` naming its output: ``log`` or ``rejected``.
+
+    A kept line fills the 85 typed columns; a dropped one fills ``line``,
+    ``line_field_count`` and ``line_reason``.  Written partitioned by
+    ``part``, one pass over the text gives both the typed log and the
+    quarantine, where separate jobs would read and split the text twice.
+    """
+    split = split_lines(lines.select(F.col(value).alias("value")))
+    keep = kept()
+    typed = [F.when(keep, typed_value).alias(name) for name, typed_value in _typed_values()]
+    dropped = [F.when(~keep, F.col("value")).alias("line"),
+               F.when(~keep, F.col("field_count").cast("int")).alias("line_field_count"),
+               F.when(~keep, _reason()).alias("line_reason")]
+    part = F.when(keep, F.lit(PART_LOG)).otherwise(F.lit(PART_REJECTED))
+    return split.select(*typed, *dropped, part.alias("part"))
 
 
 def line_region_counts(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -31,17 +31,20 @@ def write_single_file(df: DataFrame, path: str, mode: str = "errorifexists") ->
 
 
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str],
-                      mode: str = "errorifexists", spread: Sequence[str] = ()) -> None:
+                      mode: str = "errorifexists", spread: Sequence[str] = (),
+                      shuffle: bool = True) -> None:
     """Write Parquet partitioned by ``columns`` (for example province, then city).
 
     Rows are range-partitioned on the partition columns plus ``spread``
     columns first: each task then writes few partition folders (few files),
     and a partition value holding a third of all rows is split over several
-    tasks instead of landing in one.
+    tasks instead of landing in one.  With ``shuffle=False`` each task writes
+    its own rows directly, for columns with a handful of values (each task
+    then writes at most that many files, and nothing is shuffled).
     """
     keys = [*columns, *spread]
-    df.repartitionByRange(*keys).write.mode(mode).partitionBy(*columns).option(
-        "compression", "snappy").parquet(path)
+    rows = df.repartitionByRange(*keys) if shuffle else df
+    rows.write.mode(mode).partitionBy(*columns).option("compression", "snappy").parquet(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],

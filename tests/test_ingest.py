@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from bidlake.operators import quality
 from bidlake.plans import ingest as ingest_plans
 from bidlake.sources import ingest
+from tests.oracle import spark_rows
 
 # Made-up log lines for the tests.
 FULL = "a" + "," * 84
@@ -58,7 +59,25 @@ def test_region_counts_file_is_single(spark, sf01, tmp_path):
     files = [p for p in (tmp_path / "out" / "region_counts").iterdir() if p.name.endswith(".parquet")]
     assert len(files) == 1
     counts = spark.read.parquet(paths["region_counts"]).agg(F.sum("count")).first()[0]
-    assert counts == spark.read.parquet(paths["log"]).count()
+    assert counts == ingest_plans.read_ingested_log(spark, paths["lines"]).count()
+
+
+def test_one_pass_ingest_matches_separate_jobs(spark, odd, tmp_path):
+    lines = ingest_plans.read_table(spark, odd, "ad_log_lines")
+    paths = ingest_plans.ingest_lines(spark, lines, str(tmp_path / "out"))
+    typed = ingest_plans.read_ingested_log(spark, paths["lines"])
+    rejected = ingest_plans.read_rejected(spark, paths["lines"])
+    assert typed.columns == ingest.typed_log(lines).columns
+    assert sorted(spark_rows(typed), key=repr) == sorted(spark_rows(ingest.typed_log(lines)), key=repr)
+    assert sorted(spark_rows(rejected)) == sorted(spark_rows(ingest.rejected_lines(lines)))
+    assert rejected.count() > 0
+
+
+def test_ingest_with_nothing_rejected(spark, tmp_path):
+    lines = spark.createDataFrame([(FULL,), (FULL,)], "value string")
+    paths = ingest_plans.ingest_lines(spark, lines, str(tmp_path / "out"))
+    assert ingest_plans.read_ingested_log(spark, paths["lines"]).count() == 2
+    assert ingest_plans.read_rejected(spark, paths["lines"]).count() == 0
 
 
 def test_duplicates_use_all_columns(spark):
