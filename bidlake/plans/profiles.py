@@ -13,7 +13,7 @@ from bidlake.plans import duck
 from bidlake.plans import identity as identity_plans
 from bidlake.plans import tags as tag_plans
 from bidlake.plans.geo import GEO_CACHE_REFRESH_SQL, write_refreshed_cache
-from bidlake.session import path_join, run_dir
+from bidlake.session import path_exists, path_join, run_dir
 from bidlake.sources import sinks
 from bidlake.sources.tables import ad_log, read_table
 
@@ -88,8 +88,15 @@ def merged_identity_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _store_with(spark: SparkSession, base_dir: str, profiles: DataFrame, user: str,
                 day: str, store_path: str | None) -> DataFrame:
+    """Write ``day``'s profiles into the day-partitioned store at ``store_path``.
+
+    An existing store only has that day's partition replaced.  A store that
+    does not exist yet (and, without ``store_path``, a new one in the job's
+    folder) is first created from the table folder's ``profile_store`` table.
+    """
     path = store_path or path_join(run_dir(spark, "profile_store"), "store")
-    sinks.import_profile_store(read_table(spark, base_dir, "profile_store"), path)
+    if not path_exists(spark, path):
+        sinks.import_profile_store(read_table(spark, base_dir, "profile_store"), path)
     sinks.write_profile_day(pr.profile_entries(profiles, user), path, day)
     return sinks.read_profile_store(spark, path)
 

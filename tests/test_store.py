@@ -24,3 +24,16 @@ def test_store_replaces_only_its_day(spark, sf001, tmp_path):
     entries = profiles.pr.profile_entries(profiles.profile_by_primary_id(spark, sf001), "user_id")
     sinks.write_profile_day(entries, path, profiles.STORE_DAY)
     assert sorted(map(tuple, sinks.read_profile_store(spark, path).collect())) == snapshot
+
+
+def test_an_existing_store_gets_days_added(spark, sf001, tmp_path):
+    path = str(tmp_path / "store")
+    first = profiles.primary_id_profile_store(spark, sf001, store_path=path)
+    first_rows = sorted(map(tuple, first.collect()))
+    after = profiles.primary_id_profile_store(spark, sf001, day="2026-11-03", store_path=path)
+    after_rows = sorted(map(tuple, after.collect()))
+    added = [r for r in after_rows if str(r[1]) == "2026-11-03"]
+    assert added
+    assert [r for r in after_rows if str(r[1]) != "2026-11-03"] == first_rows
+    again = profiles.primary_id_profile_store(spark, sf001, day="2026-11-03", store_path=path)
+    assert sorted(map(tuple, again.collect())) == after_rows
