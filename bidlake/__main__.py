@@ -6,6 +6,11 @@
 or ``python -m bidlake MODULE.JOB TABLE_FOLDER OUTPUT [--mode overwrite]``.
 ``MODULE.JOB`` names a job of ``bidlake.plans`` (for example
 ``tags.all_tag_counts``) or of ``bidlake.streaming.jobs`` (``streaming.stream_location_funnel``).
+
+``python -m bidlake ingest RAW_TEXT OUTPUT_FOLDER`` ingests raw comma-separated
+log files: the typed log and the rejected lines go to ``OUTPUT_FOLDER/lines``
+(``part=log``, ``part=rejected``), the counts per region to
+``OUTPUT_FOLDER/region_counts``.
 """
 
 from __future__ import annotations
@@ -15,6 +20,9 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from bidlake.plans.ingest import ingest_lines
+from bidlake.sources.text import read_log_lines
+
 
 def resolve(name: str):
     module, _, job = name.rpartition(".")
@@ -29,12 +37,17 @@ def resolve(name: str):
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="bidlake", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", help="MODULE.JOB, e.g. reports.location_report")
-    parser.add_argument("tables", help="folder holding the input tables as <table>.parquet")
+    parser.add_argument("job", help="MODULE.JOB, e.g. reports.location_report, or 'ingest'")
+    parser.add_argument("tables", help="folder holding the input tables as <table>.parquet "
+                                       "(for 'ingest': the raw log text files)")
     parser.add_argument("output", help="where to write the result (Parquet)")
     parser.add_argument("--mode", default="errorifexists",
                         choices=["errorifexists", "overwrite", "append", "ignore"])
     args = parser.parse_args(argv)
+    if args.job == "ingest":
+        spark = SparkSession.builder.appName("bidlake ingest").getOrCreate()
+        ingest_lines(spark, read_log_lines(spark, args.tables), args.output)
+        return
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"bidlake {args.job}").getOrCreate()
     job(spark, args.tables).write.mode(args.mode).parquet(args.output)
