@@ -1,9 +1,10 @@
 """Readers of the raw text files the tables come from.
 
 Producers deliver the bid log as comma-separated lines, the app dictionary
-as a tab-separated file and stop words as one word per line.  These readers
-turn such files into the tables the jobs take (``ad_log_lines``,
-``app_dict_lines``, ``stop_words``), with the text scan only: no shuffle,
+as a tab-separated file, stop words as one word per line and geocoder
+answers as one JSON document per line.  These readers turn such files into
+the tables the jobs take (``ad_log_lines``, ``app_dict_lines``,
+``stop_words``, ``geocode_responses``), with the text scan only: no shuffle,
 nothing collected to the driver.
 """
 
@@ -37,3 +38,19 @@ def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
     """
     return spark.read.text(path).select(F.col("value").alias("word"),
                                         F.col("_metadata.file_name").alias("file"))
+
+
+def read_geocode_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Geocoder answers, one JSON document per line, as the ``geocode_responses`` table.
+
+    ``response_id`` is unique and grows with the position in a file;
+    ``fetched_at`` is the modification time of the answer's file.  A bare
+    answer does not say which position it was asked for, so ``location`` is
+    null: such answers serve the POI and business-area scans, while filling
+    cache cells needs answers stored with their location.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("response_id"),
+        F.lit(None).cast("string").alias("location"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from bidlake.operators import geocode
 from bidlake.operators.lookups import load_app_dict, load_stopwords
 from bidlake.sources import ingest, text
 from bidlake.sources.tables import read_table
@@ -53,3 +54,35 @@ def test_stop_word_files(spark, tmp_path):
     assert got == [("", "stop_more.txt"), (" of", "stop_base.txt"), ("and", "stop_more.txt"),
                    ("the", "stop_base.txt"), ("the", "stop_base.txt")]
     assert sorted(r.word for r in load_stopwords(df).collect()) == ["", " of", "and", "the"]
+
+
+def test_geocoder_answers_round_trip_through_text(spark, sf01, tmp_path):
+    stored = read_table(spark, sf01, "geocode_responses")
+    path = str(tmp_path / "answers")
+    stored.select("body").write.text(path)
+    back = text.read_geocode_responses(spark, path)
+    assert back.select("response_id").distinct().count() == stored.count()
+    assert back.where("location IS NOT NULL").count() == 0
+    assert back.where("fetched_at IS NULL").count() == 0
+
+    def pois(df):
+        return sorted(spark_rows(geocode.pois(df).drop("response_id")), key=repr)
+
+    def areas(df):
+        return sorted(spark_rows(geocode.response_areas(df).select("valid", "areas")), key=repr)
+
+    assert pois(back) == pois(stored)
+    assert areas(back) == areas(stored)
+
+
+def test_geocoder_answer_lines(spark, tmp_path):
+    # Made-up answers: one with a POI and an area, one failed, one not JSON at all.
+    path = tmp_path / "answers.json"
+    path.write_text(
+        '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]},'
+        '"pois":[{"id":"p1","businessarea":"A","type":"x;y"}]}}\n'
+        '{"status":"0"}\n'
+        'not json\n', encoding="utf-8")
+    answers = text.read_geocode_responses(spark, str(path))
+    assert [(r.businessarea, r.type) for r in geocode.pois(answers).collect()] == [("A", "x;y")]
+    assert sorted(len(r.areas) for r in geocode.response_areas(answers).collect()) == [0, 0, 1]
