@@ -148,12 +148,18 @@ def plan_joins(e: DataFrame, folder: str, tag: str, *,
 def is_star_forest(e: DataFrame) -> bool:
     """True when each vertex has at most one smaller neighbour, itself a root.
 
-    Both conditions are checked by one job that stops at the first violation.
+    One aggregate per vertex (partial, so a hub costs one row per task)
+    counts its edges as the larger end and notes whether it is ever the
+    smaller end; a vertex with two parents, or with a parent while being
+    one, is a violation.  The job stops at the first violation.
     """
-    several_parents = e.groupBy("u").count().where("count > 1").select(F.lit(1).alias("bad"))
-    parents = e.select(F.col("v").alias("p")).distinct()
-    parent_is_child = parents.join(e, parents["p"] == e["u"], "left_semi").select(F.lit(1).alias("bad"))
-    return several_parents.unionByName(parent_is_child).limit(1).count() == 0
+    as_child = e.select(F.col("u").alias("node"), F.lit(1).alias("child"), F.lit(0).alias("parent"))
+    as_parent = e.select(F.col("v").alias("node"), F.lit(0).alias("child"), F.lit(1).alias("parent"))
+    ends = as_child.unionByName(as_parent)
+    per_vertex = ends.groupBy("node").agg(F.sum("child").alias("parents"),
+                                          F.max("parent").alias("is_parent"))
+    bad = per_vertex.where((F.col("parents") > 1) | ((F.col("parents") >= 1) & (F.col("is_parent") == 1)))
+    return bad.limit(1).count() == 0
 
 
 def component_edges(edges: DataFrame, src: str = "src", dst: str = "dst",

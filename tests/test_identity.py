@@ -145,3 +145,15 @@ def test_hot_vertex_split_gives_the_same_components(spark):
         star, _ = graph.component_edges(df, max_broadcast_rows=broadcast_rows, hot_degree=hot_degree)
         labels = {r.u: r.v for r in star.collect()}
         assert set(labels.values()) == {0, 400} and len(labels) == 299 + 50
+
+
+@pytest.mark.parametrize("edges,expected", [
+    ([], True),
+    ([(2, 1), (3, 1), (9, 7)], True),          # two stars around their roots
+    ([(3, 1), (3, 2)], False),                 # vertex 3 has two parents
+    ([(2, 1), (3, 2)], False),                 # parent 2 has a parent itself
+    ([(5, 4), (6, 4), (4, 1)], False),         # root of one star hangs below another vertex
+])
+def test_star_forest_check(spark, edges, expected):
+    e = spark.createDataFrame(edges, "u long, v long")
+    assert graph.is_star_forest(e) is expected
