@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlake.llm.texts import read_table, strings, text_column, with_columns_in_batches
+from bidlake.llm.texts import parts, read_table, strings, text_column, with_columns_in_batches
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,10 +104,10 @@ class WordIds(dict):
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(word, n)``: how often each distinct word stands in all texts, summed per batch first."""
+    """``(word, n)``: how often each distinct word stands in all texts, summed in each task first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             counts: Counter[str] = Counter()
             for value in strings(batch.column(0)):
                 counts.update(split_words(value)[1:])

@@ -23,6 +23,13 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     return df.select(*columns) if columns else df
 
 
+def parts(batch: pa.RecordBatch, size: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``size`` bytes, so that what is made of a slice stays small."""
+    rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 def strings(column: pa.Array) -> list[str]:
     """The texts of an Arrow column, null as empty."""
     return pc.fill_null(column, "").to_pylist()
@@ -72,7 +79,7 @@ def with_columns_in_batches(df: DataFrame, inputs: list[str], fields: list[T.Str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = setup()
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             made = compute(*[batch.column(batch.schema.get_field_index(c)) for c in inputs])
             old = [batch.column(batch.schema.get_field_index(c)) for c in kept]
             yield pa.RecordBatch.from_arrays([*old, *made], names=schema.names)
