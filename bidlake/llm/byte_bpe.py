@@ -40,9 +40,9 @@ from bidlake.llm.texts import parts, read_table, strings, text_column, with_colu
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Words in the table that every task gets (some 20 bytes each).
-TABLE_WORDS = 200_000
+TABLE_WORDS = 100_000
 # Rare words that a task remembers before it starts anew.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 50_000
 # Ids decoded at a time; longer texts are decoded in parts.
 IDS_AT_ONCE = 1 << 18
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
@@ -140,7 +140,7 @@ def word_table(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids",
-           table_words: int = TABLE_WORDS) -> DataFrame:
+           table_words: int = TABLE_WORDS, drop_text: bool = False) -> DataFrame:
     """``docs`` with the token ids of ``text`` as ``array<int>``; no text is read as a special token."""
     docs = text_column(docs, text)
     known = docs.sparkSession.sparkContext.broadcast(word_table(docs, ranks, text, table_words))
@@ -156,7 +156,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
 
         return run
 
-    return with_columns_in_batches(docs, [text], [T.StructField(ids, T.ArrayType(T.IntegerType()))], setup)
+    return with_columns_in_batches(docs, [text], [T.StructField(ids, T.ArrayType(T.IntegerType()))], setup,
+                                   drop=(text,) if drop_text else ())
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -192,7 +193,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decode
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of the ids and of the decoded bytes."""
     ranks = default_ranks()
-    encoded = encode(read_table(spark, folder, "documents", "doc_id", "text"), ranks).drop("text")
+    encoded = encode(read_table(spark, folder, "documents", "doc_id", "text"), ranks, drop_text=True)
     return decode(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

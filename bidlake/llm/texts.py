@@ -65,16 +65,17 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 
 def with_columns_in_batches(df: DataFrame, inputs: list[str], fields: list[T.StructField],
-                            setup: Callable[[], Callable[..., list[pa.Array]]]) -> DataFrame:
+                            setup: Callable[[], Callable[..., list[pa.Array]]], drop: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the columns ``fields`` computed from the columns ``inputs`` in Arrow batches.
 
     ``setup`` runs once in each task and returns the function that takes the
     input arrays of a batch and returns an array for each field.  A field
     replaces a column of the same name (upper and lower case count as the
-    same, as in Spark); every other column passes through unchanged.
+    same, as in Spark); every other column passes through unchanged, except
+    those in ``drop``.
     """
     new = {f.name.lower() for f in fields}
-    kept = [c for c in df.columns if c.lower() not in new]
+    kept = [c for c in df.columns if c.lower() not in new and c not in drop]
     schema = T.StructType([*(df.schema[c] for c in kept), *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
