@@ -6,9 +6,10 @@ with the space or break before it: such a word always splits into the same
 pre-tokens, whatever stands around it.  A first pass counts the distinct
 words of all texts through a shuffle, each of the most frequent ones is
 encoded once on the executors, and the second pass joins their ids back in
-the order of the text.  That table is bounded by ``table_words``; a word
-beyond it is rare by construction and is encoded in the task that meets it,
-so results never depend on the bound.  A text in which white space runs
+the order of the text.  That table holds the words with a share of more than
+``1 / table_words`` in all, so it can never have more than ``table_words``; a
+word beyond it is rare and is encoded in the task that meets it, so results
+never depend on the bound.  A text in which white space runs
 together is split as a whole instead.
 
 Decoding joins every id to the table of token bytes.
@@ -35,12 +36,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidlake.llm.texts import parts, read_table, strings, text_column, with_columns_in_batches
+from bidlake.session import materialize, path_join, run_dir
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# Words in the table that every task gets (some 20 bytes each).
-TABLE_WORDS = 100_000
+# Words in the table that every task gets, at most; real texts fill a tenth of it.
+TABLE_WORDS = 500_000
 # Rare words that a task remembers before it starts anew.
 REMEMBERED_WORDS = 50_000
 # Ids decoded at a time; longer texts are decoded in parts.
@@ -120,8 +122,10 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def word_table(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
                table_words: int = TABLE_WORDS) -> dict[str, bytes]:
-    """The ids of the ``table_words`` most frequent words, each encoded once."""
-    frequent = word_counts(docs, text).orderBy(F.desc("n"), "word").limit(table_words).select("word")
+    """The ids of every word with a share of more than ``1 / table_words``, each encoded once."""
+    counts = materialize(word_counts(docs, text), path_join(run_dir(docs.sparkSession, "byte-bpe"), "words"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    frequent = counts.where(F.col("n") * table_words > total).select("word")
 
     def setup() -> Callable[[pa.Array], list[pa.Array]]:
         table = WordIds(ranks, {})
