@@ -6,16 +6,20 @@ components of these links.  No link between different texts is lost, and no
 pairs are listed: equal sets are one node from the start, and a group of
 near copies is joined by as few verified links as hold it together.
 
-1. Every shingle is hashed, and hashes are dealt into groups.  The sets of
-   two linked texts differ in few shingles; with more groups than that, one
-   group at least holds the same shingles in both.  Nodes that share the
-   content of a group are candidates.
-2. Candidates that hang together meet in one place, split into blocks where
+1. Every shingle is hashed.  A text of which too many shingles stand in no
+   other text has no link; a count over half of the hashes, dealt into
+   buckets, rules out nearly all such texts, however common a passage is that
+   they share.
+2. The hashes of the texts left are dealt into groups.  The sets of two linked
+   texts differ in few shingles; with more groups than that, one group at
+   least holds the same shingles in both.  Nodes that share the content of a
+   group are candidates.
+3. Candidates that hang together meet in one place, split into blocks where
    they are many.  There, the number of shingles in each of a few groups makes
    a text a point, and the points go into an R-tree.  The sum of the smaller
    coordinates bounds how many shingles two texts can share, or a text and any
    point in a box, so most pairs are ruled out without a look at their sets.
-3. What is left is verified on the sets themselves.
+4. What is left is verified on the sets themselves.
 
 Words are parted by ASCII white space, with A-Z in lower case.  A text with
 fewer words than a shingle has one shingle, all its words; a text without
@@ -26,12 +30,13 @@ are replaced; a table without rows gives none.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -48,6 +53,11 @@ BOX = 32
 FINEST_GROUPS = 1 << 22
 # Shingles that meet in one task at most, unless a single text has more.
 BLOCK_SHINGLES = 4_000_000
+# Hashes below this are counted to find texts without links; two hashes count as one if ``KEY_BYTES`` bytes are equal.
+COUNTED = np.uint64(1 << 63)
+KEY_BYTES = 5
+# Hashes counted in one task, on average.
+BUCKET_HASHES = 2_000_000
 
 
 class Rule(NamedTuple):
@@ -70,6 +80,10 @@ class Rule(NamedTuple):
             least.append(max(least[-1] + 1, 100 * (least[-1] - 1) // self.percent + 1))
         return np.array(least)
 
+    def apart(self, size: Column) -> Column:
+        """How many shingles of a set of this size a linked set may lack."""
+        return F.floor(size * (100 - self.percent) / 100)
+
     def differences(self, largest: int) -> int:
         """In how many shingles two linked sets differ at most, if neither has more than ``largest``."""
         return 2 * largest * (100 - self.percent) // (100 + self.percent)
@@ -136,9 +150,10 @@ def content_keys(own: np.ndarray, rule: Rule) -> np.ndarray:
     """Keys of the contents of a set's groups; any two linked sets have one in common.
 
     Sets are compared within their size class and with the next one, each
-    with as many groups as the class needs.  Empty groups say nothing.  Where
-    a set has too few others to be sure of one without a difference, groups
-    twice as fine are added, by both sets of such a pair.
+    with as many groups as the class needs, and some more for those that
+    chance leaves empty, which say nothing.  Where a set still has too few
+    filled ones to be sure of one without a difference, groups twice as fine
+    are added, by both sets of such a pair.
     """
     if not len(own):
         return own
@@ -148,6 +163,7 @@ def content_keys(own: np.ndarray, rule: Rule) -> np.ndarray:
     for number in (at := int(np.searchsorted(classes, len(own), "right")), at + 1):
         differences = rule.differences(int(classes[number]) - 1)
         groups = differences + 1
+        groups += math.ceil(1.5 * groups * math.exp(-classes[max(0, number - 1)] / groups))
         while True:
             edges = group_edges(own, groups)
             filled = np.flatnonzero(edges[1:] > edges[:-1])
@@ -160,13 +176,14 @@ def content_keys(own: np.ndarray, rule: Rule) -> np.ndarray:
 
 
 def with_sets(docs: DataFrame, rule: Rule, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_shingles`` and ``node``, a hash of the whole set (null for none)."""
-    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("node", T.LongType())]
+    """``docs`` with ``n_shingles``, ``n_counted`` of them below ``COUNTED``, and ``node``, a hash of the whole set (null for none)."""
+    fields = [T.StructField(name, T.LongType()) for name in ("n_shingles", "n_counted", "node")]
 
     def setup() -> Callable[[pa.Array], list[pa.Array]]:
         def run(column: pa.Array) -> list[pa.Array]:
             sets = list(shingle_sets(*utf8(column), rule.size))
-            return [pa.array([len(own) for own in sets], pa.int64()), pa.array([_node(own) for own in sets], pa.int64())]
+            return [pa.array(values, pa.int64()) for values in (
+                map(len, sets), (np.searchsorted(own, COUNTED) for own in sets), map(_node, sets))]
 
         return run
 
@@ -177,6 +194,68 @@ def _node(own: np.ndarray) -> int | None:
     return int(mix(mix(own).sum(keepdims=True)).view(np.int64)[0]) if len(own) else None
 
 
+def tally(bucket: pa.Table) -> pa.Table:
+    """``(node, shared)``: how many of the hashes in a bucket each node shares with another."""
+    joined = lambda name, kind: np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
+    node = joined("nodes", np.int64)
+    if bucket["bucket"][0].as_py() < 0:  # counts that a batch has made already
+        return pa.table({"node": node, "shared": joined("keys", np.int64)})
+    key = np.zeros((len(node), 8), np.uint8)
+    key[:, :KEY_BYTES] = joined("keys", np.uint8).reshape(-1, KEY_BYTES)
+    key = key.view(np.uint64).ravel()
+    order = np.lexsort((node, key))
+    key, node = key[order], node[order]
+    new = np.append(True, (key[1:] != key[:-1]) | (node[1:] != node[:-1]))
+    key, node = key[new], node[new]
+    same = key[1:] == key[:-1]
+    nodes, counts = np.unique(node[np.append(same, False) | np.append(False, same)], return_counts=True)
+    return pa.table({"node": nodes, "shared": counts})
+
+
+def shared_shingles(docs: DataFrame, n_buckets: int, rule: Rule, text: str = "text") -> DataFrame:
+    """``(node, shared)``: how many hashes below ``COUNTED`` each set shares with others, or more; none: no row.
+
+    A hash that several texts of a batch share is counted there and leaves the
+    batch once, as node 0, so a common passage fills no bucket.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in parts(whole, 1 << 25)):
+            sets = {_node(own): own[:np.searchsorted(own, COUNTED)] for own in shingle_sets(*utf8(batch.column(0)), rule.size)}
+            held = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
+            if not len(held):
+                continue
+            holder = np.repeat(np.array([node or 0 for node in sets]), list(map(len, sets.values())))
+            key, first, where, count = np.unique(held, return_index=True, return_inverse=True, return_counts=True)
+            shared, times = np.unique(holder[count[where] > 1], return_counts=True)
+            node, bucket = np.where(count > 1, 0, holder[first]), key % np.uint64(n_buckets)
+            order = np.lexsort((node, bucket))
+            node, bucket = node[order], bucket[order].astype(np.int64)
+            short = (key[order] // np.uint64(n_buckets)).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+            edges = [*np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket)]
+            spans = list(zip(edges, edges[1:]))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([*bucket[edges[:-1]], -1 - int(key[0] % np.uint64(n_buckets))], pa.int64()),
+                pa.array([*(short[a:b].tobytes() for a, b in spans), times.astype(np.int64).tobytes()], pa.binary()),
+                pa.array([*(node[a:b].tobytes() for a, b in spans), shared.tobytes()], pa.binary())], names=["bucket", "keys", "nodes"])
+
+    dealt = text_column(docs.select(text), text).mapInArrow(run, "bucket long, keys binary, nodes binary")
+    return dealt.groupBy("bucket").applyInArrow(tally, "node long, shared long").groupBy("node").agg(F.sum("shared").alias("shared"))
+
+
+def possible_nodes(docs: DataFrame, sizes: DataFrame, rule: Rule, text: str = "text") -> DataFrame:
+    """``(node, text)``: the texts that share enough shingles with others to have a link, one of each node."""
+    counted = sizes.agg(F.sum("n_counted")).first()[0] or 0
+    shared = shared_shingles(docs, 1 + counted // BUCKET_HASHES, rule, text)
+    alone = F.col("n_counted") - F.coalesce("shared", F.lit(0))
+    possible = sizes.join(shared, "node", "left").where(alone <= rule.apart(F.col("n_shingles"))).select("node")
+    folder = run_dir(docs.sparkSession, "similar-texts")
+    possible = materialize(possible, path_join(folder, "possible"))
+    possible = F.broadcast(possible) if fits_broadcast(possible) else possible
+    texts = texts_of_nodes(docs, rule, text).join(possible, "node").groupBy("node").agg(F.first("text").alias("text"))
+    return materialize(texts, path_join(folder, "texts"))
+
+
 def candidate_links(docs: DataFrame, rule: Rule, text: str = "text") -> DataFrame:
     """``(src, dst)``: nodes that share the content of a group, each with the smallest that does.
 
@@ -292,11 +371,12 @@ def places(candidates: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def links(docs: DataFrame, sizes: DataFrame, rule: Rule, text: str = "text") -> DataFrame:
     """``(src, dst)``: verified links that join all nodes that any links join."""
-    placed = places(connected_components(candidate_links(docs, rule, text)), sizes)
+    texts = possible_nodes(docs, sizes, rule, text)
+    placed = places(connected_components(candidate_links(texts, rule)), sizes.select("node", "n_shingles"))
     placed = materialize(placed, path_join(run_dir(docs.sparkSession, "similar-texts"), "places"))
     placed = F.broadcast(placed) if fits_broadcast(placed) else placed
     place = ["component", "low", "high"]
-    meeting = texts_of_nodes(docs, rule, text).join(placed, "node").select(*place, "node", "text")
+    meeting = texts.join(placed, "node").select(*place, "node", "text")
     meeting = meeting.repartition(*place).sortWithinPartitions(*place, "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -326,14 +406,14 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id",
     folder = run_dir(docs.sparkSession, "similar-texts")
     sized = materialize(with_sets(docs, rule, text), path_join(folder, "sets"))
     nodes = sized.where(F.col("node").isNotNull()).groupBy("node").agg(
-        F.min(doc_id).alias("least"), F.first("n_shingles").alias("n_shingles"))
+        F.min(doc_id).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("n_counted").alias("n_counted"))
     joined = connected_components(links(docs, nodes.drop("least"), rule, text)).withColumnRenamed("id", "node")
-    grouped = nodes.drop("n_shingles").join(materialize(joined, path_join(folder, "joined")), "node", "left")
+    grouped = nodes.select("node", "least").join(materialize(joined, path_join(folder, "joined")), "node", "left")
     smallest = grouped.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("least").alias("component_id"))
     labels = lookup_join(grouped, smallest, "component").select("node", F.coalesce("component_id", "least").alias("component_id"))
     labels = materialize(labels, path_join(folder, "labels"))
     kept = [c for c in sized.columns if c.lower() != "component_id"]
-    return lookup_join(sized.select(*kept), labels, "node").withColumn("component_id", F.coalesce("component_id", doc_id)).drop("node")
+    return lookup_join(sized.select(*kept), labels, "node").withColumn("component_id", F.coalesce("component_id", doc_id)).drop("node", "n_counted")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

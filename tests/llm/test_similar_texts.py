@@ -70,3 +70,14 @@ def test_any_linked_sets_share_a_key():
 
 def test_table_without_rows(spark):
     assert similar_texts.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_that_share_one_passage_are_ruled_out(spark):
+    passage = " ".join(f"common{i}" for i in range(40))
+    texts = [passage + " " + " ".join(f"own{n}x{i}" for i in range(200)) for n in range(20)]
+    near = [texts[0] + " more", texts[0] + " other"]
+    rule = similar_texts.Rule(3, 90)
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts + near)], "doc_id long, text string")
+    sizes = similar_texts.with_sets(docs, rule).drop("doc_id")
+    left = similar_texts.possible_nodes(docs, sizes, rule)
+    assert {row["text"] for row in left.collect()} == {texts[0], *near}
