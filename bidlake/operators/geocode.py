@@ -25,15 +25,26 @@ def _is_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
+def _is_typed_object(text: Column, path: str) -> Column:
+    """True when the value at ``path`` is an object, and not a string that holds the text of one."""
+    value = F.try_variant_get(F.try_parse_json(text), path, "variant")
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+
+
+def _object_elements(text: Column, path: str, raw: Column) -> Column:
+    """``raw``, the texts of the elements of the array at ``path``, with null for those that are not objects."""
+    typed = F.try_variant_get(F.try_parse_json(text), path, "array<variant>")
+    return F.zip_with(raw, typed, lambda e, v: F.when(F.schema_of_variant(v).startswith("OBJECT"), e))
+
+
 def parse_body(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``valid``, ``usable`` and the raw ``regeocode`` text of each response."""
-    top = _json(F.col(body), "status string, regeocode string, _corrupt_record string")
+    top = _json(F.col(body), "status string, regeocode string")
     parsed = df.withColumn("_top", top)
-    valid_object = (F.col("_top").isNotNull() & F.col("_top._corrupt_record").isNull()
-                    & _is_object(F.col(body)))
-    valid_array = F.from_json(F.col(body), "array<string>", _STRICT).isNotNull()
-    valid = valid_object | valid_array
-    regeocode = F.col("_top.regeocode")
+    # Valid JSON, scalars included, is what makes an array of one element.
+    wrapped = _json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<string>")
+    valid = F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    regeocode = F.when(_is_object(F.col(body)) & _is_typed_object(F.col(body), "$.regeocode"), F.col("_top.regeocode"))
     status_ok = F.coalesce(F.col("_top.status").try_cast("int") != 0, F.lit(False))
     usable = valid & status_ok & F.coalesce(F.size(F.json_object_keys(regeocode)) > 0, F.lit(False))
     return parsed.select(
@@ -52,16 +63,17 @@ def business_areas(regeocode: Column) -> Column:
     """
     component = _json(regeocode, "addressComponent string").getField("addressComponent")
     raw = _json(component, "businessAreas array<string>").getField("businessAreas")
+    objects = _object_elements(regeocode, "$.addressComponent.businessAreas", raw)
     names = F.transform(
-        F.filter(F.coalesce(raw, F.array().cast("array<string>")), _is_object),
+        F.filter(F.coalesce(objects, F.array().cast("array<string>")), lambda e: e.isNotNull()),
         lambda e: _json(e, "name string").getField("name"),
     )
     return F.array_compact(names)
 
 
 def poi_elements(regeocode: Column) -> Column:
-    """The raw elements of ``regeocode.pois`` (``array<string>``), null if absent."""
-    return _json(regeocode, "pois array<string>").getField("pois")
+    """The texts of the elements of ``regeocode.pois``; null for elements that are not objects, or without ``pois``."""
+    return _object_elements(regeocode, "$.pois", _json(regeocode, "pois array<string>").getField("pois"))
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
@@ -85,7 +97,7 @@ def pois(responses: DataFrame) -> DataFrame:
     """
     parsed = usable_responses(responses)
     exploded = parsed.select("response_id", F.posexplode(poi_elements(F.col("regeocode"))))
-    objects = exploded.where(_is_object(F.col("col")))
+    objects = exploded.where(F.col("col").isNotNull())
     fields = _json(F.col("col"), "id string, businessarea string, type string")
     return objects.select(
         "response_id",

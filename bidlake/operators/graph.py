@@ -3,8 +3,7 @@
 The algorithm alternates the large-star and small-star steps of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014).  Each step
 is a ``min`` aggregate and a join, never a neighbour list, so a hub vertex
-with millions of edges is a skewed join key (split by adaptive execution),
-not a giant in-memory group.  The number of rounds grows with log(n), not
+with millions of edges is a skewed join key (joined map-side), not a giant in-memory group.  The number of rounds grows with log(n), not
 with the graph's diameter, so a long path converges quickly.
 
 Edges are kept normalised as ``(u, v)`` with ``u > v``: ``v`` is a smaller
@@ -16,8 +15,8 @@ ordered type; strings compare in binary (code point) order.
 The input's normalised links are written once; the rounds and the vertex
 set both start from that table, so the input is scanned once.  Every two
 rounds the edges are written as a Parquet table in the session's shared
-checkpoint folder and read back, which cuts the lineage (a lost executor
-costs at most two rounds) with one job per table; the previous round table
+checkpoint folder and read back (every half of a round, where they are many),
+which cuts the lineage (a lost executor costs at most two rounds) with one job per table; the previous round table
 is then removed.
 """
 
@@ -26,22 +25,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dataclasses import dataclass
-
 from bidlake.operators.joins import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, HOT_KEY_ROWS,
-                                     MAX_HOT_KEYS, fits, fits_broadcast)
+                                     fits_broadcast, split_join)
 from bidlake.session import materialize, path_join, remove_own_folder, run_dir
 
-DEFAULT_MAX_ROUNDS = 100
 # Large-star/small-star rounds computed between two written tables.  A star
 # forest is a fixed point of both steps, so finishing mid-batch is harmless.
 ROUNDS_PER_TABLE = 2
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    """Raised when the round limit is reached before the graph became a star forest."""
-
-
 def normalise_links(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct ``(u, v)`` pairs with ``u >= v``, self-loops kept.
 
@@ -64,87 +56,42 @@ def normalise_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     return _without_loops(normalise_links(edges, src, dst))
 
 
-@dataclass(frozen=True)
-class JoinPlan:
-    """How a round joins edges to per-vertex minimums.
-
-    ``broadcast``: the minimums are provably small and go to every task.
-    ``hot``: vertices of very high degree (a placeholder id linked to
-    millions of devices); their edges are joined map-side against their few
-    minimums, and only the other edges are shuffled.
-    """
-
-    broadcast: bool = False
-    hot: DataFrame | None = None
-
-
 def _smallest_neighbour(e: DataFrame) -> DataFrame:
     return e.groupBy("u").agg(F.min("v").alias("m"))
 
 
-def _attach_min(edges: DataFrame, mins: DataFrame, key: str, plan: JoinPlan) -> DataFrame:
-    """Left-join ``mins`` (``u``, ``m``) onto ``edges`` where ``edges[key]`` is the vertex."""
+def _attach_min(edges: DataFrame, mins: DataFrame, key: str, hot_degree: int | None) -> DataFrame:
+    """Left-join ``mins`` (``u``, ``m``) onto ``edges`` where ``edges[key]`` is the vertex.
+
+    Without ``hot_degree`` the minimums are known to be few and are broadcast.
+    With it, vertices that more edges than that ask for are joined map-side.
+    """
     m = mins.withColumnRenamed("u", key)
-    if plan.broadcast:
+    if hot_degree is None:
         return edges.join(F.broadcast(m), key, "left")
-    if plan.hot is None:
-        return edges.join(m, key, "left")
-    marks = F.broadcast(plan.hot.withColumnRenamed("node", key))
-    hot_edges = edges.join(marks, key, "left_semi")
-    cold_edges = edges.join(marks, key, "left_anti")
-    hot_mins = m.join(marks, key, "left_semi")
-    return hot_edges.join(F.broadcast(hot_mins), key, "left").unionByName(
-        cold_edges.join(m, key, "left"))
+    return split_join(edges, m, key, "left", hot_key_rows=hot_degree)
 
 
-def large_star(e: DataFrame, plan: JoinPlan = JoinPlan(), distinct: bool = True) -> DataFrame:
+def large_star(e: DataFrame, hot_degree: int | None = None) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest vertex of its neighbourhood.
 
-    One output edge per input edge; ``distinct=False`` keeps the repeats,
-    for a following step that removes them itself (saving a shuffle).
+    One output edge per input edge; the small-star step removes repeats.
     """
-    linked = _attach_min(e, _smallest_neighbour(e), "v", plan)
-    out = linked.select("u", F.coalesce("m", "v").alias("v"))
-    return out.distinct() if distinct else out
+    linked = _attach_min(e, _smallest_neighbour(e), "v", hot_degree)
+    return linked.select("u", F.coalesce("m", "v").alias("v"))
 
 
-def small_star(e: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
+def small_star(e: DataFrame, hot_degree: int | None = None) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them.
 
     Repeated input edges are allowed; the output has none.
     """
     mins = _smallest_neighbour(e)
-    parents = _attach_min(e, mins, "u", plan).where(F.col("v") != F.col("m")).select(
+    parents = _attach_min(e, mins, "u", hot_degree).where(F.col("v") != F.col("m")).select(
         F.col("v").alias("u"), F.col("m").alias("v"))
     return parents.unionByName(mins.select("u", F.col("m").alias("v"))).distinct()
 
 
-def hot_vertices(e: DataFrame, min_degree: int = HOT_KEY_ROWS) -> DataFrame:
-    """Vertices with more than ``min_degree`` edges (either end), as a ``node`` column."""
-    ends = e.select(F.explode(F.array("u", "v")).alias("node"))
-    return ends.groupBy("node").count().where(F.col("count") > min_degree).select("node")
-
-
-def plan_joins(e: DataFrame, folder: str, tag: str, *,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-               hot_degree: int = HOT_KEY_ROWS) -> JoinPlan:
-    """Choose the join strategy for the rounds computed from the written table ``e``.
-
-    Over a batch of rounds the minimums never exceed twice the edges of
-    ``e`` in rows, so a small edge count proves their number small; their
-    bytes are estimated as twice those of ``e`` (each minimum is a pair of
-    its ids).  One job reads at most half the row bound to check both.
-    Otherwise the hot vertices are found (a partial aggregate) and written;
-    they are bounded by ``MAX_HOT_KEYS`` before being broadcast.
-    """
-    if fits_broadcast(e, max_broadcast_rows // 2, DEFAULT_BROADCAST_BYTES // 2):
-        return JoinPlan(broadcast=True)
-    hot = materialize(hot_vertices(e, hot_degree), path_join(folder, f"hot-{tag}"))
-    if hot.isEmpty() or not fits(hot, MAX_HOT_KEYS):
-        return JoinPlan()
-    return JoinPlan(hot=hot)
-
-
 def is_star_forest(e: DataFrame) -> bool:
     """True when each vertex has at most one smaller neighbour, itself a root.
 
@@ -162,51 +109,54 @@ def is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def component_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
-                    max_rounds: int = DEFAULT_MAX_ROUNDS, *,
+def component_edges(edges: DataFrame, src: str = "src", dst: str = "dst", *,
                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                     hot_degree: int = HOT_KEY_ROWS) -> tuple[DataFrame, int]:
     """Star-forest edges ``(u, v)``: every non-root vertex ``u`` with its label ``v``.
 
-    Returns the edges and the number of rounds taken.  Each round is
-    written to the shared checkpoint folder, cutting its lineage.
+    Returns the edges and the number of rounds taken.  Rounds are written to
+    the shared checkpoint folder, cutting their lineage.
     """
     folder = run_dir(edges.sparkSession, "components")
     first = path_join(folder, "round-0")
     e = materialize(normalise_edges(edges, src, dst), first)
-    return _star_forest(e, folder, first, max_rounds, max_broadcast_rows=max_broadcast_rows,
-                        hot_degree=hot_degree)
+    return _star_forest(e, folder, first, max_broadcast_rows=max_broadcast_rows, hot_degree=hot_degree)
 
 
-def _star_forest(e: DataFrame, folder: str, previous: str | None, max_rounds: int, *,
+def _star_forest(e: DataFrame, folder: str, previous: str | None, *,
                  max_broadcast_rows: int, hot_degree: int) -> tuple[DataFrame, int]:
     """Run rounds from the normalised edges ``e`` (read from a written table) to a star forest.
 
-    Round tables go to ``folder``; each is removed once the next is written,
-    and so is ``previous`` (a table this run wrote), if given.
+    The minimums of two rounds never exceed twice the edges in number or in
+    bytes, so few edges prove that they can be broadcast.  Otherwise every
+    half of a round is written, and its own hot vertices are split off: a
+    round can turn a vertex into a hub that was none before.
+
+    Tables go to ``folder``; each is removed once the next is written, and so
+    is ``previous`` (a table this run wrote), if given.
     """
-    spark = e.sparkSession
-    rounds = 0
-    while rounds < max_rounds:
-        plan = plan_joins(e, folder, str(rounds), max_broadcast_rows=max_broadcast_rows,
-                          hot_degree=hot_degree)
-        step = e
-        for _ in range(min(ROUNDS_PER_TABLE, max_rounds - rounds)):
-            step = small_star(large_star(step, plan, distinct=False), plan)
+    spark, rounds = e.sparkSession, 0
+    while True:
+        written = [previous] if previous is not None else []
+        if fits_broadcast(e, max_broadcast_rows // 2, DEFAULT_BROADCAST_BYTES // 2):
+            step = e
+            for _ in range(ROUNDS_PER_TABLE):
+                step = small_star(large_star(step))
+            rounds += ROUNDS_PER_TABLE
+        else:
             rounds += 1
-        current = path_join(folder, f"round-{rounds}")
-        e = materialize(step, current)
-        if previous is not None:
-            remove_own_folder(spark, previous)
-        previous = current
+            written.append(path_join(folder, f"large-{rounds}"))
+            step = small_star(materialize(large_star(e, hot_degree), written[-1]), hot_degree)
+        previous = path_join(folder, f"round-{rounds}")
+        e = materialize(step, previous)
+        for path in written:
+            remove_own_folder(spark, path)
         if is_star_forest(e):
             return e, rounds
-    raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None, *,
-                         src: str = "src", dst: str = "dst", id_col: str = "id",
-                         max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+                         src: str = "src", dst: str = "dst", id_col: str = "id") -> DataFrame:
     """``(id, component)`` for every vertex: the smallest id of its component.
 
     The vertex set is every endpoint of ``edges`` plus the ``id_col`` values
@@ -218,7 +168,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, *,
     spark = edges.sparkSession
     folder = run_dir(spark, "components")
     links = materialize(normalise_links(edges, src, dst), path_join(folder, "links"))
-    star, _ = _star_forest(_without_loops(links), folder, None, max_rounds,
+    star, _ = _star_forest(_without_loops(links), folder, None,
                            max_broadcast_rows=DEFAULT_BROADCAST_ROWS, hot_degree=HOT_KEY_ROWS)
     endpoints = links.select(F.col("u").alias("id")).unionByName(links.select(F.col("v").alias("id")))
     if vertices is not None:

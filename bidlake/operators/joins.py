@@ -26,16 +26,10 @@ HOT_KEY_ROWS = 1_000_000
 # JSON text of its rows (close to, and for numbers above, their in-memory
 # size): a million rows of long area-name lists would otherwise slip through.
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-# At most this many hot keys are handled map-side; beyond it the join is a
-# plain shuffle join (adaptive execution still splits skewed partitions).
+# This many of the hottest keys are joined map-side; any others are shuffled.
 MAX_HOT_KEYS = 100_000
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def row_bytes(df: DataFrame) -> Column:
     """Estimated size of a row of ``df``: the length of its JSON text in bytes."""
     return F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
@@ -45,10 +39,9 @@ def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows and ``max_bytes`` estimated bytes.
 
-    One job reads at most ``max_rows + 1`` rows and sums their sizes.
+    One aggregate counts the rows and sums their sizes; each task sends one row.
     """
-    head = dim.limit(max_rows + 1)
-    rows, size = head.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(head)), F.lit(0))).first()
+    rows, size = dim.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(dim)), F.lit(0))).first()
     return rows <= max_rows and size <= max_bytes
 
 
@@ -59,13 +52,14 @@ def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
 
 
 def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Keys of ``fact`` with more than ``min_rows`` rows, written to the shared folder.
+    """The hottest keys of ``fact`` with more than ``min_rows`` rows, written to the shared folder.
 
-    The count is a partial aggregate, so finding a hot key does not itself
+    There are ``MAX_HOT_KEYS`` at most.  The count is a partial aggregate, so finding a hot key does not itself
     gather its rows.  The result is a small table read back from storage.
     """
     counts = (fact.where(F.col(key).isNotNull()).groupBy(key).count()
-              .where(F.col("count") > min_rows).select(key))
+              .where(F.col("count") > min_rows)
+              .orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key))
     return materialize(counts, path_join(run_dir(fact.sparkSession, "hot_keys"), "keys"))
 
 
@@ -88,17 +82,25 @@ def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", *,
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``; ``dim``
     should hold one row per key.  A ``dim`` within the row and byte bounds
-    is broadcast.  Otherwise
-    hot fact keys are joined map-side against their (at most
-    ``MAX_HOT_KEYS``) dimension rows and the rest is shuffle-joined.
+    is broadcast; otherwise see ``split_join``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     if fits_broadcast(dim, max_broadcast_rows, max_broadcast_bytes):
         return fact.join(F.broadcast(dim), key, how)
+    return split_join(fact, dim, key, how, hot_key_rows=hot_key_rows)
+
+
+def split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", *,
+               hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``lookup_join`` for a large ``dim``.
+
+    Hot fact keys are joined map-side against their (at most ``MAX_HOT_KEYS``)
+    dimension rows and the rest is shuffle-joined.
+    """
     hot = hot_keys(fact, key, hot_key_rows)
     keyed = fact.where(F.col(key).isNotNull())
-    if hot.isEmpty() or not fits(hot, MAX_HOT_KEYS):
+    if hot.isEmpty():
         joined = keyed.join(dim, key, how)
     else:
         marks = F.broadcast(hot)

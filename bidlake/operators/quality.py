@@ -6,15 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlake.operators.joins import lookup_join
-from bidlake.session import materialize, path_join, run_dir
-
-# Row fingerprints of repeated rows are broadcast up to this many.
-MAX_BROADCAST_FINGERPRINTS = 5_000_000
-
 
 def _hash_input(df: DataFrame, name: str) -> Column:
-    """A column as hashed for fingerprints: NaN and -0.0 normalised like grouping does."""
+    """A column as hashed: NaN and -0.0 normalised like grouping does."""
     c = F.col(name)
     if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
         return F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c + F.lit(0.0))
@@ -24,20 +18,12 @@ def _hash_input(df: DataFrame, name: str) -> Column:
 def duplicate_rows(df: DataFrame, shown: list[str]) -> DataFrame:
     """Rows occurring more than once with every column equal, with their number of copies.
 
-    Nulls equal nulls and NaN equals NaN.  A 64-bit fingerprint of each row
-    is counted first (a partial aggregate over 8-byte keys); only rows whose
-    fingerprint repeats are then grouped on all their columns, so the full
-    rows of a large table are never shuffled, and a fingerprint collision
-    costs only a little extra exact grouping.  The repeated fingerprints are
-    written to the shared folder, so the table is read twice in all.
+    Nulls equal nulls and NaN equals NaN.  Rows are counted by the columns
+    ``shown`` and a SHA-256 digest of the whole row as JSON text, which names
+    its columns and leaves out nulls, so different rows differ in it.  The
+    table is read once, and only these narrow keys are shuffled.
     """
-    columns = df.columns
-    fingerprint = F.xxhash64(*[_hash_input(df, c) for c in columns]).alias("_fp")
-    repeated = (df.select(fingerprint).groupBy("_fp").count().where("count > 1").select("_fp"))
-    # Written once, so that sizing the join and building it do not each
-    # rescan the whole table.
-    repeated = materialize(repeated, path_join(run_dir(df.sparkSession, "duplicates"), "fingerprints"))
-    candidates = lookup_join(df.withColumn("_fp", fingerprint), repeated, "_fp", "left_semi",
-                             max_broadcast_rows=MAX_BROADCAST_FINGERPRINTS).drop("_fp")
-    grouped = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    return grouped.where("copies > 1").select(*shown, "copies")
+    row = F.to_json(F.struct(*[_hash_input(df, c).alias(c) for c in df.columns]))
+    counts = df.select(*shown, F.unhex(F.sha2(row, 256)).alias("_row")).groupBy(*shown, "_row").agg(
+        F.count(F.lit(1)).alias("copies"))
+    return counts.where("copies > 1").select(*shown, "copies")

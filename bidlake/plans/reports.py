@@ -115,10 +115,16 @@ SELECT provincename, cityname,
   count_if(iseffective = 1 AND isbilling = 1 AND iswin = 1 AND adorderid != 0) AS wins,
   count_if(iseffective = 1 AND requestmode = 2) AS impressions,
   count_if(iseffective = 1 AND requestmode = 3) AS clicks,
-  CAST(coalesce(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1
-       THEN try_cast(winprice AS DECIMAL(28,6)) END), 0) AS DOUBLE) / 1000 AS ad_cost,
-  CAST(coalesce(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1
-       THEN try_cast(adpayment AS DECIMAL(28,6)) END), 0) AS DOUBLE) / 1000 AS ad_spend
+  (CAST(coalesce(sum(try_cast(winprice AS DECIMAL(28,6)))
+       FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND abs(winprice) < 1e15), 0) AS DOUBLE)
+   + coalesce(sum(winprice)
+       FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND abs(winprice) >= 1e15 AND NOT isnan(winprice)), 0)
+  ) / 1000 AS ad_cost,
+  (CAST(coalesce(sum(try_cast(adpayment AS DECIMAL(28,6)))
+       FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND abs(adpayment) < 1e15), 0) AS DOUBLE)
+   + coalesce(sum(adpayment)
+       FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND abs(adpayment) >= 1e15 AND NOT isnan(adpayment)), 0)
+  ) / 1000 AS ad_spend
 FROM {log}
 GROUP BY provincename, cityname
 """

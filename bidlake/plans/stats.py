@@ -9,7 +9,7 @@ from bidlake.operators import approx
 from bidlake.operators import tags as tg
 from bidlake.operators.identity import primary_user_id, user_ids, with_user_ids
 from bidlake.operators.lookups import load_app_dict, load_stopwords
-from bidlake.sources.tables import ad_log, read_table
+from bidlake.sources.tables import ad_log, clean_log, read_table
 
 
 def approx_distinct_ids_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,10 +43,11 @@ def approx_tag_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_winprice_quantiles_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and 90th percentile winning price (in units) per province and city."""
-    log = ad_log(spark, base_dir)
-    won = ((F.col("iseffective") == 1) & (F.col("isbilling") == 1) & (F.col("iswin") == 1)
-           & ~F.isnan("winprice") & (F.abs("winprice") != float("inf")))
-    prices = log.where(won).select("provincename", "cityname",
+    # Filtered as stored (a null flag is no 1), so that the scan skips other rows.
+    won = (F.col("iseffective") == 1) & (F.col("isbilling") == 1) & (F.col("iswin") == 1)
+    log = clean_log(read_table(spark, base_dir, "ad_log").where(won))
+    finite = ~F.isnan("winprice") & (F.abs("winprice") != float("inf"))
+    prices = log.where(finite).select("provincename", "cityname",
                                    (F.col("winprice") / 1000.0).alias("price"))
     q = approx.quantiles(prices, ["provincename", "cityname"], "price", [0.5, 0.9], ["p50", "p90"])
     return q.select("provincename", "cityname", F.col("n").alias("wins"), "p50", "p90")

@@ -7,12 +7,14 @@ and the profile store replaces one day's partition only.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.schema import PROFILE_STORE_SCHEMA
+from bidlake.session import path_join
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -70,14 +72,13 @@ def write_profile_day(entries: DataFrame, store_path: str, day: str) -> None:
     """Store one day's version of every profile, replacing only that day.
 
     ``entries`` holds ``(user_key, tags, tags_text)``.  The store is Parquet
-    partitioned by ``day``; dynamic partition overwrite replaces the given
-    day's partition (creating the store if needed) and leaves every other
-    day as it was, so rerunning a day gives the same store.
+    partitioned by ``day``; the given day's partition is overwritten (creating
+    the store if needed), also by no profiles at all, and every other day
+    stays as it was, so rerunning a day gives the same store.
     """
-    dated = entries.select("user_key", F.lit(day).cast("date").alias("day"), "tags", "tags_text")
-    (dated.repartition("day", "user_key").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
-     .partitionBy("day").parquet(store_path))
+    date = datetime.date.fromisoformat(day)
+    (entries.select("user_key", "tags", "tags_text").repartition("user_key").write.mode("overwrite")
+     .option("compression", "snappy").parquet(path_join(store_path, f"day={date}")))
 
 
 def import_profile_store(store: DataFrame, store_path: str) -> None:

@@ -73,7 +73,7 @@ def _bisect_geohash(lon: float, lat: float, precision: int = 8) -> str:
 
 
 def test_geohash_golden_points(spark):
-    points = [(116.310003, 39.991957, "wx4ew8q6"), (73.0, 3.0, "t8ecj4hu"),
+    points = [(121.507412, 31.240955, "wtw3sznz"), (73.0, 3.0, "t8ecj4hu"),
               (135.0, 54.0, "z1850n2h"), (10.40744, 57.64911, "u4pruydq"), (108.5, 30.25, "wmmhhfz7")]
     df = spark.createDataFrame(points, "lon double, lat double, expected string")
     got = with_geohash(df, F.col("lon"), F.col("lat")).select("geohash", "expected").collect()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
 from bidlake.operators import geo, geocode
 from tests.builders import log_rows
 
@@ -26,7 +28,7 @@ BODIES = {
 
 
 def _responses(spark):
-    rows = [(k, "116.310003,39.991957", T0, v) for k, v in BODIES.items()]
+    rows = [(k, "121.507412,31.240955", T0, v) for k, v in BODIES.items()]
     return spark.createDataFrame(rows, "response_id bigint, location string, fetched_at timestamp, body string")
 
 
@@ -55,20 +57,20 @@ def test_box_edges_and_bad_coordinates(spark):
 
 
 def test_refresh_fills_missing_and_empty_cells_once(spark):
-    log = log_rows(spark, [{"long": "116.310003", "lat": "39.991957"}, {"long": "73", "lat": "3"},
+    log = log_rows(spark, [{"long": "121.507412", "lat": "31.240955"}, {"long": "73", "lat": "3"},
                            {"long": "135", "lat": "54"}])
     cache = spark.createDataFrame(
-        [("wx4ew8q6", [], T0), ("z1850n2h", ["Kept"], T0), ("elsewher", ["Far"], T0)],
+        [("wtw3sznz", [], T0), ("z1850n2h", ["Kept"], T0), ("elsewher", ["Far"], T0)],
         "geohash string, areas array<string>, updated_at timestamp")
     later = T0 + datetime.timedelta(days=1)
     answers = spark.createDataFrame(
-        [(1, "116.310003,39.991957", T0, BODIES[1]), (2, "116.310003, 39.991957", later, BODIES[3]),
+        [(1, "121.507412,31.240955", T0, BODIES[1]), (2, "121.507412, 31.240955", later, BODIES[3]),
          (3, "135,54", later, BODIES[1])],
         "response_id bigint, location string, fetched_at timestamp, body string")
     parsed = geocode.response_areas(answers)
     first = geo.refresh_cache(log, cache, parsed)
     got = {r.geohash: (r.areas, r.refreshed) for r in first.collect()}
-    assert got == {"wx4ew8q6": (["A"], True), "z1850n2h": (["Kept"], False), "elsewher": (["Far"], False)}
+    assert got == {"wtw3sznz": (["A"], True), "z1850n2h": (["Kept"], False), "elsewher": (["Far"], False)}
     second = geo.refresh_cache(log, first.select("geohash", "areas", "updated_at"), parsed)
     assert {r.geohash: r.areas for r in second.collect()} == {k: v[0] for k, v in got.items()}
 
@@ -78,3 +80,21 @@ def test_cache_is_broadcast_in_the_tag_join(spark, sf01):
 
     plan = tag_business_area_counts(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("body,valid,areas,pois", [
+    # Made-up answers with a value of another type than usual.
+    ('{"status":1,"regeocode":"{\\"pois\\":[{\\"id\\":\\"p\\"}]}"}', True, [], []),
+    ('{"status":1,"regeocode":{"pois":["{\\"id\\":\\"p\\"}",{"id":"q"}]}}', True, [], ["q"]),
+    ('{"status":1,"regeocode":{"addressComponent":{"businessAreas":["{\\"name\\":\\"A\\"}",{"name":"B"}]}}}', True, ["B"], []),
+    ('{"status":1,"regeocode":{"pois":[{"id":"p"}]}} trailing', False, [], []),
+    ('"OVER_LIMIT"', True, [], []),
+    ("123", True, [], []),
+    ("", False, [], []),
+    (None, False, [], []),
+])
+def test_json_types_are_told_apart(spark, body, valid, areas, pois):
+    responses = spark.createDataFrame([(1, body)], "response_id bigint, body string")
+    row = geocode.response_areas(responses).first()
+    assert (row.valid, row.areas) == (valid, areas)
+    assert [r.poi_id for r in geocode.pois(responses).collect()] == pois

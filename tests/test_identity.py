@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from bidlake.operators import graph
+from bidlake.operators import graph, joins
 from bidlake.operators import identity as ids
 from bidlake.operators import profiles as pr
 from bidlake.operators import tags as tg
@@ -52,21 +52,17 @@ def test_profile_text(spark):
     assert entries == {"IM: 1": "LC03,2,LN 横幅,2", "MC: 2": ""}
 
 
-def test_golden_graph(spark):
+def test_components_and_members_of_a_small_graph(spark):
+    # Made up: a ring with a tail, a pair joined twice, a vertex with a loop, and an end without a row.
     vertices = spark.createDataFrame(
-        [(1, "Z", 35), (2, "H", 34), (6, "D", 31), (9, "K", 30), (133, "H133", 30), (138, "X138", 36),
-         (16, "F", 35), (44, "N", 27), (21, "J", 28), (5, "G", 60), (7, "O", 55), (158, "M", 55),
-         (999, "alone", None)], "id bigint, name string, age int")
+        [(i, f"user {i}", 20 + i) for i in (10, 11, 12, 13, 14, 30, 31, 50, 70)], "id bigint, name string, age int")
     edges = spark.createDataFrame(
-        [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (44, 138), (21, 138), (5, 158),
-         (7, 158), (158, 158)], "src bigint, dst bigint")
-    got = {r.id: r.component for r in graph.connected_components(edges, vertices).collect()}
-    assert {k for k, v in got.items() if v == 1} == {1, 2, 6, 9, 16, 21, 44, 133, 138}
-    assert {k for k, v in got.items() if v == 5} == {5, 7, 158}
-    assert got[999] == 999
-    members = {r.component: [m.id for m in r.members]
-               for r in graph.component_members(graph.connected_components(edges, vertices), vertices).collect()}
-    assert members[5] == [5, 7, 158]
+        [(12, 10), (10, 11), (11, 12), (13, 12), (13, 14), (31, 30), (30, 31), (50, 50), (70, 71)], "src bigint, dst bigint")
+    components = graph.connected_components(edges, vertices)
+    assert {r.id: r.component for r in components.collect()} == {
+        10: 10, 11: 10, 12: 10, 13: 10, 14: 10, 30: 30, 31: 30, 50: 50, 70: 70, 71: 70}
+    members = {r.component: [m.id for m in r.members] for r in graph.component_members(components, vertices).collect()}
+    assert members == {10: [10, 11, 12, 13, 14], 30: [30, 31], 50: [50], 70: [70]}
 
 
 def _union_find(n_edges):
@@ -135,16 +131,21 @@ def test_tag_weight_is_preserved_by_merging(spark, sf01):
     assert per_id == merged == emitted
 
 
-def test_hot_vertex_split_gives_the_same_components(spark):
-    # A made-up hub with many leaves, resolved with the hot-vertex split forced on.
-    edges = [(0, i) for i in range(1, 300)] + [(400 + i, 401 + i) for i in range(50)]
-    df = spark.createDataFrame(edges, "src bigint, dst bigint")
-    hot = graph.hot_vertices(graph.normalise_edges(df), min_degree=10)
-    assert [r.node for r in hot.collect()] == [0]
-    for broadcast_rows, hot_degree in ((0, 10), (0, 1_000_000)):
-        star, _ = graph.component_edges(df, max_broadcast_rows=broadcast_rows, hot_degree=hot_degree)
-        labels = {r.u: r.v for r in star.collect()}
-        assert set(labels.values()) == {0, 400} and len(labels) == 299 + 50
+def test_every_round_splits_the_hubs_it_meets(spark, monkeypatch):
+    # A made-up hub whose id is the largest: after a round, the smallest leaf is the hub.
+    df = spark.createDataFrame([(1000, i) for i in range(1, 300)] + [(2000 + i, 2001 + i) for i in range(5)], "src bigint, dst bigint")
+    found, hot_keys = [], joins.hot_keys
+
+    def recorded(*args):
+        hot = hot_keys(*args)
+        found.append([row[0] for row in hot.collect()])
+        return hot
+
+    monkeypatch.setattr(joins, "hot_keys", recorded)
+    star, _ = graph.component_edges(df, max_broadcast_rows=0, hot_degree=10)
+    labels = {r.u: r.v for r in star.collect()}
+    assert set(labels.values()) == {1, 2000} and len(labels) == 299 + 5
+    assert found[:3] == [[], [1000], [1]]
 
 
 @pytest.mark.parametrize("edges,expected", [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from bidlake.operators import funnel as fn
@@ -88,3 +89,16 @@ def test_funnel_by_hour_cuts_the_logged_text(spark):
     log = log_rows(spark, rows).withColumn("request_hour", F.substring("requestdate", 1, 13))
     got = {r.request_hour: r.raw_requests for r in fn.funnel_report(log, ["request_hour"]).collect()}
     assert got == {"2016-10-01 06": 2, "2016-10-01 7:": 1, "": 1}
+
+
+@pytest.mark.parametrize("prices,cost", [
+    ([float("inf"), 2000.0], float("inf")),
+    ([1e23, 2000.0], 1e23 / 1000),
+    ([float("nan"), 2000.0, 500.0], 2.5),
+])
+def test_large_and_infinite_prices_count(spark, prices, cost):
+    won = {"iseffective": 1, "isbilling": 1, "iswin": 1}
+    log = log_rows(spark, [{**won, "winprice": price} for price in prices])
+    assert fn.funnel_measures(log, []).first().ad_cost == cost
+    stated = spark.sql(reports.LOCATION_FUNNEL_SPARK_SQL, log=log).agg({"ad_cost": "sum"}).first()[0]
+    assert stated == cost

@@ -37,3 +37,12 @@ def test_an_existing_store_gets_days_added(spark, sf001, tmp_path):
     assert [r for r in after_rows if str(r[1]) != "2026-11-03"] == first_rows
     again = profiles.primary_id_profile_store(spark, sf001, day="2026-11-03", store_path=path)
     assert sorted(map(tuple, again.collect())) == after_rows
+
+
+def test_a_rerun_without_profiles_empties_only_its_day(spark, tmp_path):
+    path = str(tmp_path / "store")
+    entries = spark.createDataFrame([("IM: 1", [("LN t", 1)], "LN t,1")], "user_key string, tags array<struct<tag:string,weight:bigint>>, tags_text string")
+    for day in ("2026-11-02", "2026-11-03"):
+        sinks.write_profile_day(entries, path, day)
+    sinks.write_profile_day(entries.limit(0), path, "2026-11-03")
+    assert [str(r.day) for r in sinks.read_profile_store(spark, path).collect()] == ["2026-11-02"]

@@ -41,8 +41,8 @@ def test_keywords_and_stop_words(spark):
 
 def test_same_text_from_two_families_is_one_tag(spark):
     # A business area named like a keyword tag, in the same row, made up for the test.
-    cache = spark.createDataFrame([("wx4ew8q6", ["Kfoo"], None)], "geohash string, areas array<string>, updated_at timestamp")
-    rows = [{"long": "116.310003", "lat": "39.991957", "keywords": "foo"}]
+    cache = spark.createDataFrame([("wtw3sznz", ["Kfoo"], None)], "geohash string, areas array<string>, updated_at timestamp")
+    rows = [{"long": "121.507412", "lat": "31.240955", "keywords": "foo"}]
     got = _counts(spark, rows, ["keyword", "business_area"], geo_cache=cache,
                   stop_words=spark.createDataFrame([("bar",)], "word string"))
     assert got == {"Kfoo": (2, 1)}
