@@ -175,16 +175,39 @@ def settle(bucket: pa.Table) -> pa.Table:
     return pa.concat_tables(tables)
 
 
+def window_runs(found: DataFrame) -> DataFrame:
+    """``(doc, copy, starts, ends)``: the windows of the stretches ``found`` in each text, joined to runs without gaps."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = batch.column(2)
+            start, windows = (spans.flatten().field(name).to_numpy() for name in ("start", "windows"))
+            # Positions are counted on from text to text, with a gap between two.
+            width = int((start + windows).max(initial=0)) + 1
+            begin = start + np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy()) * width
+            order = np.argsort(begin, kind="stable")
+            begin, end = begin[order], np.maximum.accumulate(begin[order] + windows[order])
+            new = np.flatnonzero(np.append(True, begin[1:] > end[:-1])[:len(begin)])
+            begin, end = begin[new], end[np.append(new[1:], len(end))[:len(new)] - 1]
+            edges = pa.array(np.searchsorted(begin, np.arange(len(spans) + 1) * width), pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), *(pa.ListArray.from_arrays(edges, pa.array(at % width)) for at in (begin, end))],
+                names=["doc", "copy", "starts", "ends"])
+
+    spans = found.groupBy("doc", "copy").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    return spans.mapInArrow(run, "doc long, copy int, starts array<long>, ends array<long>")
+
+
 def window_names(docs: DataFrame, asked: DataFrame) -> DataFrame:
-    """``(name, doc, copy, start)`` of each window in the stretches ``asked``."""
-    spans = asked.groupBy("doc", "copy").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    held = join_texts(docs, spans, "inner").select("doc", "copy", "text", "spans.start", "spans.windows")
+    """``(name, doc, copy, start)`` of each window in the runs ``asked``."""
+    held = join_texts(docs, asked, "inner").select("doc", "copy", "text", "starts", "ends")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in parts(whole)):
             data, offsets = utf8(batch.column(2))
             for i, (doc, copy) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
-                start, windows = (np.array(batch.column(c)[i].as_py(), np.int64) for c in (3, 4))
+                start, end = (batch.column(c)[i].values.to_numpy() for c in (3, 4))
+                windows = end - start
                 begin = np.repeat(start - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
                 name = Names(data[offsets[i]:offsets[i + 1]])(begin, begin + LENGTH)
                 yield pa.RecordBatch.from_arrays([
@@ -207,14 +230,14 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     rows = stretch_rows(docs.where(F.col("doc").isNotNull()), 1 + size // BUCKET_BYTES)
     settled = rows.groupBy("bucket").applyInArrow(settle, "doc long, copy int, start long, windows int, gone boolean")
     settled = materialize(settled, path_join(folder, "settled"))
-    windows = window_names(docs, settled.where(~F.col("gone")))
+    asked = materialize(window_runs(settled.where(~F.col("gone"))), path_join(folder, "asked"))
+    windows = window_names(docs, asked)
     first = F.min("doc").over(Window.partitionBy("name"))
     late = windows.withColumn("first", first).where(F.col("first") < F.col("doc")).select("doc", "copy", "start", F.lit(1).alias("windows"))
-    gone = settled.where("gone").drop("gone").unionByName(late)
-    ranges = gone.groupBy("doc", "copy").agg(F.collect_list(F.struct(
-        "start", (F.col("start") + F.col("windows") + (LENGTH - 1)).alias("end"))).alias("ranges"))
-    return materialize(ranges.select("doc", "copy", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends")),
-                       path_join(folder, "ranges"))
+    gone = window_runs(settled.where("gone").drop("gone").unionByName(late))
+    # A window ends ``LENGTH - 1`` bytes after its first.
+    ends = F.transform("ends", lambda end: end + (LENGTH - 1))
+    return materialize(gone.withColumn("ends", ends), path_join(folder, "ranges"))
 
 
 RESULT = [T.StructField("kept", T.BinaryType()), T.StructField("n_bytes", T.LongType()),
