@@ -27,11 +27,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts, the document with the smallest id."""
-    groups = similar_texts.similar_groups(docs.select("doc_id", "text"))
-    copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    copies = materialize(copies, path_join(run_dir(spark, "corpus"), "copies"))
-    return lookup_join(docs, copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of similar texts, one document: the one with the smallest id.
+
+    An id may be missing or stand for several texts, so documents are told
+    apart by id and text; a missing id comes last.  Of documents that have
+    both in common one stays.  Texts without words are similar to none, and
+    all of them stay.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.sha2("text", 256)).alias("content"))
+    keyed = docs.withColumn("copy_key", key)
+    groups = similar_texts.similar_groups(keyed.select("copy_key", "text"), doc_id="copy_key").where("n_shingles > 0")
+    found = groups.groupBy("copy_key").agg(F.count(F.lit(1)).alias("n_rows"), F.first("component_id").alias("kept_key"))
+    found = found.select("copy_key", (F.col("copy_key") != F.col("kept_key")).alias("is_copy"), "n_rows").where("is_copy or n_rows > 1")
+    found = materialize(found, path_join(run_dir(spark, "corpus"), "copies"))
+    repeated = found.where("not is_copy").select("copy_key")
+    kept = lookup_join(keyed, found.select("copy_key"), "copy_key", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(lookup_join(keyed, repeated, "copy_key", "left_semi").dropDuplicates(["copy_key"]))
+    return kept.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,27 @@
+"""Stages of the corpus pipeline on small tables."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def words(name: str, n: int = 40) -> str:
+    return " ".join(f"{name}{i}" for i in range(n))
+
+
+def test_one_document_of_each_group_of_copies_stays(spark):
+    rows = [
+        (1, words("a")), (1, words("a")), (1, words("a")),  # repeated rows
+        (2, words("b")), (None, words("b") + " more"),  # a copy without an id
+        (3, words("c")), (4, words("c")), (4, words("d")),  # an id of a copy and of a text of its own
+        (5, words("e")), (5, words("f")), (5, words("f") + " more"),  # an id of several groups
+        (None, words("g")), (None, words("g")), (None, words("h")), (None, words("h") + " more"),
+        (6, None), (None, None), (7, ""), (7, ""),  # texts without words
+    ]
+    docs = spark.createDataFrame([(*row, "kept") for row in rows], "doc_id long, text string, note string").repartition(3)
+    made = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert made.columns == docs.columns
+    left = made.collect()
+    assert {row.note for row in left} == {"kept"}
+    found = sorted((row.doc_id or 0, (row.text or "-").removesuffix(" more").split(" ")[0][:1]) for row in left)
+    assert found == [(0, "-"), (0, "g"), (0, "h"), (1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, "e"), (5, "f"), (6, "-"), (7, "-"), (7, "-")]
