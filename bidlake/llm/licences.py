@@ -3,11 +3,17 @@
 The word sequences of all templates go into one generalised suffix
 automaton.  A text is streamed through it word by word; the automaton keeps
 the longest run of words ending here that stands in some template (the
-matching statistics).  Runs of at least ``MIN_RUN`` words become matches,
-and matches of one template that follow each other in both the text and the
-template are chained over small gaps.  A template whose chain covers enough
-of its words gives its label.  Short phrases that name a licence outright
-are the base: each place where one stands counts.
+matching statistics).  Within runs of at least ``MIN_RUN`` words, each template
+has its own matches, as a notice may stand inside a longer one.  Matches of one
+template that follow each other in both the text and the template are chained
+over small gaps.  A template whose chain covers enough
+of its words gives its label.
+
+Notices of related licences differ in a word or two, which a gap must not
+hide.  So a chain covers every word of the template that names the licence or
+its version (``NAMING``), and skips no word of the text that makes it another
+one (``SETS_APART``: Lesser, NoDerivatives).  Short phrases that name a licence
+outright are the base: each place where one stands counts.
 
 A text's score is the largest share of a template that a chain covers, and
 1 where a base phrase stands.  A null or empty text has no words, no labels
@@ -19,6 +25,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -50,12 +57,6 @@ TEMPLATES = {
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
         "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied",
     ],
-    "gpl-3": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version",
-    ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
@@ -68,14 +69,58 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at",
     ],
-    "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "cc-by-sa": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "cc-by-nc": [
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "Licensed under CC BY-NC 4.0",
-    ],
+    "mpl-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
 }
 
+#: The GNU licences: the name, and its versions.
+GNU = {
+    "gpl": ("GNU General Public License", ["1", "2", "3"]),
+    "lgpl": ("GNU Lesser General Public License", ["2.1", "3"]),
+    "lgpl-library": ("GNU Library General Public License", ["2"]),
+    "agpl": ("GNU Affero General Public License", ["3"]),
+}
+for _kind, (_name, _versions) in GNU.items():
+    for _version in _versions:
+        TEMPLATES[f"{_kind.removesuffix('-library')}-{_version}"] = [
+            f"This work is licensed under the {_name}, version {_version}",
+            f"{_name}, version {_version}",
+            f"{_name} v{_version}",
+            f"version {_version} of the {_name}",
+            f"you can redistribute it and/or modify it under the terms of the {_name} as published by the Free Software "
+            f"Foundation, either version {_version} of the License, or (at your option) any later version",
+            f"you can redistribute it and/or modify it under the terms of the {_name} as published by the Free Software "
+            f"Foundation, version {_version} of the License",
+        ]
+
+#: The Creative Commons licences: the ways to write the name.  A label stands for every version.
+CREATIVE_COMMONS = {
+    "cc-by": ["Attribution"],
+    "cc-by-sa": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+    "cc-by-nc": ["Attribution-NonCommercial", "Attribution-Non-Commercial"],
+    "cc-by-nd": ["Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"],
+    "cc-by-nc-sa": ["Attribution-NonCommercial-ShareAlike", "Attribution-Noncommercial-Share Alike", "Attribution-Non-Commercial-Share Alike"],
+    "cc-by-nc-nd": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs",
+                    "Attribution-Noncommercial-No Derivative Works"],
+}
+CREATIVE_COMMONS_VERSIONS = ["1.0 Generic", "2.0 Generic", "2.5 Generic", "3.0 Unported", "4.0 International"]
+for _label, _names in CREATIVE_COMMONS.items():
+    TEMPLATES[_label] = [
+        *(f"Creative Commons {_name} License" for _name in _names),
+        *(f"Creative Commons {_name} {_version}" for _name in _names for _version in CREATIVE_COMMONS_VERSIONS),
+        *(f"This work is licensed under a Creative Commons {_name} {_version} License" for _name in _names for _version in CREATIVE_COMMONS_VERSIONS),
+        *(f"{_label} {_version.split()[0]}" for _version in CREATIVE_COMMONS_VERSIONS),
+        *(f"Licensed under {_label} {_version.split()[0]}" for _version in CREATIVE_COMMONS_VERSIONS),
+    ]
+
+#: For a word of a template: words that make another licence of the one it names.
+SETS_APART = {
+    b"gnu": frozenset(b"lesser library affero".split()),
+    b"commons": frozenset(b"sharealike share alike noncommercial non commercial noderivatives noderivs no derivative derivatives derivs".split()),
+    b"cc": frozenset(b"sa nc nd".split()),
+}
+#: Words that a chain must cover where a template has them.
+NAMING = frozenset(b"mit apache mozilla gnu cc attribution 1 2 3 4 v1 v2 v3".split()).union(*SETS_APART.values())
+
 # Words that a match has at least, words of text or template that a chain may skip, and the share it must cover.
 MIN_RUN = 4
 MAX_GAP = 6
@@ -170,21 +215,41 @@ class SuffixAutomaton:
         return found
 
 
-def covered(matches: list[Match]) -> tuple[int, int, int]:
+class Template:
+    """The words of a notice, and what tells it from the notices of other licences."""
+
+    def __init__(self, words: list[bytes]):
+        self.words = words
+        self.apart = frozenset().union(*(SETS_APART.get(word, ()) for word in words))
+        self.named = [0, *accumulate(word in NAMING for word in words)]  # naming words before each position
+
+    def may_skip(self, start: int, end: int, skipped: list[bytes]) -> bool:
+        """Whether a chain may leave out ``start`` to ``end`` of the template and, there, the words ``skipped`` of the text."""
+        return self.named[max(start, end)] == self.named[start] and self.apart.isdisjoint(skipped)
+
+
+def covered(matches: list[Match], words: list[bytes], template: Template) -> tuple[int, int, int]:
     """Template words covered by the best chain of ``matches``, and where it begins and ends in the text."""
     chains: list[tuple[int, Match, int]] = []  # words covered, last match, first word
     best = (0, 0, 0)
     for match in matches:
-        size, first = match.end - match.start, match.start
+        # A template's missing beginning or end is held against as many words of the text.
+        begins = template.may_skip(0, match.at, words[max(0, match.start - match.at):match.start])
+        size, first = match.end - match.start if begins else 0, match.start
         for gained, before, begin in reversed(chains):
             if match.start - before.end > MAX_GAP:
                 break
             after = before.at + before.end - before.start
             overlap = max(0, before.end - match.start, after - match.at)
-            if match.at > before.at and match.at - after <= MAX_GAP and gained + match.end - match.start - overlap > size:
-                size, first = gained + match.end - match.start - overlap, begin
-        chains.append((size, match, first))
-        best = max(best, (size, first, match.end))
+            new = match.end - match.start - overlap
+            if (match.at > before.at and match.at - after <= MAX_GAP and new > 0 and gained + new > size
+                    and template.may_skip(after, match.at + overlap, words[before.end:match.start + overlap])):
+                size, first = gained + new, begin
+        if size:
+            chains.append((size, match, first))
+            after = match.at + match.end - match.start
+            if template.may_skip(after, len(template.words), words[match.end:match.end + len(template.words) - after]):
+                best = max(best, (size, first, match.end))
     return best
 
 
@@ -205,7 +270,31 @@ class Scanner:
         for phrase in self.phrases:
             self.by_word.setdefault(phrase[0], []).append(phrase)
         self.labels = [label for label, texts in templates.items() for _ in texts]
-        self.automaton = SuffixAutomaton([words_of(text) for texts in templates.values() for text in texts])
+        self.templates = [Template(words_of(text)) for texts in templates.values() for text in texts]
+        self.automaton = SuffixAutomaton([template.words for template in self.templates])
+        self.places: dict[tuple[bytes, ...], list[tuple[int, int]]] = {}  # (template, position) of every MIN_RUN words
+        for number, template in enumerate(self.templates):
+            for at in range(len(template.words) - MIN_RUN + 1):
+                self.places.setdefault(tuple(template.words[at:at + MIN_RUN]), []).append((number, at))
+
+    def matches(self, words: list[bytes]) -> dict[int, list[Match]]:
+        """The longest runs that the text has in common with each template, in order of their ends."""
+        spans = sorted({(match.start, match.end) for found in self.automaton.matches(words).values() for match in found})
+        runs: dict[tuple[int, int], list[list[int]]] = {}  # by template and distance of its words from those of the text
+        done = 0
+        for start, end in spans:
+            for position in range(max(start, done), end - MIN_RUN + 1):
+                for number, at in self.places.get(tuple(words[position:position + MIN_RUN]), ()):
+                    own = runs.setdefault((number, at - position), [])
+                    if own and own[-1][1] == position + MIN_RUN - 1:
+                        own[-1][1] += 1
+                    else:
+                        own.append([position, position + MIN_RUN])
+            done = max(done, end - MIN_RUN + 1)
+        found: dict[int, list[Match]] = {}
+        for (number, distance), own in runs.items():
+            found.setdefault(number, []).extend(Match(start, end, start + distance) for start, end in own)
+        return {number: sorted(own, key=lambda match: (match.end, match.start)) for number, own in found.items()}
 
     def scan(self, text: str) -> Notices:
         words = words_of(text)
@@ -216,11 +305,12 @@ class Scanner:
                 at = words.index(first, at + 1)
                 base += [(at, self.phrases[phrase]) for phrase in phrases if tuple(words[at:at + len(phrase)]) == phrase]
         spans = []
-        for template, matches in self.automaton.matches(words).items():
-            size, first, end = covered(matches)
-            share = size / len(self.automaton.templates[template])
+        for number, matches in self.matches(words).items():
+            template = self.templates[number]
+            size, first, end = covered(matches, words, template)
+            share = size / len(template.words)
             if share >= MIN_COVERED:
-                spans.append((self.labels[template], first, end, min(1.0, share)))
+                spans.append((self.labels[number], first, end, min(1.0, share)))
         return Notices(len(words), sorted(base), sorted(spans))
 
 

@@ -42,6 +42,42 @@ def test_notices_in_texts():
         assert labels(clean) == (set(), set())
 
 
+def test_related_licences_are_told_apart():
+    scanner = licences.Scanner(licences.PHRASES, licences.TEMPLATES)
+    work = "This work is licensed under "
+    program = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+               "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    notices = {
+        "the GNU General Public License, version 2": "gpl-2",
+        "the GNU General Public License, version 3": "gpl-3",
+        "the GNU Lesser General Public License, version 3": "lgpl-3",
+        "the GNU Lesser General Public License, version 2.1": "lgpl-2.1",
+        "the GNU Affero General Public License, version 3": "agpl-3",
+        "version 2 of the GNU General Public License": "gpl-2",
+        "a Creative Commons Attribution 4.0 International License": "cc-by",
+        "a Creative Commons Attribution 3.0 Unported License": "cc-by",
+        "a Creative Commons Attribution 3.0 United States License": "cc-by",
+        "a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
+        "a Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa",
+        "a Creative Commons Attribution-NonCommercial 2.5 Generic License": "cc-by-nc",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        "a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": "cc-by-nc-nd",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike License": "cc-by-nc-sa",
+        "CC BY-SA 4.0": "cc-by-sa",
+        "CC BY-NC-ND 4.0": "cc-by-nc-nd",
+    }
+    expected = {work + notice + ".": label for notice, label in notices.items()}
+    expected |= {notice: label for notice, label in notices.items()}
+    expected |= {program.format(kind, version): label for kind, version, label in (
+        ("", 2, "gpl-2"), ("", 3, "gpl-3"), ("Lesser ", 3, "lgpl-3"), ("Lesser ", "2.1", "lgpl-2.1"), ("Affero ", 3, "agpl-3"))}
+    expected["Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License. "
+             "You may obtain a copy of the License at"] = "apache-2"
+    found = {text: {span[0] for span in scanner.scan(text).spans} for text in expected}
+    assert found == {text: {label} for text, label in expected.items()}
+    both = work + "the GNU General Public License, version 2. " + work + "the GNU Lesser General Public License, version 3."
+    assert {span[0] for span in scanner.scan(both).spans} == {"gpl-2", "lgpl-3"}
+
+
 def test_tables(spark):
     long_text = "under the mit license " * 20_000
     rows = [(1, None), (2, ""), (3, "CC BY NC cc-by-nc"), (3, "CC BY NC cc-by-nc"), (4, long_text), (5, "Under THE mit licenseé")]
