@@ -43,7 +43,7 @@ from pyspark.sql.window import Window
 
 from bidlake.llm.texts import blocks, lower_ascii, parts, read_table, text_column, utf8, with_columns_in_batches
 from bidlake.operators.graph import connected_components
-from bidlake.operators.joins import fits_broadcast, lookup_join
+from bidlake.operators.joins import fits_broadcast, lookup_join, split_join
 from bidlake.session import materialize, path_join, run_dir
 
 # Coordinates of the points in the R-tree, and points or boxes in each of its boxes.
@@ -408,12 +408,14 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id",
     nodes = sized.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min(doc_id).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("n_counted").alias("n_counted"))
     joined = connected_components(links(docs, nodes.drop("least"), rule, text)).withColumnRenamed("id", "node")
-    grouped = nodes.select("node", "least").join(materialize(joined, path_join(folder, "joined")), "node", "left")
+    grouped = nodes.select("node", "least").join(materialize(joined, path_join(folder, "joined")).hint("merge"), "node", "left")
+    grouped = materialize(grouped, path_join(folder, "grouped"))
     smallest = grouped.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("least").alias("component_id"))
-    labels = lookup_join(grouped, smallest, "component").select("node", F.coalesce("component_id", "least").alias("component_id"))
+    # There may be as many groups as documents: their labels are shuffled, never gathered in one place.
+    labels = split_join(grouped, smallest.hint("merge"), "component").select("node", F.coalesce("component_id", "least").alias("component_id"))
     labels = materialize(labels, path_join(folder, "labels"))
     kept = [c for c in sized.columns if c.lower() != "component_id"]
-    return lookup_join(sized.select(*kept), labels, "node").withColumn("component_id", F.coalesce("component_id", doc_id)).drop("node", "n_counted")
+    return split_join(sized.select(*kept), labels.hint("merge"), "node").withColumn("component_id", F.coalesce("component_id", doc_id)).drop("node", "n_counted")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,3 +81,9 @@ def test_texts_that_share_one_passage_are_ruled_out(spark):
     sizes = similar_texts.with_sets(docs, rule).drop("doc_id")
     left = similar_texts.possible_nodes(docs, sizes, rule)
     assert {row["text"] for row in left.collect()} == {texts[0], *near}
+
+
+def test_labels_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"a b c d e f{i % 3}") for i in range(20)], "doc_id long, text string")
+    plan = similar_texts.similar_groups(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
