@@ -48,10 +48,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without a passage of a benchmark item."""
+    """The documents without a passage of a benchmark item.
+
+    An item too short for a whole window, such as the answer "yes", stands in
+    many clean documents.  It only counts where such items make up most of the
+    document's words.
+    """
     items = read_table(spark, sf_dir, "benchmark", "item_id", "text")
-    found = decontamination.contamination(docs, items)
-    return found.where(F.size("hits") == 0).select(*docs.columns)
+    n_words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    is_long = (n_words >= decontamination.WINDOW).cast("long")
+    found = decontamination.contamination(docs, items.where("item_id is not null").select(is_long.alias("item_id"), "text"))
+    leaked = F.array_contains("items", F.lit(1).cast("long")) | (2 * F.size("hits") > F.col("n_words"))
+    return found.where(~leaked).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

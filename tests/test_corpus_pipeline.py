@@ -25,3 +25,14 @@ def test_one_document_of_each_group_of_copies_stays(spark):
     assert {row.note for row in left} == {"kept"}
     found = sorted((row.doc_id or 0, (row.text or "-").removesuffix(" more").split(" ")[0][:1]) for row in left)
     assert found == [(0, "-"), (0, "g"), (0, "h"), (1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, "e"), (5, "f"), (6, "-"), (7, "-"), (7, "-")]
+
+
+def test_short_benchmark_items_need_further_evidence(spark, tmp_path):
+    items = [(1, "Yes"), (2, "New York"), (3, words("item", 15)), (4, words("é", 10))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["yes, we went to New York last year", "New York? Yes", words("clean"), words("x") + " " + words("item", 12), "", None,
+             words("y") + " " + words("é", 10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert sorted(row.doc_id for row in left.collect()) == [0, 2, 4, 5]
