@@ -1,11 +1,9 @@
 """Passages that stand in several texts, removed from all but the first.
 
 A byte goes if some string of ``LENGTH`` bytes that covers it also starts in
-a text with a smaller id.  The method is prefix doubling: positions are named
-by ever longer prefixes, Spark groups equal names, and a position drops out
-as soon as no other text shares its name or the threshold is reached.  A row
-for every byte position would take many times the size of the input, so the
-rounds work on stretches of positions:
+a text with a smaller id.  Strings are named by hashes of their bytes, and
+Spark groups equal names.  A row for every byte position would take many times
+the size of the input, so most positions are settled together, in stretches:
 
 1. Of the ``SEED``-byte strings in a window of ``LENGTH`` bytes, the one with
    the smallest hash is the window's anchor.  Windows in a row with the same
@@ -19,8 +17,7 @@ rounds work on stretches of positions:
    windows, and those of the earlier stretches that they may share them with,
    are named by all ``LENGTH`` bytes, one by one.
 
-Names of up to half the threshold are hashes made by adding up bytes in the
-task, without a shuffle.
+Names are made from running sums over the bytes in the task, without a shuffle.
 
 Texts are UTF-8 bytes; a null is empty.  Shorter texts than ``LENGTH`` are
 kept whole.  Rows with the same id leave each other alone, and a row without
