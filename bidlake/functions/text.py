@@ -4,12 +4,14 @@ The logs are written by a JVM service, so numbers and blank values follow
 Java's parsing rules.  Spark's casts are close but more lenient: they accept
 ``" 12"`` or ``"+12"`` as ints regardless of spaces, ``1.5`` as an int in some
 modes, and ``inf``/``nan`` as doubles.  These helpers add the guards that make
-the result match Java exactly, except that Unicode digits other than the
-full-width ones are not read as ints.
+the result match Java exactly.  Patterns end with ``\\z``, because ``$`` also
+matches before a line break at the end.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,15 +20,16 @@ from pyspark.sql import functions as F
 _NOT_JAVA_SPACE = r"\P{javaWhitespace}"
 
 # Java's Integer.parseInt grammar over ASCII digits.
-_JAVA_INT = r"^[+-]?[0-9]+$"
+_JAVA_INT = r"^[+-]?[0-9]+\z"
 
 # Spellings of infinity and NaN that Spark accepts but Java rejects are found
 # by matching case-insensitively and then excluding Java's exact spellings.
-_SPECIAL_ANY_CASE = r"(?i)^[+-]?(inf|infinity|nan)$"
-_SPECIAL_JAVA = r"^[+-]?(Infinity|NaN)$"
+_SPECIAL_ANY_CASE = r"(?i)^[+-]?(inf|infinity|nan)\z"
+_SPECIAL_JAVA = r"^[+-]?(Infinity|NaN)\z"
 
-# Full-width digits, which Java reads as digits.
-_FULLWIDTH_DIGITS = "０１２３４５６７８９"
+# Every decimal digit that Java reads as one in an int (those of one UTF-16 unit, ASCII aside), and their values.
+UNICODE_DIGITS = "".join(c for c in map(chr, range(0x80, 0x10000)) if unicodedata.category(c) == "Nd")
+UNICODE_DIGIT_VALUES = "".join(str(unicodedata.digit(c)) for c in UNICODE_DIGITS)
 
 
 def _col(c: Column | str) -> Column:
@@ -47,7 +50,7 @@ def not_blank(c: Column | str) -> Column:
 
 def java_trim(c: Column | str) -> Column:
     """``String.trim()``: drop characters up to U+0020 at both ends."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def java_double(c: Column | str, default: float | None = 0.0) -> Column:
@@ -72,10 +75,12 @@ def java_double(c: Column | str, default: float | None = 0.0) -> Column:
 def java_int(c: Column | str, default: int | None = 0) -> Column:
     """Read text as ``Integer.parseInt`` does; unparsable or overflowing text gives ``default``.
 
-    No white space is allowed; a leading ``+`` or ``-`` is.  Full-width digits
-    are read as digits, as Java does.
+    No white space is allowed; a leading ``+`` or ``-`` is.  Decimal digits of
+    every script count as digits (up to U+FFFF), as Java reads them.
     """
-    text = F.translate(_col(c), _FULLWIDTH_DIGITS, "0123456789")
+    raw = _col(c)
+    # Nearly all fields are plain; only others are searched for digits of other scripts.
+    text = F.when(raw.rlike(_JAVA_INT), raw).otherwise(F.translate(raw, UNICODE_DIGITS, UNICODE_DIGIT_VALUES))
     value = F.when(text.rlike(_JAVA_INT), text.try_cast("int"))
     return value if default is None else F.coalesce(value, F.lit(int(default)))
 
@@ -92,7 +97,7 @@ def java_split(c: Column | str, separator_regex: str) -> Column:
     separators gives no part, as in Java.
     """
     text = _col(c)
-    stripped = F.regexp_replace(text, f"(?:{separator_regex})+$", "")
+    stripped = F.regexp_replace(text, rf"(?:{separator_regex})+\z", "")
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

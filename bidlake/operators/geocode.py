@@ -25,33 +25,45 @@ def _is_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def _is_typed_object(text: Column, path: str) -> Column:
-    """True when the value at ``path`` is an object, and not a string that holds the text of one."""
-    value = F.try_variant_get(F.try_parse_json(text), path, "variant")
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+def _is_valid(text: Column) -> Column:
+    """True when ``text`` is one JSON value and nothing else; repeated keys are valid.
+
+    The parser stops after the first value, so what follows it is only noticed
+    within an enclosing value.  A bracket too many closes an enclosing array, but
+    breaks an object, and the other way round.
+    """
+    in_array = _json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    in_object = _json(F.concat(F.lit('{"body":'), text, F.lit("}")), "body string, _corrupt_record string")
+    return F.coalesce((F.size(in_array) == 1) & in_object["_corrupt_record"].isNull(), F.lit(False))
 
 
 def _object_elements(text: Column, path: str, raw: Column) -> Column:
-    """``raw``, the texts of the elements of the array at ``path``, with null for those that are not objects."""
+    """``raw``, the texts of the elements of the array at ``path``, with null for those that are not objects.
+
+    A string may hold the text of an object; only the typed value tells them
+    apart.  There is none where a key is repeated, and the text decides.
+    """
     typed = F.try_variant_get(F.try_parse_json(text), path, "array<variant>")
-    return F.zip_with(raw, typed, lambda e, v: F.when(F.schema_of_variant(v).startswith("OBJECT"), e))
+    by_type = F.zip_with(raw, typed, lambda e, v: F.when(F.schema_of_variant(v).startswith("OBJECT"), e))
+    return F.coalesce(by_type, F.transform(raw, lambda e: F.when(_is_object(e), e)))
 
 
 def parse_body(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``valid``, ``usable`` and the raw ``regeocode`` text of each response."""
+    """Add ``valid``, ``usable`` and the raw ``regeocode`` text of each response.
+
+    Of a repeated key the last value counts.
+    """
     top = _json(F.col(body), "status string, regeocode string")
-    parsed = df.withColumn("_top", top)
-    # Valid JSON, scalars included, is what makes an array of one element.
-    wrapped = _json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<string>")
-    valid = F.coalesce(F.size(wrapped) == 1, F.lit(False))
-    regeocode = F.when(_is_object(F.col(body)) & _is_typed_object(F.col(body), "$.regeocode"), F.col("_top.regeocode"))
+    # As a map, a value is null unless it is an object.
+    fields = _json(F.col(body), "regeocode map<string,string>")["regeocode"]
+    parsed = df.withColumn("_top", top).withColumn("_valid", _is_valid(F.col(body)))
     status_ok = F.coalesce(F.col("_top.status").try_cast("int") != 0, F.lit(False))
-    usable = valid & status_ok & F.coalesce(F.size(F.json_object_keys(regeocode)) > 0, F.lit(False))
+    usable = F.col("_valid") & _is_object(F.col(body)) & status_ok & F.coalesce(F.size(fields) > 0, F.lit(False))
     return parsed.select(
         *df.columns,
-        valid.alias("valid"),
+        F.col("_valid").alias("valid"),
         usable.alias("usable"),
-        F.when(usable, regeocode).alias("regeocode"),
+        F.when(usable, F.col("_top.regeocode")).alias("regeocode"),
     )
 
 

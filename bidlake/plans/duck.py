@@ -9,6 +9,7 @@ Java-style parsing) in one place.
 from __future__ import annotations
 
 from bidlake import schema as S
+from bidlake.functions.text import UNICODE_DIGIT_VALUES, UNICODE_DIGITS
 
 _DEFAULTS = {"string": "''", "int": "0", "double": "0.0"}
 
@@ -132,7 +133,7 @@ CELLS = f"""(SELECT *, lon_d BETWEEN 73 AND 135 AND lat_d BETWEEN 3 AND 54 AS in
 
 
 def java_int(expr: str) -> str:
-    """Text read as Java's Integer.parseInt (full-width digits too); anything else gives 0."""
-    t = f"translate({expr}, '０１２３４５６７８９', '0123456789')"
+    """Text read as Java's Integer.parseInt (digits of every script); anything else gives 0."""
+    t = f"translate({expr}, '{UNICODE_DIGITS}', '{UNICODE_DIGIT_VALUES}')"
     return (f"(CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+$') "
             f"THEN coalesce(TRY_CAST({t} AS INTEGER), 0) ELSE 0 END)")

@@ -55,6 +55,12 @@ def ingest_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_ingested_log(spark, paths["lines"])
 
 
+def ingest_typed_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The session id and every number field of each kept line, to see how malformed numbers are read."""
+    typed = ingest.typed_log(read_table(spark, base_dir, "ad_log_lines"))
+    return typed.select("sessionid", *[name for name, kind in AD_LOG_FIELDS if kind != "string"])
+
+
 def ingest_region_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingested lines per province and city, written as one Parquet file and read back."""
     counts = ingest.line_region_counts(read_table(spark, base_dir, "ad_log_lines"))
@@ -124,6 +130,10 @@ INGEST_LOG_SQL = "SELECT " + ", ".join(
     f'{_typed_field(i, kind)} AS "{name}"' for i, (name, kind) in enumerate(AD_LOG_FIELDS)
 ) + f" FROM ({_SPLIT}) WHERE n >= 85 AND length(value) >= 85"
 
+INGEST_TYPED_VALUES_SQL = "SELECT f[1] AS sessionid, " + ", ".join(
+    f'{_typed_field(i, kind)} AS "{name}"' for i, (name, kind) in enumerate(AD_LOG_FIELDS) if kind != "string"
+) + f" FROM ({_SPLIT}) WHERE n >= 85 AND length(value) >= 85"
+
 LOG_PARTITIONED_WRITE_SQL = f"""
 SELECT provincename, cityname, CAST(count(*) AS BIGINT) AS rows FROM ({duck.CLEAN_LOG}) GROUP BY ALL"""
 

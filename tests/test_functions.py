@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from bidlake.functions import java_double, java_int, java_split, not_blank, utf16_length, with_geohash
 
 INTS = [("+12", 12), ("-3", -3), ("", 0), ("abc", 0), ("1.5", 0), ("2147483648", 0),
-        (" 12", 0), ("12 ", 0), ("2147483647", 2147483647), ("１２", 12), (None, 0)]
+        (" 12", 0), ("12 ", 0), ("2147483647", 2147483647), ("１２", 12), (None, 0),
+        ("12\n", 0), ("12\r", 0), ("١٢", 12), ("-๓٤", -34), ("+", 0), ("𝟏", 0), ("1e3", 0), ("²", 0)]
 DOUBLES = [("1e3", 1000.0), ("1d", 1.0), ("abc", 0.0), ("inf", 0.0), ("nan", 0.0),
            ("Infinity", float("inf")), ("-Infinity", float("-inf")), (" 1.5\t", 1.5),
-           ("", 0.0), ("n/a", 0.0), ("73.0", 73.0), (None, 0.0), (".5", 0.5), ("5.", 5.0)]
+           ("", 0.0), ("n/a", 0.0), ("73.0", 73.0), (None, 0.0), (".5", 0.5), ("5.", 5.0),
+           ("0x1p3", 8.0), ("0x1.8P1f", 3.0), ("1E3D", 1000.0), ("１２", 0.0), ("12\n", 12.0), ("Inf", 0.0), ("INFINITY", 0.0),
+           ("+Infinity", float("inf")), ("1 2", 0.0), ("inf\n", 0.0), ("0x10", 0.0)]
 
 
 @pytest.mark.parametrize("text,expected", INTS)
@@ -49,7 +52,8 @@ def test_utf16_length(spark):
 
 
 def test_java_split(spark):
-    cases = [("x;y", ["x", "y"]), ("z;", ["z"]), ("", [""]), (";;", []), (";a;;b;;", ["", "a", "", "b"])]
+    cases = [("x;y", ["x", "y"]), ("z;", ["z"]), ("", [""]), (";;", []), (";a;;b;;", ["", "a", "", "b"]),
+             ("x;\n", ["x", "\n"])]
     df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
     assert [r[0] for r in df.select(java_split("s", ";")).collect()] == [e for _, e in cases]
 

@@ -88,6 +88,12 @@ def test_cache_is_broadcast_in_the_tag_join(spark, sf01):
     ('{"status":1,"regeocode":{"pois":["{\\"id\\":\\"p\\"}",{"id":"q"}]}}', True, [], ["q"]),
     ('{"status":1,"regeocode":{"addressComponent":{"businessAreas":["{\\"name\\":\\"A\\"}",{"name":"B"}]}}}', True, ["B"], []),
     ('{"status":1,"regeocode":{"pois":[{"id":"p"}]}} trailing', False, [], []),
+    ('{"status":1,"regeocode":{"pois":[{"id":"p"}]}}]', False, [], []),
+    ('{"status":1,"regeocode":{"pois":[{"id":"p"}]}}}', False, [], []),
+    ('{"status":1},{"status":1}', False, [], []),
+    ('{"status":1,"status":1,"regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]},"pois":[{"id":"p"}]}}', True, ["A"], ["p"]),
+    ('{"status":1,"regeocode":{"addressComponent":{"businessAreas":[{"name":"A"},[]]},"pois":[{"id":"o","id":"p"},[],"x"]}}', True, ["A"], ["p"]),
+    ('[{"status":1,"regeocode":{"pois":[{"id":"p"}]}}]', True, [], []),
     ('"OVER_LIMIT"', True, [], []),
     ("123", True, [], []),
     ("", False, [], []),
