@@ -9,6 +9,7 @@ from bidlake.functions.text import (
     java_int,
     java_split,
     java_trim,
+    log_day,
     not_blank,
     utf16_length,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "java_int",
     "java_split",
     "java_trim",
+    "log_day",
     "not_blank",
     "utf16_length",
 ]

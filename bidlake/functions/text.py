@@ -103,3 +103,10 @@ def java_split(c: Column | str, separator_regex: str) -> Column:
         .when(stripped == "", F.array().cast("array<string>"))
         .otherwise(F.split(stripped, separator_regex, -1))
     )
+
+
+def log_day(c: Column | str) -> Column:
+    """The date that a request time starts with, written YYYY-MM-DD or YYYY/MM/DD; null if there is none."""
+    text = F.substring(_col(c), 1, 10)
+    written = text.rlike(r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}\z")
+    return F.when(written, F.translate(text, "/", "-").try_cast("date"))

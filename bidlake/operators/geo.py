@@ -115,6 +115,25 @@ def resolve_cells(needed: DataFrame, answers: DataFrame) -> DataFrame:
     ).select("geohash", "areas", F.col("winner.fetched_at").alias("updated_at"))
 
 
+def rebuild_cache(answers: DataFrame, box: Box = SERVICE_BOX, precision: int = CELL_PRECISION) -> DataFrame:
+    """A business-area cache made of stored answers alone: ``(geohash, areas, updated_at)``.
+
+    ``answers`` holds ``(response_id, location, fetched_at, usable, areas)``.
+    A usable answer counts if its location is two numbers around one comma
+    within the box.  A cell takes the areas and time of its latest answer with
+    areas, or, without any, ``[]`` and the time of its latest answer; of equal
+    times the larger id wins.
+    """
+    parts = F.split("location", ",", -1)
+    number = lambda i: java_double(F.get(parts, F.lit(i)), default=None)
+    placed = answers.where("usable").withColumns({"_lon": number(0), "_lat": number(1)})
+    placed = placed.where((F.size(parts) == 2) & box.contains(F.col("_lon"), F.col("_lat")))
+    celled = with_geohash(placed, F.col("_lon"), F.col("_lat"), "geohash", precision)
+    order = F.struct(F.size("areas") > 0, "fetched_at", "response_id")
+    best = celled.groupBy("geohash").agg(F.max_by(F.struct("areas", "fetched_at"), order).alias("best"))
+    return best.select("geohash", "best.areas", F.col("best.fetched_at").alias("updated_at"))
+
+
 def merge_cache(cache: DataFrame, resolved: DataFrame) -> DataFrame:
     """The cache with ``resolved`` cells replaced or added; ``refreshed`` marks them."""
     old = cache.select("geohash", F.col("areas").alias("old_areas"),

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.operators.joins import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, HOT_KEY_ROWS,
-                                     fits_broadcast, split_join)
+                                     fits_broadcast, lookup_join, split_join)
 from bidlake.session import materialize, path_join, remove_own_folder, run_dir
 
 # Large-star/small-star rounds computed between two written tables.  A star
@@ -179,6 +179,31 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, *,
     return labelled.select(F.col("id"), F.coalesce("v", "id").alias("component"))
 
 
+def extend_components(labels: DataFrame | None, links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(id, previous, component)`` of every vertex once ``links`` are added to the components in ``labels``.
+
+    ``labels`` holds ``(id, component)`` as an earlier run left them; no link
+    of that run is read again.  Only the vertices at the ends of new links,
+    and the labels these have had, take part in the search for components: a
+    label stands for all the vertices that carry it.  The others follow their
+    label.  ``previous`` is the earlier label, null for a new vertex.
+    """
+    if labels is None:
+        found = connected_components(links, src=src, dst=dst)
+        return found.select("id", F.lit(None).cast(found.schema["id"].dataType).alias("previous"), "component")
+    folder = run_dir(links.sparkSession, "components")
+    links = links.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).where(F.col("id").isNotNull()).distinct()
+    ends = materialize(ends.join(labels.select("id", F.col("component").alias("previous")), "id", "left"), path_join(folder, "ends"))
+    known = ends.where(F.col("previous").isNotNull()).select(F.col("id").alias("src"), F.col("previous").alias("dst"))
+    found = materialize(connected_components(links.unionByName(known)), path_join(folder, "found"))
+    # A label is the smallest vertex of its component, so it changes only if it is no label any more.
+    merged = found.where(F.col("id") != F.col("component")).select(F.col("id").alias("previous"), F.col("component").alias("merged"))
+    old = lookup_join(labels.select("id", F.col("component").alias("previous")), merged, "previous", "left")
+    new = ends.where(F.col("previous").isNull()).join(found, "id")
+    return old.select("id", "previous", F.coalesce("merged", "previous").alias("component")).unionByName(new.select("id", "previous", "component"))
+
+
 def component_sizes(components: DataFrame) -> DataFrame:
     """``(size, components)``: how many components have each number of vertices."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

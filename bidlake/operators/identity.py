@@ -63,8 +63,8 @@ def primary_id_counts(log: DataFrame) -> DataFrame:
     return log.groupBy(primary_user_id().alias("user_id")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def id_links(log: DataFrame) -> DataFrame:
-    """Links ``(src, dst)`` from each row's first id to each of its ids, repeats kept.
+def id_links(log: DataFrame, *keep: str) -> DataFrame:
+    """Links ``(src, dst)`` from each row's first id to each of its ids, repeats kept, with the columns ``keep``.
 
     A row of k ids gives k links (a star, first id included as a self link),
     not a clique of k * (k - 1) / 2.  Connected components take these
@@ -73,9 +73,9 @@ def id_links(log: DataFrame) -> DataFrame:
     # The links come out of a generator: their columns are plain attributes,
     # which keeps the optimizer from re-deriving constraints over the
     # 15-column id expression at every later filter.
-    rows = log.select(user_ids().alias("ids"))
+    rows = log.select(*keep, user_ids().alias("ids"))
     links = F.transform("ids", lambda x: F.struct(F.col("ids")[0].alias("src"), x.alias("dst")))
-    return rows.select(F.inline(links))
+    return rows.select(*keep, F.inline(links))
 
 
 def identity_edges(log: DataFrame) -> DataFrame:

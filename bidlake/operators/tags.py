@@ -145,21 +145,25 @@ def tag_entries(plain: Column, words: Column | None = None, weights: bool = True
     return F.concat(*parts)
 
 
-def entry_weights(rows: DataFrame, entries: Column, keep: Sequence[str],
-                  stop_words: DataFrame | None) -> DataFrame:
-    """Explode tag entries and drop keyword entries whose word is a stop word.
+def without_stop_words(exploded: DataFrame, stop_words: DataFrame | None) -> DataFrame:
+    """Exploded tag entries without the keyword entries whose word is a stop word.
 
     Stop words are joined, broadcast when their number is bounded and
     shuffled otherwise (hot words joined map-side); other entries pass the
     join untouched.
     """
-    exploded = rows.select(*keep, F.inline(entries))
     if stop_words is None:
-        return exploded.select(*keep, "tag", "weight", "row")
+        return exploded.drop("keyword")
     stops = stop_words.select(F.col("word").alias("_word")).distinct()
     words = exploded.withColumn("_word", F.when(F.col("keyword"), F.expr("substring(tag, 2)")))
-    kept = lookup_join(words, stops, "_word", "left_anti")
-    return kept.select(*keep, "tag", "weight", "row")
+    return lookup_join(words, stops, "_word", "left_anti").drop("_word", "keyword")
+
+
+def entry_weights(rows: DataFrame, entries: Column, keep: Sequence[str],
+                  stop_words: DataFrame | None) -> DataFrame:
+    """Explode tag entries and drop keyword entries whose word is a stop word."""
+    exploded = rows.select(*keep, F.inline(entries))
+    return without_stop_words(exploded, stop_words).select(*keep, "tag", "weight", "row")
 
 
 def tag_counts(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -200,6 +204,8 @@ def _is_weighted(rows: DataFrame, expr: Column) -> bool:
 # The nine built-in families, in the order the profile jobs combine them.
 FAMILIES = ("ad_slot", "app", "channel", "os", "network", "carrier", "keyword", "location",
             "business_area")
+# Families that give every row a tag.
+ALWAYS_TAGGING = frozenset(("app", "channel", "os", "network", "carrier", "location"))
 
 
 def row_tags(log: DataFrame, families: Sequence[str] = FAMILIES, *,

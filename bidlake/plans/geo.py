@@ -9,7 +9,7 @@ from bidlake.functions import java_split
 from bidlake.operators import geo, geocode
 from bidlake.plans import duck
 from bidlake.session import run_dir
-from bidlake.sources import sinks
+from bidlake.sources import sinks, text
 from bidlake.sources.tables import ad_log, read_table
 
 
@@ -77,6 +77,12 @@ def geo_cache_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_refreshed_cache(spark, base_dir).select("geohash", "areas", "refreshed")
 
 
+def rebuild_geo_cache(spark: SparkSession, answers_path: str, out_path: str | None = None) -> DataFrame:
+    """Rebuild a lost business-area cache from archived answer files, as a new snapshot."""
+    answers = geocode.response_areas(text.read_geocode_answers(spark, answers_path))
+    return sinks.write_snapshot(geo.rebuild_cache(answers), out_path or run_dir(spark, "geo_cache"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB reference SQL.
 
@@ -95,8 +101,8 @@ SELECT response_id, location, fetched_at, j AS body, j IS NOT NULL AS valid,
     AND json_type(j->'regeocode') = 'OBJECT' AND len(json_keys(j->'regeocode')) > 0, false) AS usable
 FROM (SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM geocode_responses)"""
 
-_AREAS = f"""
-SELECT response_id, location, fetched_at, valid, CASE WHEN usable THEN coalesce(list_transform(
+RESPONSE_AREAS_SQL = f"""
+SELECT response_id, location, fetched_at, valid, usable, CASE WHEN usable THEN coalesce(list_transform(
     list_filter(TRY_CAST(json_extract(body, '$.regeocode.addressComponent.businessAreas') AS JSON[]),
       lambda e: json_type(e) = 'OBJECT' AND (e->>'name') IS NOT NULL),
     lambda e: e->>'name'), CAST([] AS VARCHAR[])) ELSE CAST([] AS VARCHAR[]) END AS areas
@@ -104,7 +110,7 @@ FROM ({_PARSED})"""
 
 GEOCODE_RESPONSE_SCAN_SQL = f"SELECT response_id, location, fetched_at FROM ({_PARSED}) WHERE usable"
 
-RESPONSE_BUSINESS_AREAS_SQL = f"SELECT response_id, areas FROM ({_AREAS})"
+RESPONSE_BUSINESS_AREAS_SQL = f"SELECT response_id, areas FROM ({RESPONSE_AREAS_SQL})"
 
 RESPONSE_POIS_SQL = f"""
 SELECT response_id, CAST(pos - 1 AS INTEGER) AS pos, e->>'id' AS poi_id,
@@ -136,7 +142,7 @@ answers AS (
   SELECT *, {duck.geohash_text('code')} AS geohash FROM (
     SELECT a.*, {duck.geohash_code(duck.java_double("split_part(location, ',', 1)"),
                                    duck.java_double("split_part(location, ',', 2)"))} AS code
-    FROM ({_AREAS}) a WHERE valid)),
+    FROM ({RESPONSE_AREAS_SQL}) a WHERE valid)),
 resolved AS (
   SELECT geohash, arg_max(areas, (fetched_at, response_id)) AS areas
   FROM answers WHERE geohash IN (SELECT geohash FROM needed) GROUP BY geohash)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bidlake.functions import log_day
 from bidlake.operators import graph
 from bidlake.operators import identity as ids
 from bidlake.plans import duck
+from bidlake.session import ResumableRun, run_dir
 from bidlake.sources.tables import ad_log
 
 
@@ -36,6 +40,35 @@ def identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return components_of_log(ad_log(spark, base_dir))
 
 
+def extend_people(labels: DataFrame | None, log: DataFrame) -> DataFrame:
+    """``(id, previous, component)`` of every id after the rows of ``log`` joined the people in ``labels``."""
+    return graph.extend_components(labels, ids.id_links(log))
+
+
+def identity_daily_update(spark: SparkSession, base_dir: str, run_path: str | None = None) -> DataFrame:
+    """The ids whose person changed with each day's log: ``day``, ``id``, ``previous`` and new ``component``.
+
+    Rows without a request date come first, as a batch without a day.  Each
+    batch goes on from the labels stored after the one before it and reads
+    only its own links, which one pass over the log has written by day.  With
+    the same ``run_path`` a run that failed goes on after its last batch.
+    """
+    run = ResumableRun(spark, run_path or run_dir(spark, "identity_daily_update"))
+    dated = ad_log(spark, base_dir).withColumn("day", log_day("requestdate"))
+    links = run.stage("links", lambda: ids.id_links(dated, "day").distinct(), ["day"])
+    days = [row.day for row in links.select("day").distinct().orderBy(F.asc_nulls_first("day")).collect()]  # one row a day
+    labels, changes = None, []
+    for day in days:
+        own = links.where(F.col("day").eqNullSafe(F.lit(day).cast("date")))
+        people = run.stage(f"people-{day or 'undated'}", lambda: graph.extend_components(labels, own))
+        changes.append(people.where(~F.col("component").eqNullSafe(F.col("previous"))).select(
+            F.lit(day).cast("date").alias("day"), "id", "previous", "component"))
+        labels = people.select("id", "component")
+    if not changes:
+        return spark.createDataFrame([], "day date, id string, previous string, component string")
+    return reduce(DataFrame.unionByName, changes)
+
+
 def identity_component_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many resolved users have each number of ids."""
     return graph.component_sizes(identity_components(spark, base_dir))

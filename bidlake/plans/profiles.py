@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def id_list_profiles(spark: SparkSession, base_dir: str, extra: tuple[Column, ..
         app_dict=load_app_dict(read_table(spark, base_dir, "app_dict_lines")),
         geo_cache=read_table(spark, base_dir, "geo_cache"), extra=extra)
     stops = load_stopwords(read_table(spark, base_dir, "stop_words"))
-    return pr.id_list_profiles(rows, stops)
+    return pr.id_list_profiles(rows, stops, always_tagged=True)
 
 
 def tag_profiles_by_id_list(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,9 +70,14 @@ def profile_by_primary_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return pr.primary_id_profiles(ad_log(spark, base_dir))
 
 
+def _primary_id_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same for storing: one aggregation, in which every id leaves a row."""
+    return pr.sum_entries(pr.primary_id_entries(ad_log(spark, base_dir), tg.ad_slot()), "user_id")
+
+
 def profile_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each primary-id profile rendered as 'tag,weight,...' text."""
-    entries = pr.profile_entries(profile_by_primary_id(spark, base_dir), "user_id")
+    entries = pr.profile_entries(_primary_id_sums(spark, base_dir), "user_id")
     return entries.select(F.col("user_key").alias("user_id"), "tags_text")
 
 
@@ -86,17 +93,22 @@ def merged_identity_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return pr.component_profiles(log, components)
 
 
-def _store_with(spark: SparkSession, base_dir: str, profiles: DataFrame, user: str,
-                day: str, store_path: str | None) -> DataFrame:
-    """Write ``day``'s profiles into the day-partitioned store at ``store_path``.
+def open_store(spark: SparkSession, base_dir: str, store_path: str | None) -> str:
+    """The path of the day-partitioned store at ``store_path``, which is made if need be.
 
-    An existing store only has that day's partition replaced.  A store that
-    does not exist yet (and, without ``store_path``, a new one in the job's
-    folder) is first created from the table folder's ``profile_store`` table.
+    A store that does not exist yet (and, without ``store_path``, a new one in
+    the job's folder) starts with the table folder's ``profile_store`` table.
     """
     path = store_path or path_join(run_dir(spark, "profile_store"), "store")
     if not path_exists(spark, path):
         sinks.import_profile_store(read_table(spark, base_dir, "profile_store"), path)
+    return path
+
+
+def _store_with(spark: SparkSession, base_dir: str, profiles: DataFrame, user: str,
+                day: str, store_path: str | None) -> DataFrame:
+    """The store after replacing ``day``'s version of every profile; other days stay."""
+    path = open_store(spark, base_dir, store_path)
     sinks.write_profile_day(pr.profile_entries(profiles, user), path, day)
     return sinks.read_profile_store(spark, path)
 
@@ -104,7 +116,7 @@ def _store_with(spark: SparkSession, base_dir: str, profiles: DataFrame, user: s
 def primary_id_profile_store(spark: SparkSession, base_dir: str, day: str = STORE_DAY,
                              store_path: str | None = None) -> DataFrame:
     """The profile store after storing ``day``'s primary-id profiles."""
-    return _store_with(spark, base_dir, profile_by_primary_id(spark, base_dir), "user_id", day,
+    return _store_with(spark, base_dir, _primary_id_sums(spark, base_dir), "user_id", day,
                        store_path)
 
 
@@ -118,11 +130,11 @@ def component_profile_store(spark: SparkSession, base_dir: str, day: str = STORE
 # ---------------------------------------------------------------------------
 # DuckDB reference SQL.
 
-def _rows(cache: str = "geo_cache") -> str:
+def rows_sql(cache: str = "geo_cache") -> str:
     return f"SELECT l.*, {duck.id_list('l')} AS ids FROM ({tag_plans.tagged_log_sql(cache)}) l"
 
 
-_ROWS = _rows()
+_ROWS = rows_sql()
 
 
 def _finish(entries: str, user: str) -> str:
@@ -132,9 +144,13 @@ GROUP BY {user}, tag
 QUALIFY tag IS NOT NULL OR max(CASE WHEN tag IS NOT NULL THEN 1 ELSE 0 END) OVER (PARTITION BY {user}) = 0"""
 
 
+def tag_list_sql(families: Sequence[str]) -> str:
+    return " || ".join(f"({tag_plans.FAMILY_SQL[f]})" for f in families)
+
+
 def _id_list_sql(families: list[str], cache: str = "geo_cache") -> str:
-    tag_list = " || ".join(f"({tag_plans.FAMILY_SQL[f]})" for f in families)
-    rows = _rows(cache)
+    tag_list = tag_list_sql(families)
+    rows = rows_sql(cache)
     entries = f"""
 SELECT ids AS user_ids, unnest({tag_list}) AS tag, 1 AS weight FROM ({rows}) WHERE len(ids) > 0
 UNION ALL SELECT ids, NULL, 0 FROM ({rows}) WHERE len(ids) > 0"""
@@ -168,7 +184,7 @@ SELECT c.component, e.tag, e.weight FROM ({_PRIMARY_ENTRIES}) e
 JOIN ({identity_plans.IDENTITY_COMPONENTS_SQL}) c ON c.id = e.user_id""", "component")
 
 
-def _store_sql(profiles: str, user: str, day: str = STORE_DAY) -> str:
+def store_sql(profiles: str, user: str, day: str = STORE_DAY) -> str:
     return f"""
 SELECT DISTINCT user_key, day, tags, tags_text FROM profile_store WHERE day <> DATE '{day}'
 UNION ALL
@@ -179,5 +195,5 @@ SELECT {user} AS user_key, DATE '{day}' AS day,
 FROM ({profiles}) GROUP BY {user}"""
 
 
-PRIMARY_ID_PROFILE_STORE_SQL = _store_sql(PROFILE_BY_PRIMARY_ID_SQL, "user_id")
-COMPONENT_PROFILE_STORE_SQL = _store_sql(MERGED_IDENTITY_PROFILES_SQL, "component")
+PRIMARY_ID_PROFILE_STORE_SQL = store_sql(PROFILE_BY_PRIMARY_ID_SQL, "user_id")
+COMPONENT_PROFILE_STORE_SQL = store_sql(MERGED_IDENTITY_PROFILES_SQL, "component")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +74,42 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()]
+
+
+class ResumableRun:
+    """A run of several written stages, which goes on after the last finished one.
+
+    A run that failed is started again with the same folder: ``stage`` then
+    returns the stages that were finished, read back, and makes only the
+    others.  Every attempt at a stage writes to a folder of its own and counts
+    once Spark has marked it as complete, so a half-written attempt is never
+    read and nothing needs to be deleted.  Another run, or one with other
+    input, takes another folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def stage(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+        """The rows of ``build()``, made and written now unless an earlier attempt has done so."""
+        stage = path_join(self.path, name)
+        for attempt in sorted(list_folders(self.spark, stage)):
+            if path_exists(self.spark, path_join(stage, attempt, "_SUCCESS")):
+                return self.spark.read.parquet(path_join(stage, attempt))
+        made = path_join(stage, f"attempt-{uuid.uuid4().hex}")
+        df = build()
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(made)
+        return self.spark.read.schema(df.schema).parquet(made)
+
+
 def path_join(base: str, *parts: str) -> str:
     """Join path parts with '/', keeping URI schemes such as ``hdfs://`` intact."""
     if "://" in base:

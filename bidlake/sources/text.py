@@ -54,3 +54,22 @@ def read_geocode_responses(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("string").alias("location"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"))
+
+
+ANSWER_SCHEMA = "response_id bigint, location string, fetched_micros bigint, body string"
+
+
+def write_geocode_answers(responses: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Archive geocoder answers as text: one JSON object per line, with the position and time of each answer.
+
+    The answer itself is kept as a text, whatever it holds, and the time in
+    whole microseconds, so that nothing is lost.
+    """
+    micros = F.unix_micros("fetched_at").alias("fetched_micros")
+    responses.select("response_id", "location", micros, "body").write.mode(mode).option("compression", "gzip").json(path)
+
+
+def read_geocode_answers(spark: SparkSession, path: str) -> DataFrame:
+    """Archived answers as the ``geocode_responses`` table; the order of files and lines does not matter."""
+    return spark.read.schema(ANSWER_SCHEMA).json(path).select(
+        "response_id", "location", F.timestamp_micros("fetched_micros").alias("fetched_at"), "body")

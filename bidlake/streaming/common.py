@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidlake.session import path_join
+from bidlake.session import list_folders, path_join
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -64,18 +64,9 @@ def run_update_stream(aggregated: DataFrame, out_path: str, checkpoint: str,
     return writer.start()
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()]
-
-
 def _newest_snapshot(spark: SparkSession, out_path: str) -> int | None:
     """The batch id covered by the newest compacted snapshot of an upsert log, if any."""
-    covered = [int(name.split("=", 1)[1]) for name in _list_dirs(spark, out_path + "_compacted")
+    covered = [int(name.split("=", 1)[1]) for name in list_folders(spark, out_path + "_compacted")
                if name.startswith("upto=")]
     return max(covered) if covered else None
 
@@ -114,7 +105,7 @@ def compact(spark: SparkSession, out_path: str, schema, keys: Sequence[str]) ->
     batches are left in place (a running stream may still be writing), and
     readers skip the ones the snapshot covers.  Returns that batch id.
     """
-    batches = [int(name.split("=", 1)[1]) for name in _list_dirs(spark, out_path)
+    batches = [int(name.split("=", 1)[1]) for name in list_folders(spark, out_path)
                if name.startswith("batch_id=")]
     if not batches:
         return None
