@@ -173,7 +173,7 @@ def tag_counts(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     counts = entries.groupBy(*by, "tag").agg(F.sum("weight").cast("long").alias("weight"),
                                              F.sum("row").cast("long").alias("rows"))
-    return counts.where(F.col("weight") > 0)
+    return counts.where(F.col("tag").isNotNull())
 
 
 def custom_family(expr: Column) -> Column:

@@ -65,6 +65,17 @@ def custom_tagger_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return id_list_profiles(spark, base_dir, extra=(os_version_family(),))
 
 
+def click_weighted_channel() -> Column:
+    """An example weighted family: the channel tag, up for a click, unchanged by an impression, down for a request."""
+    weight = F.when(F.col("requestmode") == 3, 1).when(F.col("requestmode") == 2, 0).otherwise(-1)
+    return F.array(F.struct(tg.channel()[0].alias("tag"), weight.alias("weight")))
+
+
+def weighted_tagger_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles per id list with a caller's weighted tags added; a tag of both counts with both weights."""
+    return id_list_profiles(spark, base_dir, extra=(click_weighted_channel(),))
+
+
 def profile_by_primary_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ad-slot tag weights per device id, each row's tags credited to its first id."""
     return pr.primary_id_profiles(ad_log(spark, base_dir))
@@ -165,6 +176,13 @@ CUSTOM_TAGGER_PROFILES_SQL = _id_list_sql(
 TAG_PROFILES_BY_ID_LIST_SQL = _id_list_sql(
     ["ad_slot", "app", "channel", "os", "network", "carrier", "keyword", "location", "business_area"])
 
+WEIGHTED_TAGGER_PROFILES_SQL = f"""
+SELECT user_ids, tag, CAST(sum(weight) AS BIGINT) AS weight FROM (
+  SELECT user_ids, tag, weight FROM ({TAG_PROFILES_BY_ID_LIST_SQL})
+  UNION ALL SELECT ids, 'CN ' || adplatformproviderid, CASE requestmode WHEN 3 THEN 1 WHEN 2 THEN 0 ELSE -1 END
+  FROM ({_ROWS}) WHERE len(ids) > 0)
+GROUP BY user_ids, tag"""
+
 _PRIMARY_ENTRIES = f"""
 SELECT ids[1] AS user_id, unnest({tag_plans.FAMILY_SQL['ad_slot']}) AS tag, 1 AS weight
 FROM ({_ROWS}) WHERE len(ids) > 0

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidlake.session import list_folders, path_join
 
@@ -34,8 +34,8 @@ def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def batch_writer(out_path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``out_path/batch_id=<id>``.
+def batch_writer(out_path: str, *partition_by: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch to ``out_path/batch_id=<id>``, split by the columns ``partition_by``.
 
     Dynamic partition overwrite makes a replayed batch replace its own
     partition instead of adding a second copy.
@@ -43,20 +43,30 @@ def batch_writer(out_path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(out_path))
+         .partitionBy("batch_id", *partition_by).parquet(out_path))
     return write
 
 
 def run_update_stream(aggregated: DataFrame, out_path: str, checkpoint: str,
                       until_done: bool = True) -> StreamingQuery:
-    """Run an aggregating stream in update mode into an upsert log.
+    """Run an aggregating stream in update mode into an upsert log."""
+    return _run(aggregated.writeStream.outputMode("update").foreachBatch(batch_writer(out_path)), checkpoint, until_done)
+
+
+def run_append_stream(rows: DataFrame, out_path: str, checkpoint: str, partition_by: Sequence[str] = (),
+                      until_done: bool = True) -> StreamingQuery:
+    """Run a stream of finished rows into a table; a row is there once, also after a restart."""
+    return _run(rows.writeStream.outputMode("append").foreachBatch(batch_writer(out_path, *partition_by)), checkpoint, until_done)
+
+
+def _run(writer: DataStreamWriter, checkpoint: str, until_done: bool) -> StreamingQuery:
+    """Start the stream ``writer``.
 
     With ``until_done`` the query processes everything available (in as many
     batches as the source allows) and stops, which suits scheduled runs;
     otherwise it keeps running and the caller manages it.
     """
-    writer = (aggregated.writeStream.outputMode("update").foreachBatch(batch_writer(out_path))
-              .option("checkpointLocation", checkpoint))
+    writer = writer.option("checkpointLocation", checkpoint)
     if until_done:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()

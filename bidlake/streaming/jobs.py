@@ -11,15 +11,45 @@ from bidlake.operators import geo, geocode
 from bidlake.operators.joins import sized_broadcast
 from bidlake.operators import profiles as pr
 from bidlake.operators import tags as tg
-from bidlake.schema import AD_LOG_SCHEMA, GEOCODE_RESPONSES_SCHEMA
+from bidlake.plans.ingest import read_ingested_log, read_rejected
+from bidlake.schema import AD_LOG_SCHEMA, GEOCODE_RESPONSES_SCHEMA, LOG_LINES_SCHEMA
 from bidlake.session import path_join, run_dir
-from bidlake.sources import sinks
+from bidlake.sources import ingest, sinks
 from bidlake.sources.tables import clean_log, read_table, table_path
-from bidlake.streaming.common import latest_rows, paths, run_update_stream, stream_parquet
+from bidlake.streaming.common import latest_rows, paths, run_append_stream, run_update_stream, stream_parquet
 
 LOCATION_KEYS = ["provincename", "cityname"]
 
 
+# --- log ingest -------------------------------------------------------------
+
+def run_log_ingest(lines: DataFrame, base: str) -> None:
+    """Type a stream of raw log lines as they arrive; rejected lines go beside the log, with their reason.
+
+    ``lines`` has a column ``value``, as from ``readStream.text``.  Each run
+    takes the lines that are new since the last one and then stops.
+    """
+    log, checkpoint = paths(base)
+    run_append_stream(ingest.routed_lines(lines), log, checkpoint, ["part"])
+
+
+def ingested_log(spark: SparkSession, base: str) -> DataFrame:
+    """The typed log as of the last completed batch."""
+    return read_ingested_log(spark, paths(base)[0])
+
+
+def rejected_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The lines rejected so far: ``value``, ``field_count``, ``reason``."""
+    return read_rejected(spark, paths(base)[0])
+
+
+def stream_log_ingest(spark: SparkSession, base_dir: str, base: str | None = None) -> DataFrame:
+    """Ingest the raw log lines read as a stream; run again with the same ``base``, it takes new lines only."""
+    base = base or run_dir(spark, "stream_log_ingest")
+    run_log_ingest(stream_parquet(spark, table_path(base_dir, "ad_log_lines"), LOG_LINES_SCHEMA), base)
+    return ingested_log(spark, base)
+
+
 # --- location funnel --------------------------------------------------------
 
 def location_funnel_stream(log_stream: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bidlake.plans import geo, graphs, identity, ingest, lookups, profiles, reports, tags
+from bidlake.plans import audience, geo, graphs, identity, ingest, lookups, profiles, reports, tags
 from bidlake.streaming import jobs as streams
 from tests.oracle import assert_same_rows
 
@@ -65,6 +65,12 @@ CASES = {
     "merged_identity_profiles": (profiles.merged_identity_profiles, profiles.MERGED_IDENTITY_PROFILES_SQL),
     "primary_id_profile_store": (profiles.primary_id_profile_store, profiles.PRIMARY_ID_PROFILE_STORE_SQL),
     "component_profile_store": (profiles.component_profile_store, profiles.COMPONENT_PROFILE_STORE_SQL),
+    "weighted_tagger_profiles": (profiles.weighted_tagger_profiles, profiles.WEIGHTED_TAGGER_PROFILES_SQL),
+    "daily_audience_build": (audience.daily_audience_build, audience.DAILY_AUDIENCE_SQL),
+    "profile_store_backfill": (audience.profile_store_backfill, audience.PROFILE_STORE_BACKFILL_SQL),
+    "channel_reach": (audience.channel_reach, audience.CHANNEL_REACH_SQL),
+    "long_term_profiles": (audience.long_term_profiles, audience.LONG_TERM_PROFILES_SQL),
+    "ingest_typed_values": (ingest.ingest_typed_values, ingest.INGEST_TYPED_VALUES_SQL),
     "ingest_log": (ingest.ingest_log, ingest.INGEST_LOG_SQL),
     "ingest_region_counts": (ingest.ingest_region_counts, ingest.INGEST_REGION_COUNTS_SQL),
     "ingest_rejected_lines": (ingest.ingest_rejected_lines, ingest.INGEST_REJECTED_LINES_SQL),
@@ -72,6 +78,7 @@ CASES = {
     "duplicate_log_rows": (ingest.duplicate_log_rows, ingest.DUPLICATE_LOG_ROWS_SQL),
     "app_dict_load": (lookups.app_dict_load, lookups.APP_DICT_LOAD_SQL),
     "stopword_load": (lookups.stopword_load, lookups.STOPWORD_LOAD_SQL),
+    "stream_log_ingest": (streams.stream_log_ingest, ingest.INGEST_LOG_SQL),
     "stream_location_funnel": (streams.stream_location_funnel, reports.LOCATION_FUNNEL_SQL),
     "stream_primary_id_profiles": (streams.stream_primary_id_profiles, profiles.PROFILE_BY_PRIMARY_ID_SQL),
     "stream_geo_cache_refresh": (streams.stream_geo_cache_refresh, geo.GEO_CACHE_REFRESH_SQL),

@@ -57,3 +57,9 @@ def test_tag_dimensions_are_broadcast(spark, sf001):
 def test_components_do_not_rescan_the_log(spark, sf001):
     # The rounds and the vertex set both start from the links written once.
     assert _log_scans(_plan(identity.identity_components(spark, sf001))) == []
+
+
+def test_tag_entries_of_full_profiles_are_shuffled_once(spark, sf001):
+    plan = _plan(profiles.tag_profiles_by_id_list(spark, sf001)).split("Initial Plan")[0]
+    assert "Window" not in plan
+    assert len(re.findall(r"Exchange hashpartitioning\(user_ids", plan)) == 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bidlake.operators import funnel as fn
 from bidlake.plans import geo as geo_plans
-from bidlake.plans import profiles, reports
+from bidlake.plans import ingest, profiles, reports
 from bidlake.schema import AD_LOG_SCHEMA, GEOCODE_RESPONSES_SCHEMA
 from bidlake.sources.tables import clean_log, read_table
 from bidlake.streaming import jobs
@@ -98,3 +98,25 @@ def test_compacted_log_reads_the_same(spark, sf001, tmp_path):
     after = jobs.current_location_funnel(spark, base)
     want_after = fn.funnel_report(clean_log(log.unionByName(extra)), jobs.LOCATION_KEYS)
     assert _same(after.select(*want_after.columns), want_after)
+
+
+def test_lines_are_ingested_once_across_a_stop_a_replay_and_a_restart(spark, sf001, tmp_path):
+    lines = read_table(spark, sf001, "ad_log_lines")
+    folder, base = tmp_path / "incoming", str(tmp_path / "job")
+    halves = lines.randomSplit([0.5, 0.5], seed=3)
+
+    def run():
+        jobs.run_log_ingest(spark.readStream.text(str(folder)), base)
+
+    halves[0].write.text(str(folder))
+    run()
+    run()  # nothing new
+    halves[1].write.mode("append").text(str(folder))
+    run()
+    # A stop between writing a batch and noting it as done: the batch is written again.
+    last = max((tmp_path / "job" / "checkpoint" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
+    run()
+    assert _same(jobs.ingested_log(spark, base), ingest.ingest_log(spark, sf001))
+    assert _same(jobs.rejected_lines(spark, base), ingest.ingest_rejected_lines(spark, sf001))
