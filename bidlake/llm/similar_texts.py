@@ -7,7 +7,7 @@ pairs are listed: equal sets are one node from the start, and a group of
 near copies is joined by as few verified links as hold it together.
 
 1. Every shingle is hashed.  A text of which too many shingles stand in no
-   other text has no link; a count over half of the hashes, dealt into
+   other text has no link; a count over some of the hashes, dealt into
    buckets, rules out nearly all such texts, however common a passage is that
    they share.
 2. The hashes of the texts left are dealt into groups.  The sets of two linked
@@ -53,11 +53,13 @@ BOX = 32
 FINEST_GROUPS = 1 << 22
 # Shingles that meet in one task at most, unless a single text has more.
 BLOCK_SHINGLES = 4_000_000
-# Hashes below this are counted to find texts without links; two hashes count as one if ``KEY_BYTES`` bytes are equal.
-COUNTED = np.uint64(1 << 63)
+# To find texts without links, so many times the share of hashes is counted that a linked text may lack; two hashes
+# count as one if ``KEY_BYTES`` bytes are equal.
+COUNTED = 2.5
 KEY_BYTES = 5
-# Hashes counted in one task, on average.
-BUCKET_HASHES = 2_000_000
+# Hashes counted at a time, on average.  With so few, nearly each hash that a text shares is alone in its bucket, and
+# a text has as many counts in a large table as in a small one.
+BUCKET_HASHES = 30_000
 
 
 class Rule(NamedTuple):
@@ -84,6 +86,10 @@ class Rule(NamedTuple):
         """How many shingles of a set of this size a linked set may lack."""
         return F.floor(size * (100 - self.percent) / 100)
 
+    def counted(self) -> np.uint64:
+        """Hashes below this are counted."""
+        return np.uint64(min((1 << 64) - 1, int((1 << 64) * COUNTED * (100 - self.percent) / 100)))
+
     def differences(self, largest: int) -> int:
         """In how many shingles two linked sets differ at most, if neither has more than ``largest``."""
         return 2 * largest * (100 - self.percent) // (100 + self.percent)
@@ -176,14 +182,14 @@ def content_keys(own: np.ndarray, rule: Rule) -> np.ndarray:
 
 
 def with_sets(docs: DataFrame, rule: Rule, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_shingles``, ``n_counted`` of them below ``COUNTED``, and ``node``, a hash of the whole set (null for none)."""
+    """``docs`` with ``n_shingles``, ``n_counted`` of them that are counted, and ``node``, a hash of the whole set (null for none)."""
     fields = [T.StructField(name, T.LongType()) for name in ("n_shingles", "n_counted", "node")]
 
     def setup() -> Callable[[pa.Array], list[pa.Array]]:
         def run(column: pa.Array) -> list[pa.Array]:
             sets = list(shingle_sets(*utf8(column), rule.size))
             return [pa.array(values, pa.int64()) for values in (
-                map(len, sets), (np.searchsorted(own, COUNTED) for own in sets), map(_node, sets))]
+                map(len, sets), (np.searchsorted(own, rule.counted()) for own in sets), map(_node, sets))]
 
         return run
 
@@ -213,7 +219,7 @@ def tally(bucket: pa.Table) -> pa.Table:
 
 
 def shared_shingles(docs: DataFrame, n_buckets: int, rule: Rule, text: str = "text") -> DataFrame:
-    """``(node, shared)``: how many hashes below ``COUNTED`` each set shares with others, or more; none: no row.
+    """``(node, shared)``: how many of the counted hashes each set shares with others, or more; none: no row.
 
     A hash that several texts of a batch share is counted there and leaves the
     batch once, as node 0, so a common passage fills no bucket.
@@ -221,7 +227,7 @@ def shared_shingles(docs: DataFrame, n_buckets: int, rule: Rule, text: str = "te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in parts(whole, 1 << 25)):
-            sets = {_node(own): own[:np.searchsorted(own, COUNTED)] for own in shingle_sets(*utf8(batch.column(0)), rule.size)}
+            sets = {_node(own): own[:np.searchsorted(own, rule.counted())] for own in shingle_sets(*utf8(batch.column(0)), rule.size)}
             held = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
             if not len(held):
                 continue
