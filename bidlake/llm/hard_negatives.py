@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bidlake.llm.shards import matrix, search_shards
+from bidlake.session import materialize, path_join, run_dir
 
 SAMPLE_ROWS = 10_000
 CODEWORDS = 64
@@ -170,6 +171,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, *, positives: int = 5
     window = lambda place, least, most: F.struct(place.cast("long").alias("place"), least.alias("least"), most.alias("most"))
     anyone = F.array(window(F.lit(0), F.lit(LEAST), F.lit(MOST)))
     found = _best(held, asked.withColumn("windows", anyone), True, positives).withColumnRenamed("rank", "positive")
+    found = materialize(found, path_join(run_dir(vectors.sparkSession, "hard-negatives"), "positives"))
     # The whole scores of a window: from the share rounded up to the share rounded down.
     share = lambda percent: F.col("score").cast("decimal(38,0)") * percent / 100
     least, most = F.ceil(share(least_percent)).cast("long"), F.floor(share(most_percent)).cast("long")
