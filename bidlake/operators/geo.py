@@ -90,6 +90,16 @@ def needed_cells(cells: DataFrame, cache: DataFrame) -> DataFrame:
     return log_cells.join(settled, "geohash", "left_anti")
 
 
+def unanswered_cells(cells: DataFrame, cache: DataFrame) -> DataFrame:
+    """``(geohash, location, rows)``: cells of the log without areas in ``cache``, with a position to ask for.
+
+    ``location`` is the smallest text 'long,lat' of the rows in the cell.
+    """
+    position = F.min(F.concat("long", F.lit(","), "lat")).alias("location")
+    seen = cells.where("in_box").groupBy("geohash").agg(position, F.count(F.lit(1)).alias("rows"))
+    return lookup_join(seen, hit_cells(cache).select("geohash"), "geohash", "left_anti")
+
+
 def response_cells(responses: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
     """Add ``geohash``: the cell of each response's 'long,lat' location."""
     parts = F.split(F.col("location"), ",", -1)

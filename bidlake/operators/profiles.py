@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bidlake.operators import tags as tg
 from bidlake.operators.identity import user_ids, with_user_ids
+from bidlake.operators.joins import lookup_join
 
 
 def _null_tag() -> Column:
@@ -111,6 +112,26 @@ def component_profiles(log: DataFrame, components: DataFrame,
     return finish_profiles(component_entries(entries, components), "component")
 
 
+def in_segments(profiles: DataFrame, segments: DataFrame, user: str) -> DataFrame:
+    """``(segment, user)``: the users whose ``(user, tag, weight)`` profile meets a segment's rules.
+
+    ``segments`` holds ``(segment, needed, barred)``: ``needed`` maps each tag
+    that a user must have to its least weight, and ``barred`` lists the tags
+    that a user must not have.  Only the entries that a rule names are
+    compared, so a large profile costs no more than the rules.  Nobody is in a
+    segment that needs no tag.
+    """
+    wanted = F.transform(F.map_entries("needed"), lambda e: F.struct(e["key"].alias("tag"), e["value"].cast("long").alias("least")))
+    unwanted = F.transform(F.array_distinct("barred"), lambda t: F.struct(t.alias("tag"), F.lit(None).cast("long").alias("least")))
+    rules = segments.select("segment", F.size("needed").alias("n_needed"),
+                            F.inline(F.concat(wanted, F.coalesce(unwanted, F.array().cast("array<struct<tag:string,least:bigint>>")))))
+    named = lookup_join(profiles, rules, "tag", "inner")
+    is_barred = F.col("least").isNull()
+    checked = named.groupBy("segment", "n_needed", user).agg(
+        F.count_if(~is_barred & (F.col("weight") >= F.col("least"))).alias("met"), F.count_if(is_barred).alias("barred"))
+    return checked.where((F.col("met") == F.col("n_needed")) & (F.col("barred") == 0)).select("segment", user)
+
+
 def profile_entries(profiles: DataFrame, user: str, *by: str) -> DataFrame:
     """Per user (and ``by``): ``tags`` (pairs sorted by tag in binary order) and ``tags_text``.
 

@@ -19,7 +19,7 @@ from bidlake.plans.identity import IDENTITY_COMPONENTS_SQL, components_of_log
 from bidlake.plans.ingest import INGEST_LOG_SQL
 from bidlake.plans.profiles import open_store, rows_sql, store_sql, tag_list_sql
 from bidlake.schema import AD_LOG_COLUMNS
-from bidlake.session import ResumableRun, run_dir
+from bidlake.session import ResumableRun, materialize, path_join, run_dir
 from bidlake.sources import ingest, sinks
 from bidlake.sources.tables import ad_log, read_table
 
@@ -36,6 +36,15 @@ def _stop_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_stopwords(read_table(spark, base_dir, "stop_words"))
 
 
+def _merged(spark: SparkSession, base_dir: str, log: DataFrame, cache: DataFrame, people: DataFrame) -> DataFrame:
+    """``(component, tag, weight)`` of every person, all nine families summed.
+
+    Every row has tags, so every person appears without a marker.
+    """
+    entries = pr.credited_entries(_tagged(spark, base_dir, log, cache), _stop_words(spark, base_dir), markers=False)
+    return pr.sum_entries(pr.component_entries(entries, people), "component")
+
+
 def daily_audience_build(spark: SparkSession, base_dir: str, day: str = AUDIENCE_DAY, store_path: str | None = None,
                          run_path: str | None = None) -> DataFrame:
     """The nightly run: raw log lines to one profile per person, stored as ``day``'s version.
@@ -54,13 +63,7 @@ def daily_audience_build(spark: SparkSession, base_dir: str, day: str = AUDIENCE
         log, read_table(spark, base_dir, "geo_cache"), geocode.response_areas(read_table(spark, base_dir, "geocode_responses"))))
     people = run.stage("people", lambda: components_of_log(log))
 
-    def profiles() -> DataFrame:
-        # Every row has tags, so every person appears without a marker.
-        entries = pr.credited_entries(_tagged(spark, base_dir, log, cache), _stop_words(spark, base_dir), markers=False)
-        sums = pr.sum_entries(pr.component_entries(entries, people), "component")
-        return pr.profile_entries(sums, "component")
-
-    made = run.stage("profiles", profiles)
+    made = run.stage("profiles", lambda: pr.profile_entries(_merged(spark, base_dir, log, cache, people), "component"))
     store = open_store(spark, base_dir, store_path)
     sinks.write_profile_day(made, store, day)
     return sinks.read_profile_store(spark, store)
@@ -95,6 +98,27 @@ def profile_store_backfill(spark: SparkSession, base_dir: str, days: Iterable[st
     return sinks.read_profile_store(spark, store)
 
 
+# Example segments: people on Android who saw video slots, and on iOS who saw interstitials but no splash screen.
+SEGMENTS = [
+    ("android_video", {"1 Android D00010001": 2, "LN 视频": 2}, []),
+    ("ios_no_splash", {"2 IOS D00010002": 1, "LN 插屏": 1}, ["LN 开屏"]),
+]
+SEGMENT_SCHEMA = "segment string, needed map<string,bigint>, barred array<string>"
+
+
+def audience_export(spark: SparkSession, base_dir: str, segments: DataFrame | None = None) -> DataFrame:
+    """The devices to target: ``(segment, user_id, person)`` of everyone whose merged profile meets a segment's rules.
+
+    ``segments`` holds ``(segment, needed, barred)``, see ``profiles.in_segments``.
+    """
+    segments = segments if segments is not None else spark.createDataFrame(SEGMENTS, SEGMENT_SCHEMA)
+    log = ad_log(spark, base_dir)
+    people = materialize(components_of_log(log), path_join(run_dir(spark, "audience_export"), "people"))
+    merged = _merged(spark, base_dir, log, read_table(spark, base_dir, "geo_cache"), people)
+    found = pr.in_segments(merged, segments, "component")
+    return found.join(people, "component").select("segment", F.col("id").alias("user_id"), F.col("component").alias("person"))
+
+
 def channel_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ad platform: impressions, the people who saw them, and those who saw ads nowhere else.
 
@@ -144,11 +168,8 @@ entries AS (SELECT ids[1] AS id, unnest({_ALL_TAGS}) AS tag FROM ({rows_sql(GEO_
 sums AS (SELECT component, tag, CAST(count(*) AS BIGINT) AS weight FROM entries JOIN people USING (id) GROUP BY ALL)
 {store_sql("SELECT * FROM sums", "component", AUDIENCE_DAY)}"""
 
-_DATED = r"""SELECT *, CASE WHEN regexp_matches(left(requestdate, 10), '^\d{4}(-\d\d-|/\d\d/)\d\d$')
-  THEN TRY_CAST(replace(left(requestdate, 10), '/', '-') AS DATE) END AS log_day"""
-
 PROFILE_STORE_BACKFILL_SQL = f"""
-WITH dated AS MATERIALIZED ({_DATED} FROM ({rows_sql()})),
+WITH dated AS MATERIALIZED (SELECT *, {duck.log_day()} AS log_day FROM ({rows_sql()})),
 entries AS (
   SELECT log_day, ids[1] AS user_id, unnest({_ALL_TAGS}) AS tag FROM dated WHERE log_day IS NOT NULL AND len(ids) > 0
   UNION ALL SELECT log_day, unnest(ids), NULL FROM dated WHERE log_day IS NOT NULL),
@@ -159,6 +180,15 @@ SELECT user_id, log_day, coalesce(list({{'tag': tag, 'weight': weight}} ORDER BY
   coalesce(string_agg(tag || ',' || weight, ',' ORDER BY tag) FILTER (WHERE tag IS NOT NULL), '')
 FROM sums GROUP BY user_id, log_day"""
 
+AUDIENCE_EXPORT_SQL = f"""
+WITH people AS MATERIALIZED ({IDENTITY_COMPONENTS_SQL}),
+entries AS (SELECT ids[1] AS id, unnest({_ALL_TAGS}) AS tag FROM ({rows_sql()}) WHERE len(ids) > 0),
+has AS (SELECT component, count_if(tag = '1 Android D00010001') AS android, count_if(tag = 'LN 视频') AS video,
+               count_if(tag = '2 IOS D00010002') AS ios, count_if(tag = 'LN 插屏') AS interstitial, count_if(tag = 'LN 开屏') AS splash
+        FROM entries JOIN people USING (id) GROUP BY component)
+SELECT 'android_video' AS segment, id AS user_id, component AS person FROM has JOIN people USING (component) WHERE android >= 2 AND video >= 2
+UNION ALL SELECT 'ios_no_splash', id, component FROM has JOIN people USING (component) WHERE ios >= 1 AND interstitial >= 1 AND splash = 0"""
+
 CHANNEL_REACH_SQL = f"""
 WITH seen AS (
   SELECT adplatformproviderid, component FROM (

@@ -73,6 +73,12 @@ def id_list(alias: str = "l") -> str:
     return f"list_filter([{items}], lambda x: x IS NOT NULL)"
 
 
+def log_day() -> str:
+    """The date that ``requestdate`` starts with, written with dashes or slashes, else null."""
+    return r"""(CASE WHEN regexp_matches(left(requestdate, 10), '^\d{4}(-\d\d-|/\d\d/)\d\d$')
+  THEN TRY_CAST(replace(left(requestdate, 10), '/', '-') AS DATE) END)"""
+
+
 def java_double(expr: str) -> str:
     """Text read as Java's Double.parseDouble; unparsable gives 0.0 (decimal forms only)."""
     t = f"regexp_replace({expr}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"

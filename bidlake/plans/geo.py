@@ -77,6 +77,11 @@ def geo_cache_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_refreshed_cache(spark, base_dir).select("geohash", "areas", "refreshed")
 
 
+def geocode_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The positions to ask the geocoder for next: cells with traffic that stored answers leave without areas."""
+    return geo.unanswered_cells(geo.with_cell(ad_log(spark, base_dir)), write_refreshed_cache(spark, base_dir))
+
+
 def rebuild_geo_cache(spark: SparkSession, answers_path: str, out_path: str | None = None) -> DataFrame:
     """Rebuild a lost business-area cache from archived answer files, as a new snapshot."""
     answers = geocode.response_areas(text.read_geocode_answers(spark, answers_path))
@@ -150,3 +155,10 @@ SELECT coalesce(r.geohash, c.geohash) AS geohash,
        CASE WHEN r.geohash IS NOT NULL THEN r.areas ELSE c.areas END AS areas,
        r.geohash IS NOT NULL AS refreshed
 FROM geo_cache c FULL OUTER JOIN resolved r ON c.geohash = r.geohash"""
+
+
+# Any position in the cell will do; this takes the smallest text, as the job does.
+GEOCODE_WORKLIST_SQL = f"""
+SELECT geohash, min("long" || ',' || lat) AS location, CAST(count(*) AS BIGINT) AS rows FROM {duck.CELLS}
+WHERE in_box AND geohash NOT IN (SELECT geohash FROM ({GEO_CACHE_REFRESH_SQL}) WHERE len(areas) > 0)
+GROUP BY geohash"""

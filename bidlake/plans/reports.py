@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlake.functions import log_day
 from bidlake.operators import funnel as fn
 from bidlake.operators.lookups import load_app_dict, repair_app_name
 from bidlake.plans import duck
+from bidlake.session import path_join, run_dir
 from bidlake.sources import sinks
 from bidlake.sources.tables import ad_log, read_table
 
@@ -142,6 +146,40 @@ def app_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return fn.funnel_measures(log, ["appname"])
 
 
+def _daily_groups() -> dict[str, list[Column]]:
+    """The groups of each nightly report, by the report's name."""
+    return {
+        "location": [F.col("provincename"), F.col("cityname")],
+        "carrier": [F.col("ispid"), F.col("ispname")],
+        "network": [F.col("networkmannerid"), F.col("networkmannername")],
+        "device": [fn.device_label(), F.col("devicetype")],
+        "os": [fn.os_label(), F.col("client")],
+        "app": [F.col("appname")],
+    }
+
+
+def daily_reports_build(spark: SparkSession, base_dir: str, days: Iterable[str] | None = None,
+                        table_path: str | None = None) -> DataFrame:
+    """All six funnel reports for every day of the log, in one table kept by day for dashboards.
+
+    One pass over the log gives each row to every report; they are then
+    aggregated together, so on each day all reports add up to the same totals.
+    Rows without a request date are reported under a null day.  ``days``
+    limits the run to these days.  Only days with rows are replaced in the
+    table at ``table_path``; rerunning a day changes nothing.
+    """
+    log = ad_log(spark, base_dir).withColumn("day", log_day("requestdate"))
+    if days is not None:
+        log = log.where(F.col("day").isin([F.lit(day).cast("date") for day in days]))
+    log = repair_app_name(log, load_app_dict(read_table(spark, base_dir, "app_dict_lines")))
+    reports = F.array(*[F.struct(F.lit(name).alias("report"), F.array(*[g.cast("string") for g in groups]).alias("groups"))
+                        for name, groups in _daily_groups().items()])
+    made = fn.funnel_report(log.select("*", F.inline(reports)), ["day", "report", "groups"])
+    path = table_path or path_join(run_dir(spark, "daily_reports"), "reports")
+    sinks.replace_days(made, path)
+    return spark.read.schema(made.schema).parquet(path).select(*made.columns)
+
+
 def region_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed log rows per province and city."""
     return ad_log(spark, base_dir).groupBy("provincename", "cityname").count()
@@ -185,6 +223,19 @@ APP_NAME_MEASURES_SQL = duck.funnel_sql(
     source=f"SELECT l.*, d.dict_name FROM ({duck.CLEAN_LOG}) l LEFT JOIN ({APP_DICT_SQL}) d ON l.appid = d.appid",
 )
 
+_REPAIRED_LOG = f"""
+SELECT l.* REPLACE (CASE WHEN l.appname = '其他' THEN coalesce(d.dict_name, '其他') ELSE l.appname END AS appname), {duck.log_day()} AS day
+FROM ({duck.CLEAN_LOG}) l LEFT JOIN ({APP_DICT_SQL}) d ON l.appid = d.appid"""
+
+_DAILY_GROUPS_SQL = {
+    "location": "[provincename, cityname]", "carrier": "[CAST(ispid AS VARCHAR), ispname]",
+    "network": "[CAST(networkmannerid AS VARCHAR), networkmannername]",
+    "device": "[CASE WHEN devicetype = 1 THEN '手机' ELSE '平板' END, CAST(devicetype AS VARCHAR)]",
+    "os": "[CASE client WHEN 1 THEN 'android' WHEN 2 THEN 'ios' ELSE '其他' END, CAST(client AS VARCHAR)]", "app": "[appname]",
+}
+DAILY_REPORTS_SQL = " UNION ALL ".join(
+    duck.funnel_sql(["day", "report", "groups"], ["day", f"'{name}'", groups], source=_REPAIRED_LOG) for name, groups in _DAILY_GROUPS_SQL.items())
+
 REGION_COUNTS_SQL = f"""
 SELECT provincename, cityname, CAST(count(*) AS BIGINT) AS count
 FROM ({duck.CLEAN_LOG}) GROUP BY provincename, cityname

@@ -65,6 +65,12 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_days(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a table partitioned by ``day``, replacing the days it has rows of; other days stay."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+     .partitionBy("day").parquet(path))
+
+
 PROFILE_STORE_COLUMNS = ["user_key", "day", "tags", "tags_text"]
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from bidlake.__main__ import main
 from bidlake.operators import graph
-from bidlake.plans import audience, identity
+from bidlake.plans import audience, identity, reports
 from bidlake.schema import AD_LOG_COLUMNS, AD_LOG_SCHEMA
 from bidlake.sources import sinks
 
@@ -77,6 +77,28 @@ def test_reach_counts_people_not_devices(spark, tmp_path):
     assert found == {7: (4, 3, 2, 1, 1.5), 8: (1, 1, 1, 0, 1.0), 9: (1, 0, 0, 0, 0.0)}
 
 
+def test_segments_take_any_rules(spark):
+    profiles = spark.createDataFrame(
+        [("a", "x", 3), ("a", "y", 1), ("b", "x", 2), ("c", "x", 5), ("c", "z", 1), ("d", None, 0)], "person string, tag string, weight bigint")
+    segments = spark.createDataFrame(
+        [("x3", {"x": 3}, None), ("no z", {"x": 2}, ["z", "z"]), ("both", {"x": 1, "y": 1}, []), ("nobody", {"w": 1}, []), ("no rule", {}, ["z"])],
+        audience.SEGMENT_SCHEMA)
+    found = {tuple(row) for row in audience.pr.in_segments(profiles, segments, "person").collect()}
+    assert found == {("x3", "a"), ("x3", "c"), ("no z", "a"), ("no z", "b"), ("both", "a")}
+
+
+def test_daily_reports_replace_only_the_days_run(spark, tmp_path):
+    day = lambda n: {"requestdate": f"2026-01-0{n} 10:00:00", "requestmode": 1, "processnode": 1}
+    first = write_log(spark, tmp_path / "first", [day(1), day(2), day(2), {"requestdate": "soon"}])
+    second = write_log(spark, tmp_path / "second", [day(1), day(2), day(2), day(2)])
+    path = str(tmp_path / "reports")
+    reports.daily_reports_build(spark, first, table_path=path)
+    after = reports.daily_reports_build(spark, second, days=["2026-01-02"], table_path=path)
+    found = {(str(r.day), r.report): r.raw_requests for r in after.collect()}
+    assert len(found) == 18
+    assert {day: found[day, "os"] for day, _ in found} == {"2026-01-01": 1, "2026-01-02": 3, "None": 0}
+
+
 def test_people_after_each_day_are_those_of_a_full_run(spark, odd, tmp_path, monkeypatch):
     changes = identity.identity_daily_update(spark, odd, run_path=str(tmp_path / "run"))
     found = changes.collect()

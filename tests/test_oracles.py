@@ -68,9 +68,12 @@ CASES = {
     "weighted_tagger_profiles": (profiles.weighted_tagger_profiles, profiles.WEIGHTED_TAGGER_PROFILES_SQL),
     "daily_audience_build": (audience.daily_audience_build, audience.DAILY_AUDIENCE_SQL),
     "profile_store_backfill": (audience.profile_store_backfill, audience.PROFILE_STORE_BACKFILL_SQL),
+    "audience_export": (audience.audience_export, audience.AUDIENCE_EXPORT_SQL),
     "channel_reach": (audience.channel_reach, audience.CHANNEL_REACH_SQL),
     "long_term_profiles": (audience.long_term_profiles, audience.LONG_TERM_PROFILES_SQL),
     "ingest_typed_values": (ingest.ingest_typed_values, ingest.INGEST_TYPED_VALUES_SQL),
+    "daily_reports_build": (reports.daily_reports_build, reports.DAILY_REPORTS_SQL),
+    "geocode_worklist": (geo.geocode_worklist, geo.GEOCODE_WORKLIST_SQL),
     "ingest_log": (ingest.ingest_log, ingest.INGEST_LOG_SQL),
     "ingest_region_counts": (ingest.ingest_region_counts, ingest.INGEST_REGION_COUNTS_SQL),
     "ingest_rejected_lines": (ingest.ingest_rejected_lines, ingest.INGEST_REJECTED_LINES_SQL),
