@@ -11,8 +11,9 @@ Counts:
 Money (``ad_cost`` from ``winprice``, ``ad_spend`` from ``adpayment``) is
 summed over effective, billed wins and reported in units (stored values are
 thousandths).  It is summed as ``decimal(28, 6)`` so that the total does not
-depend on the order in which partitions are combined; prices too large for that,
-infinite ones included, are summed as doubles.  NaN prices add nothing.
+depend on the order in which partitions are combined; prices too large for that
+(infinite ones included) or with more digits are summed as doubles.  NaN prices
+add nothing.
 
 Flags are true only when equal to 1.  All measures are plain aggregates, so
 Spark computes them with a partial (map-side) aggregation before the shuffle:
@@ -77,7 +78,7 @@ def auction_flags() -> dict[str, Column]:
 
 def _money(price: str, condition: Column) -> Column:
     amount = F.col(price)
-    exact = F.abs(amount) < EXACT_BELOW
+    exact = (F.abs(amount) < EXACT_BELOW) & (amount.try_cast(MONEY_TYPE).cast("double") == amount)
     total = F.sum(F.when(condition & exact, amount.try_cast(MONEY_TYPE)))
     large = F.sum(F.when(condition & ~exact & ~F.isnan(amount), amount))
     return (F.coalesce(total.cast("double"), F.lit(0.0)) + F.coalesce(large, F.lit(0.0))) / F.lit(1000.0)

@@ -93,8 +93,9 @@ def repair_app_name(log: DataFrame, app_dict: DataFrame, unknown: str = "其他"
     or stays '其他' if the id is not in the dictionary.  Other names, even
     empty ones, are kept.  ``app_dict`` must hold one row per app id.
     """
-    joined = lookup_join(log, app_dict.select("appid", "dict_name"), "appid", "left")
-    name: Column = F.when(
-        F.col("appname") == unknown, F.coalesce(F.col("dict_name"), F.lit(unknown))
-    ).otherwise(F.col("appname"))
-    return joined.withColumn("appname", name).drop("dict_name")
+    # Only these rows look up a name: the others have no key, and join nothing.
+    key = F.when(F.col("appname") == unknown, F.col("appid"))
+    names = app_dict.select(F.col("appid").alias("_unknown_id"), "dict_name")
+    joined = lookup_join(log.withColumn("_unknown_id", key), names, "_unknown_id", "left")
+    name: Column = F.when(F.col("appname") == unknown, F.coalesce("dict_name", "appname")).otherwise(F.col("appname"))
+    return joined.withColumn("appname", name).select(*log.columns)

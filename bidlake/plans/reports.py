@@ -120,14 +120,18 @@ SELECT provincename, cityname,
   count_if(iseffective = 1 AND requestmode = 2) AS impressions,
   count_if(iseffective = 1 AND requestmode = 3) AS clicks,
   (CAST(coalesce(sum(try_cast(winprice AS DECIMAL(28,6)))
-       FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND abs(winprice) < 1e15), 0) AS DOUBLE)
+       FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1
+              AND abs(winprice) < 1e15 AND try_cast(winprice AS DECIMAL(28,6)) = winprice), 0) AS DOUBLE)
    + coalesce(sum(winprice)
-       FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND abs(winprice) >= 1e15 AND NOT isnan(winprice)), 0)
+       FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND NOT isnan(winprice)
+              AND NOT (abs(winprice) < 1e15 AND try_cast(winprice AS DECIMAL(28,6)) = winprice)), 0)
   ) / 1000 AS ad_cost,
   (CAST(coalesce(sum(try_cast(adpayment AS DECIMAL(28,6)))
-       FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND abs(adpayment) < 1e15), 0) AS DOUBLE)
+       FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1
+              AND abs(adpayment) < 1e15 AND try_cast(adpayment AS DECIMAL(28,6)) = adpayment), 0) AS DOUBLE)
    + coalesce(sum(adpayment)
-       FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND abs(adpayment) >= 1e15 AND NOT isnan(adpayment)), 0)
+       FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND NOT isnan(adpayment)
+              AND NOT (abs(adpayment) < 1e15 AND try_cast(adpayment AS DECIMAL(28,6)) = adpayment)), 0)
   ) / 1000 AS ad_spend
 FROM {log}
 GROUP BY provincename, cityname

@@ -102,3 +102,11 @@ def test_large_and_infinite_prices_count(spark, prices, cost):
     assert fn.funnel_measures(log, []).first().ad_cost == cost
     stated = spark.sql(reports.LOCATION_FUNNEL_SPARK_SQL, log=log).agg({"ad_cost": "sum"}).first()[0]
     assert stated == cost
+
+
+def test_prices_keep_all_their_digits(spark):
+    won = {"iseffective": 1, "isbilling": 1, "iswin": 1}
+    log = log_rows(spark, [won | {"winprice": 0.0000004}] * 5 + [won | {"adpayment": price} for price in (1e17, 2.5, float("nan"))])
+    totals = [fn.funnel_report(log, []), spark.sql(reports.LOCATION_FUNNEL_SPARK_SQL, log=log)]
+    for row in (total.first() for total in totals):
+        assert row.ad_cost == pytest.approx(2e-9) and row.ad_spend == pytest.approx(1e14 + 0.0025)
