@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlake.functions import log_day
-from bidlake.operators import funnel, geo, geocode
+from bidlake.operators import funnel, geo, geocode, lookalike
 from bidlake.operators import identity as ids
 from bidlake.operators import profiles as pr
 from bidlake.operators import tags as tg
@@ -119,6 +119,31 @@ def audience_export(spark: SparkSession, base_dir: str, segments: DataFrame | No
     return found.join(people, "component").select("segment", F.col("id").alias("user_id"), F.col("component").alias("person"))
 
 
+def lookalike_audience(spark: SparkSession, base_dir: str, run_path: str | None = None) -> DataFrame:
+    """Every person with ``score``, how much they resemble the people who clicked (``seed``), to find new customers.
+
+    Profiles leave out the rows of clicks, which would give the seeds away.
+    The stages are written to ``run_path``; among them is ``ranking``, the
+    share of pairs ranked right among people left out of learning (null where
+    too few people are left out to tell).  A run that failed goes on with the
+    same ``run_path``.
+    """
+    log = ad_log(spark, base_dir)
+    run = ResumableRun(spark, run_path or run_dir(spark, "lookalike_audience"))
+    people = run.stage("people", lambda: components_of_log(log))
+
+    def profiles() -> DataFrame:
+        shown = _merged(spark, base_dir, log.where(F.col("requestmode") != 3), read_table(spark, base_dir, "geo_cache"), people)
+        clicked = log.where(funnel.exposure_flags()["clicks"]).select(ids.primary_user_id().alias("id")).distinct()
+        seeds = people.join(clicked, "id", "left_semi").select("component").distinct().withColumn("seed", F.lit(True))
+        made = pr.profile_entries(shown, "component").withColumnRenamed("user_key", "component").join(seeds, "component", "left")
+        return lookalike.with_terms(made.select("component", "tags", F.coalesce("seed", F.lit(False)).alias("seed"))).drop("tags")
+
+    made = run.stage("profiles", profiles)
+    run.stage("ranking", lambda: spark.createDataFrame([(lookalike.held_out_ranking(made, "component"),)], "ranked_right double"))
+    return lookalike.with_scores(made, lookalike.learn(made)).select(F.col("component").alias("person"), "seed", "score")
+
+
 def channel_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ad platform: impressions, the people who saw them, and those who saw ads nowhere else.
 
