@@ -12,7 +12,9 @@ of its words gives its label.
 Notices of related licences differ in a word or two, which a gap must not
 hide.  So a chain covers every word of the template that names the licence or
 its version (``NAMING``), and skips no word of the text that makes it another
-one (``SETS_APART``: Lesser, NoDerivatives).  Short phrases that name a licence
+one (``SETS_APART``: Lesser, NoDerivatives).  A name shorter than ``MIN_RUN``
+words (GPLv3, BSD-3-Clause) counts where it stands whole; the automaton's links
+tell at each word which names end there.  Short phrases that name a licence
 outright are the base: each place where one stands counts.
 
 A text's score is the largest share of a template that a chain covers, and
@@ -112,6 +114,27 @@ for _label, _names in CREATIVE_COMMONS.items():
         *(f"Licensed under {_label} {_version.split()[0]}" for _version in CREATIVE_COMMONS_VERSIONS),
     ]
 
+#: Names by which people and package files refer to a licence.  Identifiers that also mean other things (MIT, EPL 2-0) count behind their tag only.
+NAMES = {
+    "mit": ["MIT License", "SPDX-License-Identifier: MIT"],
+    "apache-2": ["Apache-2.0", "Apache License 2.0", "Apache License, Version 2.0"],
+    "bsd-2": ["BSD-2-Clause", "2-Clause BSD", "Simplified BSD License"],
+    "bsd-3": ["BSD-3-Clause", "3-Clause BSD", "New BSD License"],
+    "isc": ["ISC License", "SPDX-License-Identifier: ISC"],
+    "mpl-1.1": ["MPL-1.1", "Mozilla Public License 1.1", "Mozilla Public License, version 1.1"],
+    "mpl-2": ["MPL-2.0", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0"],
+    "epl-1": ["Eclipse Public License 1.0", "Eclipse Public License - v 1.0", "SPDX-License-Identifier: EPL-1.0"],
+    "epl-2": ["Eclipse Public License 2.0", "Eclipse Public License - v 2.0", "SPDX-License-Identifier: EPL-2.0"],
+    "cc0": ["CC0 1.0", "Creative Commons Zero"],
+    "unlicense": ["SPDX-License-Identifier: Unlicense", "This is free and unencumbered software released into the public domain"],
+}
+for _label, _names in NAMES.items():
+    TEMPLATES[_label] = [*TEMPLATES.get(_label, []), *_names]
+for _kind in ("gpl", "lgpl", "agpl"):
+    for _version in GNU[_kind][1]:
+        _number = _version if "." in _version else f"{_version}.0"
+        TEMPLATES[f"{_kind}-{_version}"] += [f"{_kind}v{_version}", f"{_kind} v{_version}", f"{_kind}-{_number}"]
+
 #: For a word of a template: words that make another licence of the one it names.
 SETS_APART = {
     b"gnu": frozenset(b"lesser library affero".split()),
@@ -119,7 +142,7 @@ SETS_APART = {
     b"cc": frozenset(b"sa nc nd".split()),
 }
 #: Words that a chain must cover where a template has them.
-NAMING = frozenset(b"mit apache mozilla gnu cc attribution 1 2 3 4 v1 v2 v3".split()).union(*SETS_APART.values())
+NAMING = frozenset(b"mit isc apache mozilla eclipse epl unlicense gnu cc attribution 1 2 3 4 v1 v2 v3".split()).union(*SETS_APART.values())
 
 # Words that a match has at least, words of text or template that a chain may skip, and the share it must cover.
 MIN_RUN = 4
@@ -163,6 +186,16 @@ class SuffixAutomaton:
             if self.link[state] > 0:
                 ends[self.link[state]] |= ends[state]
         self.ends = [sorted(places) for places in ends]
+        # Templates shorter than MIN_RUN words that end in every run of a state, or in its longer runs.
+        self.names: list[list[tuple[int, int]]] = [[] for _ in self.link]
+        for number, template in enumerate(templates):
+            if 0 < len(template) < MIN_RUN:
+                state = 0
+                for word in template:
+                    state = self.step[state][word]
+                self.names[state].append((number, len(template)))
+        for state in sorted(range(1, len(self.link)), key=self.longest.__getitem__):
+            self.names[state] += self.names[self.link[state]]
 
     def _state(self, step: dict[bytes, int], link: int, longest: int, ends: list) -> int:
         self.step.append(step)
@@ -195,10 +228,13 @@ class SuffixAutomaton:
         return new
 
     def matches(self, words: list[bytes]) -> dict[int, list[Match]]:
-        """The maximal runs of at least ``MIN_RUN`` words that stand in each template, in order of the text."""
+        """The maximal runs of at least ``MIN_RUN`` words that stand in each template, in order of the text.
+
+        A template of fewer words has a match wherever it stands whole.
+        """
         found: dict[int, list[Match]] = {}
         state = length = 0
-        step, link, longest = self.step, self.link, self.longest
+        step, link, longest, names = self.step, self.link, self.longest, self.names
         for position, word in enumerate([*words, b""]):
             onward = step[state].get(word)
             if onward is None:
@@ -212,6 +248,10 @@ class SuffixAutomaton:
                 if onward is None:
                     continue
             state, length = onward, length + 1
+            if names[state]:
+                for template, size in names[state]:
+                    if size <= length:
+                        found.setdefault(template, []).append(Match(position + 1 - size, position + 1, 0))
         return found
 
 
@@ -279,7 +319,9 @@ class Scanner:
 
     def matches(self, words: list[bytes]) -> dict[int, list[Match]]:
         """The longest runs that the text has in common with each template, in order of their ends."""
-        spans = sorted({(match.start, match.end) for found in self.automaton.matches(words).values() for match in found})
+        common = self.automaton.matches(words)
+        names = {number: own for number, own in common.items() if len(self.templates[number].words) < MIN_RUN}
+        spans = sorted({(match.start, match.end) for number, own in common.items() if number not in names for match in own})
         runs: dict[tuple[int, int], list[list[int]]] = {}  # by template and distance of its words from those of the text
         done = 0
         for start, end in spans:
@@ -291,7 +333,7 @@ class Scanner:
                     else:
                         own.append([position, position + MIN_RUN])
             done = max(done, end - MIN_RUN + 1)
-        found: dict[int, list[Match]] = {}
+        found = names
         for (number, distance), own in runs.items():
             found.setdefault(number, []).extend(Match(start, end, start + distance) for start, end in own)
         return {number: sorted(own, key=lambda match: (match.end, match.start)) for number, own in found.items()}

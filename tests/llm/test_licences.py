@@ -29,6 +29,33 @@ def test_matches_are_the_maximal_common_runs():
         assert found == {span: expected[span] for span in maximal}
 
 
+def test_short_templates_match_where_they_stand_whole():
+    rng = random.Random(4)
+    for _ in range(300):
+        templates = [[bytes([c]) for c in rng.choices(b"abc", k=rng.randint(1, 7))] for _ in range(5)]
+        words = [bytes([c]) for c in rng.choices(b"abcx", k=rng.randint(0, 40))]
+        found = licences.SuffixAutomaton(templates).matches(words)
+        for number, template in enumerate(templates):
+            if len(template) < licences.MIN_RUN:
+                places = [at for at in range(len(words) - len(template) + 1) if words[at:at + len(template)] == template]
+                assert [tuple(match) for match in found.get(number, [])] == [(at, at + len(template), 0) for at in places]
+
+
+def test_common_names():
+    scanner = licences.Scanner(licences.PHRASES, licences.TEMPLATES)
+    names = {
+        "The MIT License (MIT)": "mit", "SPDX-License-Identifier: MIT": "mit", "BSD 3-Clause License": "bsd-3", "BSD-2-Clause": "bsd-2",
+        "GPLv3": "gpl-3", "LGPLv2.1": "lgpl-2.1", "LGPL v3": "lgpl-3", "AGPL-3.0": "agpl-3", "SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1", "Mozilla Public License 2.0": "mpl-2", "Mozilla Public License Version 1.1": "mpl-1.1",
+        "CC0 1.0 Universal": "cc0", "Eclipse Public License 2.0": "epl-2", "Eclipse Public License - v 1.0": "epl-1",
+        "SPDX-License-Identifier: EPL-2.0": "epl-2", "SPDX-License-Identifier: CC-BY-NC-4.0": "cc-by-nc", "SPDX-License-Identifier: ISC": "isc",
+        "Apache License 2.0": "apache-2", "license = Apache-2.0": "apache-2", "SPDX-License-Identifier: Unlicense": "unlicense",
+    }
+    assert {name: {span[0] for span in scanner.scan(f"It has: {name}.").spans} for name in names} == {name: {label} for name, label in names.items()}
+    for other in ("He studied at MIT in 2.0 years", "EPL: 2-0 at home", "a public license 2.0", "Apache helicopters", "SPDX-License-Identifier: X"):
+        assert not scanner.scan(other).spans
+
+
 def test_notices_in_texts():
     scanner = licences.Scanner(licences.PHRASES, licences.TEMPLATES)
     labels = lambda text: ({label for _, label in scanner.scan(text).base}, {span[0] for span in scanner.scan(text).spans})
