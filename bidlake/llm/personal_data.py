@@ -20,9 +20,11 @@ one named like the result is replaced.
 
 from __future__ import annotations
 
+import dataclasses
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -40,6 +42,8 @@ KINDS = (*BASE_KINDS, "secret")
 MAX_TOKENS = 13
 # Characters on either side of a digit or @ that the field looks at.
 REACH = 40
+# Shapes and neighbours whose weights a task remembers.
+KNOWN_PARTS = 100_000
 
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
@@ -109,67 +113,130 @@ def _shape(token: str) -> str:
     return "x" if token.isalnum() else " " if token.isspace() else token
 
 
-def span_features(tokens: list[str], start: int, end: int) -> list[str]:
-    """The features of the whole span ``tokens[start:end]``; empty if it can be no entity."""
-    first, last = tokens[start], tokens[end - 1]
-    text = "".join(tokens[start:end])
-    if not (first.isalnum() or first in "+(") or not last.isalnum() or not ("@" in text or _DIGIT.search(text)):
-        return []
-    digits = digits_of(text)
-    before = next((t.lower() for t in reversed(tokens[max(0, start - 6):start]) if t.isalpha()), "")
-    long_token = max(map(len, tokens[start:end]))
-    made = ["bias", f"shape={''.join(map(_shape, tokens[start:end]))}", f"digits={min(len(digits), 20)}",
-            f"tokens={end - start}", f"before={before}"]
-    if "@" in text:
-        made.append("at+dot" if "." in text.rpartition("@")[2] else "at")
-    if "9" in _shape(first) and all(_shape(t) in "9 -." for t in tokens[start:end]):
-        made.append(f"number,luhn={13 <= len(digits) <= 19 and passes_luhn(digits)}")
-        parts = text.split(".")
-        made.append(f"octets={len(parts) == 4 and all(p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts)}")
-    if long_token >= 12 and end - start == 1 and _shape(first) == "x":
-        made.append(f"long mixed token,{min(long_token // 8, 5)}")
-    for name, at in (("left", start - 1), ("right", end)):
-        beside = tokens[at] if 0 <= at < len(tokens) else " "
-        made.append(f"{name}={_shape(beside)}")
-        further = at + (1 if name == "right" else -1)
-        if not beside.isalnum() and not beside.isspace() and 0 <= further < len(tokens):
-            made.append(f"{name} joined={_shape(tokens[further])}")
-    return made
+class Shape(NamedTuple):
+    """What the features of a span are made of, apart from its neighbours; few shapes cover most spans."""
+
+    shapes: str  # of each token
+    digits: int  # 20 stands for more
+    luhn: bool  # a number of card length that passes the check
+    octets: bool  # four numbers up to 255 between dots
+    mixed: int  # how long a single token of letters and digits is, from 12 characters on
+
+    def features(self) -> list[str]:
+        made = ["bias", f"shape={self.shapes}", f"digits={self.digits}", f"tokens={len(self.shapes)}"]
+        if "@" in self.shapes:
+            made.append("at+dot" if "." in self.shapes.rpartition("@")[2] else "at")
+        if _is_number(self.shapes):
+            made += [f"number,luhn={self.luhn}", f"octets={self.octets}"]
+        if self.mixed:
+            made.append(f"long mixed token,{self.mixed}")
+        return made
+
+
+def _is_number(shapes: str) -> bool:
+    return shapes[0] == "9" and not shapes.strip("9 -.")
+
+
+class Passage:
+    """Tokens with running counts, from which the shape of each span follows without reading it again."""
+
+    def __init__(self, tokens: list[str]):
+        self.tokens, self.shapes = tokens, "".join(map(_shape, tokens))
+        # Before each token: digits, and their sums with every even or every odd one doubled as the Luhn check does.
+        self.digits, self.sums = [0], ([0], [0])
+        count, even, odd = 0, 0, 0
+        for token, shape in zip(tokens, self.shapes, strict=True):
+            if shape in "9x":
+                for digit in map(int, digits_of(token)):
+                    doubled = 2 * digit - 9 * (digit > 4)
+                    even, odd = (even + digit, odd + doubled) if count % 2 else (even + doubled, odd + digit)
+                    count += 1
+            self.digits.append(count)
+            self.sums[0].append(even)
+            self.sums[1].append(odd)
+
+    def ending(self, end: int) -> Iterator[tuple[int, Shape]]:
+        """The start and shape of every span that ends before token ``end`` and may be an entity."""
+        if self.shapes[end - 1] not in "9aAx":
+            return
+        for start in range(max(0, end - MAX_TOKENS), end):
+            first = self.shapes[start]
+            if first not in "9aAx+(":
+                continue
+            shapes, digits = self.shapes[start:end], self.digits[end] - self.digits[start]
+            if not digits and "@" not in shapes:
+                continue
+            sums = self.sums[self.digits[end] % 2]
+            luhn = 13 <= digits <= 19 and (sums[end] - sums[start]) % 10 == 0 and _is_number(shapes)
+            octets = shapes == "9.9.9.9" and all(t.isdecimal() and len(t) < 4 and int(t) < 256 for t in self.tokens[start:end:2])
+            mixed = min(len(self.tokens[start]) // 8, 5) if shapes == "x" and len(self.tokens[start]) >= 12 else 0
+            yield start, Shape(shapes, min(digits, 20), luhn, octets, mixed)
+
+    def _beside(self, name: str, at: int, step: int) -> list[str]:
+        inside = 0 <= at < len(self.tokens)
+        made = [f"{name}={self.shapes[at] if inside else ' '}"]
+        if inside and self.shapes[at] not in "9aAx " and 0 <= at + step < len(self.tokens):
+            made.append(f"{name} joined={self.shapes[at + step]}")
+        return made
+
+    def before(self, start: int) -> tuple[str, ...]:
+        """The features of what stands before a span: the last word near it and the tokens next to it."""
+        word = next((t.lower() for t in reversed(self.tokens[max(0, start - 6):start]) if t.isalpha()), "")
+        return (f"before={word}", *self._beside("left", start - 1, -1))
+
+    def after(self, end: int) -> tuple[str, ...]:
+        """The features of the tokens that follow a span."""
+        return tuple(self._beside("right", end, 1))
 
 
 # The field: training and the best segmentation.
 
-class Field(NamedTuple):
+@dataclasses.dataclass
+class Field:
     """Weights of each feature for each kind, and of each pair of neighbouring labels (0 is no entity)."""
 
     weights: dict[str, np.ndarray]
     follows: np.ndarray
+    summed: dict[tuple, np.ndarray] = dataclasses.field(default_factory=dict)  # of shapes and neighbours met before
+
+    def weight(self, part: tuple) -> np.ndarray:
+        """The weights of a ``Shape``, or of the features of a span's neighbours, added up."""
+        if (known := self.summed.get(part)) is None:
+            if len(self.summed) >= KNOWN_PARTS:
+                self.summed.clear()
+            features = part.features() if isinstance(part, Shape) else part
+            known = self.summed[part] = sum((self.weights[f] for f in features if f in self.weights), np.zeros(len(KINDS)))
+        return known
 
     def best(self, tokens: list[str]) -> list[tuple[int, int, int]]:
         """``(start, end, kind)`` of the entities in the most probable segmentation."""
-        labels, nothing = len(KINDS) + 1, np.zeros(len(KINDS))
-        score = np.full((len(tokens) + 1, labels), -np.inf)
-        score[0, 0] = 0
-        back = np.zeros((len(tokens) + 1, labels, 2), np.int64)
-        into = np.empty_like(score)  # the best score before a segment of each label that begins here
-        came = np.zeros((len(tokens) + 1, labels), np.int64)
-        for end in range(len(tokens) + 1):
-            if end:
-                score[end, 0], back[end, 0] = into[end - 1, 0], (end - 1, came[end - 1, 0])
-                for start in range(max(0, end - MAX_TOKENS), end):
-                    if features := span_features(tokens, start, end):
-                        gain = sum((self.weights.get(f, nothing) for f in features), nothing) + into[start, 1:]
-                        for label in np.flatnonzero(gain > score[end, 1:]) + 1:
-                            score[end, label] = gain[label - 1]
-                            back[end, label] = start, came[start, label]
-            steps = score[end][:, None] + self.follows
-            into[end], came[end] = steps.max(axis=0), steps.argmax(axis=0)
-        found, end, label = [], len(tokens), int(score[-1].argmax())
+        passage, size, kinds = Passage(tokens), len(tokens) + 1, np.arange(len(KINDS))
+        into = np.empty((size, len(KINDS) + 1))  # the best score before a segment of each label that begins here
+        came = np.zeros(into.shape, np.int8)  # and the label before it
+        opened = np.empty((size, len(KINDS)))  # ``into`` with the weights of what stands before an entity
+        begins = np.zeros(into.shape, np.int32)  # where the best segment of each label that ends here begins
+        score = np.full(len(KINDS) + 1, -np.inf)
+        for end in range(size):
+            score[0], begins[end, 0] = (into[end - 1, 0], end - 1) if end else (0, 0)
+            if spans := list(passage.ending(end)) if end else []:
+                starts = np.array([start for start, _ in spans])
+                gain = np.array([self.weight(shape) for _, shape in spans]) + opened[starts]
+                chosen = gain.argmax(axis=0)
+                score[1:] = gain[chosen, kinds] + self.weight(passage.after(end))
+                begins[end, 1:] = starts[chosen]
+                steps = score[:, None] + self.follows
+                into[end], came[end] = steps.max(axis=0), steps.argmax(axis=0)
+            else:
+                score[1:] = -np.inf
+                into[end] = score[0] + self.follows[0]
+            if end < len(tokens) and passage.shapes[end] in "9aAx+(":
+                opened[end] = into[end, 1:] + self.weight(passage.before(end))
+        found, end, label = [], len(tokens), int(score.argmax())
         while end:
-            start, previous = back[end, label]
+            start = int(begins[end, label])
             if label:
-                found.append((int(start), end, label - 1))
-            end, label = int(start), int(previous)
+                found.append((start, end, label - 1))
+            end, label = start, int(came[start, label])
         return found[::-1]
 
 
@@ -188,11 +255,11 @@ def fit(passages: list[tuple[list[str], list[tuple[int, int, int]]]], steps: int
     ids: dict[str, int] = {}
     spans, features = [], []
     for n, (tokens, _) in enumerate(passages):
+        passage = Passage(tokens)
         for end in range(1, len(tokens) + 1):
-            for start in range(max(0, end - MAX_TOKENS), end):
-                if own := span_features(tokens, start, end):
-                    spans.append((n, end, end - start))
-                    features.append([ids.setdefault(f, len(ids)) for f in own])
+            for start, shape in passage.ending(end):
+                spans.append((n, end, end - start))
+                features.append([ids.setdefault(f, len(ids)) for f in (*shape.features(), *passage.before(start), *passage.after(end))])
     at = tuple(np.array(spans).T)
     row = np.repeat(np.arange(len(spans)), list(map(len, features)))
     column = np.concatenate(features)
@@ -329,14 +396,20 @@ def find_spans(text: str, field: Field) -> list[tuple[str, int, int, bool]]:
     """``(kind, start, end, base)``: the base spans and what the field adds beside them, by kind and position."""
     base = base_spans(text)
     found = [(*span, True) for span in base]
-    taken = sorted((span.start, span.end) for span in base)
+    starts_taken, ends_taken = [], []  # of the base spans, overlapping ones as one
+    for _, start, end in sorted(base, key=lambda span: span.start):
+        if ends_taken and start <= ends_taken[-1]:
+            ends_taken[-1] = max(end, ends_taken[-1])
+        else:
+            starts_taken.append(start)
+            ends_taken.append(end)
     for low, high in surroundings(text):
         tokens = _TOKEN.findall(text[low:high])
         starts = np.cumsum([low, *map(len, tokens)])
-        near = [span for span in taken if span[0] < high and span[1] > low] if taken else []
         for first, last, kind in field.best(tokens):
             start, end = int(starts[first]), int(starts[last])
-            if not any(start < b and a < end for a, b in near):
+            before = bisect_left(starts_taken, end)
+            if not before or ends_taken[before - 1] <= start:
                 found.append((KINDS[kind], start, end, False))
     return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -47,6 +49,68 @@ def test_the_field_adds_spans_and_leaves_other_numbers_alone():
         assert found(clean) == []
 
 
+PIECES = ["4111", "1111", "7", "255", "256", ".", "-", " ", "+", "(", "@", "ab", "AB", "x9y8z7w6v5u4", "\u00b2", "\u0663", "_"]
+
+
+def test_shapes_are_those_of_a_plain_reading():
+    rng = random.Random(5)
+    for _ in range(300):
+        tokens = rng.choices(PIECES, k=rng.randint(1, 16))
+        passage = pii.Passage(tokens)
+        found = {(start, end): shape for end in range(1, len(tokens) + 1) for start, shape in passage.ending(end)}
+        for start in range(len(tokens)):
+            for end in range(start + 1, min(len(tokens), start + pii.MAX_TOKENS) + 1):
+                own = tokens[start:end]
+                text = "".join(own)
+                digits = re.sub("[^0-9]", "", text)
+                may_be = (own[0].isalnum() or own[0] in "+(") and own[-1].isalnum() and ("@" in own or digits)
+                assert bool(may_be) == ((start, end) in found)
+                if may_be:
+                    shape = found[start, end]
+                    is_number = own[0].isdigit() and all(t.isdigit() or t in " -." for t in own)
+                    assert shape.digits == min(len(digits), 20)
+                    assert shape.luhn == (is_number and 13 <= len(digits) <= 19 and pii.passes_luhn(digits))
+                    dotted = [t.isdecimal() and int(t) < 256 for t in own[::2]]
+                    assert shape.octets == (len(own) == 7 and own[1::2] == [".", ".", "."] and all(dotted))
+
+
+def test_the_best_segmentation_is_the_best_of_all():
+    rng = np.random.default_rng(6)
+    for _ in range(60):
+        tokens = list(rng.choice(PIECES, rng.integers(1, 7)))
+        passage, labels = pii.Passage(tokens), len(pii.KINDS) + 1
+        spans = {(start, end): (*shape.features(), *passage.before(start), *passage.after(end))
+                 for end in range(1, len(tokens) + 1) for start, shape in passage.ending(end)}
+        weights = {f: rng.normal(size=len(pii.KINDS)) for f in sorted({f for own in spans.values() for f in own})}
+        field = pii.Field(weights, rng.normal(size=(labels, labels)))
+
+        def every(position: int, previous: int):
+            """The score and the entities of every way to go on."""
+            if position == len(tokens):
+                yield 0.0, []
+                return
+            for score, rest in every(position + 1, 0):
+                yield score + field.follows[previous, 0], rest
+            for (start, end), own in spans.items():
+                if start == position:
+                    for kind in range(len(pii.KINDS)):
+                        gain = sum(weights[f][kind] for f in own) + field.follows[previous, kind + 1]
+                        for score, rest in every(end, kind + 1):
+                            yield score + gain, [(start, end, kind), *rest]
+
+        score, entities = max(every(0, 0), key=lambda way: way[0])
+        assert field.best(tokens) == entities
+
+
+def test_digits_of_other_scripts_and_texts_full_of_numbers():
+    field = pii.trained_field()
+    assert pii.find_spans("at 1.2.3.\u00b2 or", field) == []
+    spans = pii.find_spans("10.0.0.9 " * 5000, field)
+    assert [span for span in spans if span[3]] == [("ip", 9 * i, 9 * i + 8, True) for i in range(5000)]
+    taken = sorted((start, end) for _, start, end, _ in spans)
+    assert all(before[1] <= after[0] for before, after in zip(taken, taken[1:]))
+
+
 def test_tables(spark):
     rows = [(1, None, "old"), (2, "", "x"), (3, "a@b.cd, +1 (555) 010-9999", "x"), (3, "a@b.cd, +1 (555) 010-9999", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, Spans string")
