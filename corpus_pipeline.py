@@ -18,12 +18,18 @@ from bidlake.operators.joins import lookup_join
 from bidlake.session import materialize, path_join, run_dir
 
 
+def with_plain_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with every column but ``doc_id`` and ``text`` named by its place, so that none clashes with a stage's own columns."""
+    return docs.toDF(*(name if name in ("doc_id", "text") else f"given_{place}" for place, name in enumerate(docs.columns)))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with a toxicity score under 0.5; a fifth of the labels is never learned from."""
     labels = read_table(spark, sf_dir, "labels", "doc_id", "toxic").where(~toxicity.held_out())
     all_docs = read_table(spark, sf_dir, "documents", "doc_id", "text")
-    scored = toxicity.score(docs, toxicity.train(all_docs, labels), result="toxicity_score")
-    return scored.where(F.col("toxicity_score") < 0.5).select(*docs.columns)
+    given = with_plain_names(docs)
+    scored = toxicity.score(given, toxicity.train(all_docs, labels), result="toxicity_score")
+    return scored.where(F.col("toxicity_score") < 0.5).select(*given.columns).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     all of them stay.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.sha2("text", 256)).alias("content"))
-    keyed = docs.withColumn("copy_key", key)
+    given = with_plain_names(docs)
+    keyed = given.withColumn("copy_key", key)
     groups = similar_texts.similar_groups(keyed.select("copy_key", "text"), doc_id="copy_key").where("n_shingles > 0")
     found = groups.groupBy("copy_key").agg(F.count(F.lit(1)).alias("n_rows"), F.first("component_id").alias("kept_key"))
     found = found.select("copy_key", (F.col("copy_key") != F.col("kept_key")).alias("is_copy"), "n_rows").where("is_copy or n_rows > 1")
@@ -44,7 +51,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     kept = lookup_join(keyed, found.select("copy_key"), "copy_key", "left_anti")
     if not repeated.isEmpty():
         kept = kept.unionByName(lookup_join(keyed, repeated, "copy_key", "left_semi").dropDuplicates(["copy_key"]))
-    return kept.select(*docs.columns)
+    return kept.select(*given.columns).toDF(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +64,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     items = read_table(spark, sf_dir, "benchmark", "item_id", "text")
     n_words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
     is_long = (n_words >= decontamination.WINDOW).cast("long")
-    found = decontamination.contamination(docs, items.where("item_id is not null").select(is_long.alias("item_id"), "text"))
+    given = with_plain_names(docs)
+    found = decontamination.contamination(given, items.where("item_id is not null").select(is_long.alias("item_id"), "text"))
     leaked = F.array_contains("items", F.lit(1).cast("long")) | (2 * F.size("hits") > F.col("n_words"))
-    return found.where(~leaked).select(*docs.columns)
+    return found.where(~leaked).select(*given.columns).toDF(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

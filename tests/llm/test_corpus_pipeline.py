@@ -36,3 +36,32 @@ def test_short_benchmark_items_need_further_evidence(spark, tmp_path):
     left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
     assert left.columns == docs.columns
     assert sorted(row.doc_id for row in left.collect()) == [0, 2, 4, 5]
+
+
+def test_stages_keep_columns_that_are_named_like_their_own(spark, tmp_path):
+    # Made-up documents: every third is labelled toxic and has words of its own.
+    rows = [(i, f"{'vile nasty scum' if i % 3 == 0 else 'kind warm words'} {words(f'w{i}x', 12)}") for i in range(240)]
+    names = ["toxicity_score", "copy_key", "n_words", "hits", "items", "given_0"]
+    docs = spark.createDataFrame([(*row, *[f"{row[0]}-{name}" for name in names]) for row in rows],
+                                 "doc_id long, text string, " + ", ".join(f"{name} string" for name in names))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, words("w1x", 12))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    expected = {tuple(row) for row in docs.collect()}
+    for stage, gone in ((corpus_pipeline.drop_toxic, {i for i, _ in rows if i % 3 == 0}), (corpus_pipeline.drop_near_copies, set()),
+                        (corpus_pipeline.drop_contaminated, {1})):
+        made = stage(spark, docs, str(tmp_path))
+        assert made.columns == docs.columns
+        assert {tuple(row) for row in made.collect()} == {row for row in expected if row[0] not in gone}
+
+
+def test_masked_and_encoded_texts(spark):
+    # Made-up personal data.
+    docs = spark.createDataFrame([(1, "write to a@b.cd", 15, "kept"), (2, None, None, "kept"), (3, "", 0, "kept")],
+                                 "doc_id long, text string, n_chars int, items string")
+    masked = corpus_pipeline.mask_personal_data(spark, docs, "")
+    assert masked.schema.names == docs.schema.names
+    assert {tuple(row) for row in masked.collect()} == {(1, "write to [EMAIL]", 16, "kept"), (2, None, None, "kept"), (3, "", 0, "kept")}
+    encoded = {row.doc_id: row for row in corpus_pipeline.encode(spark, masked, "").collect()}
+    assert {i: len(row.ids or []) == row.n_tokens for i, row in encoded.items()} == {1: True, 2: True, 3: True}
+    assert encoded[1].n_tokens > 0 and encoded[2].n_tokens == encoded[3].n_tokens == 0
