@@ -25,13 +25,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.operators.joins import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, HOT_KEY_ROWS,
-                                     fits_broadcast, lookup_join, split_join)
+from bidlake.operators.joins import HOT_KEY_ROWS, fits_broadcast, split_join
 from bidlake.session import materialize, path_join, remove_own_folder, run_dir
 
 # Large-star/small-star rounds computed between two written tables.  A star
 # forest is a fixed point of both steps, so finishing mid-batch is harmless.
 ROUNDS_PER_TABLE = 2
+# A broadcast passes through the driver, and a search makes several a round (a
+# job that goes day by day, a search a day), so only small tables are broadcast.
+MAX_BROADCAST_EDGES = 20_000
+MAX_BROADCAST_BYTES = 2 * 1024 * 1024
 
 
 def normalise_links(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -60,34 +63,34 @@ def _smallest_neighbour(e: DataFrame) -> DataFrame:
     return e.groupBy("u").agg(F.min("v").alias("m"))
 
 
-def _attach_min(edges: DataFrame, mins: DataFrame, key: str, hot_degree: int | None) -> DataFrame:
+def _attach_min(edges: DataFrame, mins: DataFrame, key: str, hot_degree: int | None, how: str) -> DataFrame:
     """Left-join ``mins`` (``u``, ``m``) onto ``edges`` where ``edges[key]`` is the vertex.
 
-    Without ``hot_degree`` the minimums are known to be few and are broadcast.
-    With it, vertices that more edges than that ask for are joined map-side.
+    ``how`` is the join's hint: ``broadcast`` for few minimums, else ``merge``.
+    With ``hot_degree``, vertices that more edges than that ask for are joined map-side.
     """
-    m = mins.withColumnRenamed("u", key)
+    m = mins.withColumnRenamed("u", key).hint(how)
     if hot_degree is None:
-        return edges.join(F.broadcast(m), key, "left")
+        return edges.join(m, key, "left")
     return split_join(edges, m, key, "left", hot_key_rows=hot_degree)
 
 
-def large_star(e: DataFrame, hot_degree: int | None = None) -> DataFrame:
+def large_star(e: DataFrame, hot_degree: int | None = None, how: str = "merge") -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest vertex of its neighbourhood.
 
     One output edge per input edge; the small-star step removes repeats.
     """
-    linked = _attach_min(e, _smallest_neighbour(e), "v", hot_degree)
+    linked = _attach_min(e, _smallest_neighbour(e), "v", hot_degree, how)
     return linked.select("u", F.coalesce("m", "v").alias("v"))
 
 
-def small_star(e: DataFrame, hot_degree: int | None = None) -> DataFrame:
+def small_star(e: DataFrame, hot_degree: int | None = None, how: str = "merge") -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them.
 
     Repeated input edges are allowed; the output has none.
     """
     mins = _smallest_neighbour(e)
-    parents = _attach_min(e, mins, "u", hot_degree).where(F.col("v") != F.col("m")).select(
+    parents = _attach_min(e, mins, "u", hot_degree, how).where(F.col("v") != F.col("m")).select(
         F.col("v").alias("u"), F.col("m").alias("v"))
     return parents.unionByName(mins.select("u", F.col("m").alias("v"))).distinct()
 
@@ -110,7 +113,7 @@ def is_star_forest(e: DataFrame) -> bool:
 
 
 def component_edges(edges: DataFrame, src: str = "src", dst: str = "dst", *,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                    max_broadcast_rows: int = MAX_BROADCAST_EDGES,
                     hot_degree: int = HOT_KEY_ROWS) -> tuple[DataFrame, int]:
     """Star-forest edges ``(u, v)``: every non-root vertex ``u`` with its label ``v``.
 
@@ -127,10 +130,11 @@ def _star_forest(e: DataFrame, folder: str, previous: str | None, *,
                  max_broadcast_rows: int, hot_degree: int) -> tuple[DataFrame, int]:
     """Run rounds from the normalised edges ``e`` (read from a written table) to a star forest.
 
-    The minimums of two rounds never exceed twice the edges in number or in
-    bytes, so few edges prove that they can be broadcast.  Otherwise every
-    half of a round is written, and its own hot vertices are split off: a
-    round can turn a vertex into a hub that was none before.
+    A round never adds edges.  So few edges prove that the minimums of two
+    rounds can be broadcast, and ``hot_degree`` edges or less that no vertex
+    becomes hot in them.  Otherwise every half of a round is written, and its
+    own hot vertices are split off: a round can turn a vertex into a hub that
+    was none before.
 
     Tables go to ``folder``; each is removed once the next is written, and so
     is ``previous`` (a table this run wrote), if given.
@@ -138,10 +142,11 @@ def _star_forest(e: DataFrame, folder: str, previous: str | None, *,
     spark, rounds = e.sparkSession, 0
     while True:
         written = [previous] if previous is not None else []
-        if fits_broadcast(e, max_broadcast_rows // 2, DEFAULT_BROADCAST_BYTES // 2):
-            step = e
+        few = fits_broadcast(e, max_broadcast_rows, MAX_BROADCAST_BYTES)
+        if few or e.count() <= hot_degree:
+            step, how = e, "broadcast" if few else "merge"
             for _ in range(ROUNDS_PER_TABLE):
-                step = small_star(large_star(step))
+                step = small_star(large_star(step, how=how), how=how)
             rounds += ROUNDS_PER_TABLE
         else:
             rounds += 1
@@ -169,13 +174,13 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, *,
     folder = run_dir(spark, "components")
     links = materialize(normalise_links(edges, src, dst), path_join(folder, "links"))
     star, _ = _star_forest(_without_loops(links), folder, None,
-                           max_broadcast_rows=DEFAULT_BROADCAST_ROWS, hot_degree=HOT_KEY_ROWS)
+                           max_broadcast_rows=MAX_BROADCAST_EDGES, hot_degree=HOT_KEY_ROWS)
     endpoints = links.select(F.col("u").alias("id")).unionByName(links.select(F.col("v").alias("id")))
     if vertices is not None:
         endpoints = endpoints.unionByName(
             vertices.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()))
     ids = endpoints.distinct()
-    labelled = ids.join(star, ids["id"] == star["u"], "left")
+    labelled = ids.join(star.hint("merge"), ids["id"] == star["u"], "left")
     return labelled.select(F.col("id"), F.coalesce("v", "id").alias("component"))
 
 
@@ -194,14 +199,15 @@ def extend_components(labels: DataFrame | None, links: DataFrame, src: str = "sr
     folder = run_dir(links.sparkSession, "components")
     links = links.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     ends = links.select(F.explode(F.array("src", "dst")).alias("id")).where(F.col("id").isNotNull()).distinct()
-    ends = materialize(ends.join(labels.select("id", F.col("component").alias("previous")), "id", "left"), path_join(folder, "ends"))
+    old = labels.select("id", F.col("component").alias("previous"))
+    ends = materialize(ends.join(old.hint("merge"), "id", "left"), path_join(folder, "ends"))
     known = ends.where(F.col("previous").isNotNull()).select(F.col("id").alias("src"), F.col("previous").alias("dst"))
     found = materialize(connected_components(links.unionByName(known)), path_join(folder, "found"))
     # A label is the smallest vertex of its component, so it changes only if it is no label any more.
     merged = found.where(F.col("id") != F.col("component")).select(F.col("id").alias("previous"), F.col("component").alias("merged"))
-    old = lookup_join(labels.select("id", F.col("component").alias("previous")), merged, "previous", "left")
-    new = ends.where(F.col("previous").isNull()).join(found, "id")
-    return old.select("id", "previous", F.coalesce("merged", "previous").alias("component")).unionByName(new.select("id", "previous", "component"))
+    kept = split_join(old, merged.hint("merge"), "previous", "left")
+    new = ends.where(F.col("previous").isNull()).join(found.hint("merge"), "id")
+    return kept.select("id", "previous", F.coalesce("merged", "previous").alias("component")).unionByName(new.select("id", "previous", "component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

@@ -148,6 +148,25 @@ def test_every_round_splits_the_hubs_it_meets(spark, monkeypatch):
     assert found[:3] == [[], [1000], [1]]
 
 
+def test_people_of_a_large_day_are_not_sent_through_the_driver(spark, monkeypatch):
+    # 30,000 made-up people of two ids; on the second day each is joined to a smaller id.
+    plans, materialize = [], graph.materialize
+
+    def recorded(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, path)
+
+    monkeypatch.setattr(graph, "materialize", recorded)
+    first_day = spark.range(30_000).select((F.col("id") * 3 + 1).alias("src"), (F.col("id") * 3 + 2).alias("dst"))
+    labels = graph.extend_components(None, first_day).select("id", "component")
+    people = graph.extend_components(labels, first_day.select("src", (F.col("src") - 1).alias("dst")))
+    right = (F.col("component") == F.col("id") - F.col("id") % 3).cast("int")
+    assert tuple(people.agg(F.count("id"), F.sum(right), F.count("previous")).first()) == (90_000, 90_000, 60_000)
+    plans.append(people._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 4
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 @pytest.mark.parametrize("edges,expected", [
     ([], True),
     ([(2, 1), (3, 1), (9, 7)], True),          # two stars around their roots
