@@ -80,10 +80,12 @@ def write_profile_day(entries: DataFrame, store_path: str, day: str) -> None:
     ``entries`` holds ``(user_key, tags, tags_text)``.  The store is Parquet
     partitioned by ``day``; the given day's partition is overwritten (creating
     the store if needed), also by no profiles at all, and every other day
-    stays as it was, so rerunning a day gives the same store.
+    stays as it was, so rerunning a day gives the same store.  Every task
+    writes the profiles it holds: they were dealt out by user when they were
+    made, so nothing is shuffled for the write.
     """
     date = datetime.date.fromisoformat(day)
-    (entries.select("user_key", "tags", "tags_text").repartition("user_key").write.mode("overwrite")
+    (entries.select("user_key", "tags", "tags_text").write.mode("overwrite")
      .option("compression", "snappy").parquet(path_join(store_path, f"day={date}")))
 
 

@@ -46,3 +46,19 @@ def test_a_rerun_without_profiles_empties_only_its_day(spark, tmp_path):
         sinks.write_profile_day(entries, path, day)
     sinks.write_profile_day(entries.limit(0), path, "2026-11-03")
     assert [str(r.day) for r in sinks.read_profile_store(spark, path).collect()] == ["2026-11-02"]
+
+
+def test_stored_profiles_are_not_shuffled_again(spark, tmp_path):
+    rows = [("IM: 1", [("LN t", 1)], "LN t,1"), ("IM: 2", [], ""), (None, None, None), ("IM: 1", [("LN t", 1)], "LN t,1")]
+    made = str(tmp_path / "made")
+    spark.createDataFrame(rows, "user_key string, tags array<struct<tag:string,weight:bigint>>, tags_text string").write.parquet(made)
+    entries, path = spark.read.parquet(made), str(tmp_path / "store")
+    context = spark.sparkContext
+    context.setJobGroup("store", "one day's profiles")
+    sinks.write_profile_day(entries, path, "2026-11-02")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup("store")]
+    assert [len(job.stageIds) for job in jobs] == [1]
+    stored = sinks.read_profile_store(spark, path)
+    assert {str(r.day) for r in stored.collect()} == {"2026-11-02"}
+    assert stored.drop("day").exceptAll(entries).count() == 0 and stored.count() == 4
