op10_neighbours: read the leaves of the search tree where they lie

Symptom: op10_neighbours spent most of its CPU in the search tree, far more than the comparisons themselves need.
Evidence: Over 0.02 GB it took 785 CPU seconds a GB, 682 of them in Python. A profile showed nearly all of that in copying each leaf's scattered vectors together again for every query.
Fix: A shard's rows are sorted by leaf once, so a leaf is a plain slice; the distances from a query to all vantage points are computed in one step.
Effect: at 0.6 GB of input CPU 159 -> 133 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4477 -> 1514 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 280 -> 91 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 0.6 GB of input CPU 140 -> 117 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,7 +6,8 @@ its own, so its size is bounded at any scale.  In a task the shard's unit
 vectors go into a vantage-point tree: each node splits its vectors by their
 distance from one of them, half inside a ball and half outside.  A search
 goes down the nearer half first and enters the other only if the triangle
-inequality leaves room for a vector nearer than the best ones so far.
+inequality leaves room for a vector nearer than the best ones so far.  The
+shard's rows are sorted by leaf, so a search reads a leaf where it lies.
 ``relax`` scales that room: at 1 the search is exact, below 1 it skips halves
 that hardly reach into the ball.
 
@@ -42,46 +43,57 @@ SLACK = 1e-9
 
 
 class Node(NamedTuple):
-    """Rows of the shard: a leaf's, or the two sides of a ball around a vantage point."""
+    """Rows of the shard: a leaf's, or the two sides of a ball around a vantage point (by its number)."""
 
-    rows: np.ndarray | None
-    centre: np.ndarray | None = None
+    rows: slice | None
+    centre: int = -1
     inner: tuple[float, float] = (0.0, 0.0)  # nearest and farthest row inside, from the centre
     outer: tuple[float, float] = (0.0, 0.0)
     inside: Node | None = None
     outside: Node | None = None
 
 
-def build(units: np.ndarray, rows: np.ndarray) -> Node:
-    """The tree over ``units[rows]``; vectors that cannot be told apart share a leaf."""
+def build(units: np.ndarray, order: np.ndarray, part: slice, centres: list[np.ndarray]) -> Node:
+    """The tree over ``units[order[part]]``, whose rows are sorted by leaf in ``order``; vantage points join ``centres``.
+
+    Vectors that cannot be told apart share a leaf.
+    """
+    rows = order[part]
     if len(rows) <= LEAF_ROWS:
-        return Node(rows)
+        return Node(part)
     # The row farthest from the first one lies at the rim, where balls cut best.
     first = np.linalg.norm(units[rows] - units[rows[0]], axis=1)
-    centre = units[rows[first.argmax()]]
+    centre = units[rows[first.argmax()]].copy()
     away = np.linalg.norm(units[rows] - centre, axis=1)
     near = away <= np.median(away)
     if near.all():
         near = away < away.max()
         if not near.any():
-            return Node(rows)
+            return Node(part)
     span = lambda some: (float(some.min()), float(some.max()))
-    return Node(None, centre, span(away[near]), span(away[~near]), build(units, rows[near]), build(units, rows[~near]))
+    order[part] = np.concatenate([rows[near], rows[~near]])
+    middle, number = part.start + int(near.sum()), len(centres)
+    centres.append(centre)
+    return Node(None, number, span(away[near]), span(away[~near]), build(units, order, slice(part.start, middle), centres),
+                build(units, order, slice(middle, part.stop), centres))
 
 
 class Shard:
     """The vectors of a shard with their ids, searchable."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.lengths = np.sqrt((vectors * vectors).sum(axis=1))
-        self.units = vectors / self.lengths[:, None]
-        self.tree = build(self.units, np.arange(len(ids)))
+        lengths = np.sqrt((vectors * vectors).sum(axis=1))
+        units = vectors / lengths[:, None]
+        order, centres = np.arange(len(ids)), []
+        self.tree = build(units, order, slice(0, len(ids)), centres)
+        self.centres = np.array(centres).reshape(-1, vectors.shape[1])
+        self.ids, self.vectors, self.lengths, self.units = ids[order], vectors[order], lengths[order], units[order]
 
     def search(self, own: int, query: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the ``k`` nearest rows with other ids than ``own``, nearest first."""
         length = np.sqrt((query * query).sum())
         unit = query / length
+        centres = np.linalg.norm(self.centres - unit, axis=1).tolist()
         best, scores = np.zeros(0, np.int64), np.zeros(0)
         reach = math.inf  # distance of the k-th best so far
         waiting = [(0.0, self.tree)]
@@ -90,13 +102,15 @@ class Shard:
             if least * relax > reach:
                 continue
             if node.rows is None:
-                away = float(np.linalg.norm(unit - node.centre))
+                away = centres[node.centre]
                 sides = [(max(0.0, low - away, away - high, least), side)
                          for (low, high), side in ((node.inner, node.inside), (node.outer, node.outside))]
                 waiting += sorted(sides, key=lambda side: -side[0])
                 continue
-            rows = node.rows[self.ids[node.rows] != own]
-            rows = rows[self.units[rows] @ unit >= 1 - reach * reach / 2 - SLACK]
+            rows = node.rows.start + np.flatnonzero(self.units[node.rows] @ unit >= 1 - reach * reach / 2 - SLACK)
+            rows = rows[self.ids[rows] != own]
+            if not len(rows):
+                continue
             # Summed row by row, so that equal vectors get equal scores wherever they lie.
             found = (self.vectors[rows] * query).sum(axis=1) / (self.lengths[rows] * length)
             best, scores = np.concatenate([best, self.ids[rows]]), np.concatenate([scores, found])

@@ -50,3 +50,25 @@ def test_relaxed_search_and_tables_without_rows(spark):
     assert near >= 0.9 * 250
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(empty, empty).count() == 0
+
+
+def test_a_search_reads_leaves_where_they_lie():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(5000, 8))
+    vectors[100:1100] = vectors[0]  # told apart by their ids only
+    shard = neighbours.Shard(np.arange(5000) // 2, vectors)
+    leaves, waiting = [], [shard.tree]
+    while waiting:
+        node = waiting.pop()
+        if node.rows is None:
+            waiting += [node.outside, node.inside]
+        else:
+            leaves.append(node.rows)
+            assert np.shares_memory(shard.units[node.rows], shard.units)
+    assert [leaf.start for leaf in leaves] == [0, *(leaf.stop for leaf in leaves[:-1])] and leaves[-1].stop == 5000
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    for i in (0, 600, 3000):
+        own = i // 2
+        expected = sorted((-round(float(c), 12), j // 2) for j, c in enumerate(units @ units[i]) if j // 2 != own)[:5]
+        ids, scores = shard.search(own, vectors[i], 5, 1.0)
+        assert [(-round(float(c), 12), j) for j, c in zip(ids.tolist(), scores)] == expected
