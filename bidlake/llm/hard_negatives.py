op11_hard_negatives: multiply a cell's rows where they lie and sort once for all windows

Symptom: op11_hard_negatives took far more CPU than its inner products need, nearly all of it in the search of each shard.
Evidence: Over 0.02 GB it took 1248 CPU seconds a GB, 945 of them in Python. A profile showed the time in copying scattered rows together for every anchor, and in merging and sorting each of an anchor's score windows after every 512 rows.
Fix: The rows of a cell lie side by side, sorted by label, and are multiplied in place, in double precision while that is exact. One sort serves all windows, takes only rows that can still enter one, and follows ever larger batches. Cells hold 256 rows instead of 64, as visiting a cell now costs more than multiplying its rows.
Effect: at 0.6 GB of input CPU 233 -> 208 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 4779 -> 1389 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 273 -> 58 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 215 -> 199 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -11,7 +11,9 @@ bound for its part of a score.  A heap visits the cells by the sum of both
 bounds, highest first.  The search of a window ends once it holds enough rows
 that score more than any cell left can, or once no cell left reaches it.
 Codebooks are fitted on at most ``SAMPLE_ROWS`` rows of a shard; every row is
-indexed, and results are exact.
+indexed, and results are exact.  The rows of a cell lie side by side, sorted by
+label, and are multiplied where they lie, in double precision while that is
+exact.
 
 Components and scores are whole numbers, scores within 64 bits; higher ones
 come first, and of equal ones the smaller id.  Rows without an id, a label or a
@@ -38,13 +40,16 @@ from bidlake.session import materialize, path_join, run_dir
 
 SAMPLE_ROWS = 10_000
 CODEWORDS = 64
-CELL_ROWS = 64
+# On average; visiting a cell takes about as long as multiplying a few hundred rows.
+CELL_ROWS = 256
 FITTING_ROUNDS = 5
-# Rows that are scored at a time.
+# Rows that a search scores at first; then twice as many each time.
 SCORED_ROWS = 512
 # Room for rounding, as a share of the largest possible score.
 ROUNDING = 1e-9
 LEAST, MOST = -(1 << 63), (1 << 63) - 1
+# Sums of whole numbers are exact in double precision below 2**53; the rest is room for rounding in their bound.
+EXACT = 2.0**52
 
 
 class Half:
@@ -75,22 +80,27 @@ class Half:
 
 
 class MultiIndex:
-    """A shard's rows, sorted by cell."""
+    """A shard's rows, sorted by cell and label."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         self.cut = vectors.shape[1] // 2
         codewords = min(CODEWORDS, max(1, round((len(ids) / CELL_ROWS) ** 0.5)))
         self.halves = Half(vectors[:, :self.cut], codewords), Half(vectors[:, self.cut:], codewords)
         cell = self.halves[0].code * len(self.halves[1].words) + self.halves[1].code
-        order = np.argsort(cell, kind="stable")
-        self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
-        self.starts = np.searchsorted(cell[order], np.arange(len(self.halves[0].words) * len(self.halves[1].words) + 1))
+        order = np.lexsort((labels, cell))
+        self.largest = np.maximum(vectors.max(axis=0).astype(np.float64), -vectors.min(axis=0).astype(np.float64))
+        kind = np.float64 if self.largest.max(initial=0) < EXACT else np.int64
+        self.ids, self.labels, self.vectors = ids[order], labels[order], np.empty(vectors.shape, kind)
+        for start in range(0, len(order), SAMPLE_ROWS):  # in parts, so that there is no second copy
+            self.vectors[start:start + SAMPLE_ROWS] = vectors[order[start:start + SAMPLE_ROWS]]
+        self.starts = np.searchsorted(cell[order], np.arange(len(self.halves[0].words) * len(self.halves[1].words) + 1)).tolist()
 
     def cells(self, query: np.ndarray) -> Iterator[tuple[float, slice]]:
         """The cells that hold rows, by what their rows score at most, highest first."""
         first, second = (half.bounds(part) for half, part in zip(self.halves, (query[:self.cut], query[self.cut:])))
         by_first, by_second = np.argsort(-first), np.argsort(-second)
-        bound = lambda i, j: -(first[by_first[i]] + second[by_second[j]])
+        first, second, by_first, by_second = (part.tolist() for part in (first[by_first], second[by_second], by_first, by_second))
+        bound = lambda i, j: -(first[i] + second[j])
         heap = [(bound(0, 0), 0, 0)]
         while heap:
             most, i, j = heapq.heappop(heap)
@@ -106,28 +116,46 @@ class MultiIndex:
     def search(self, own: int, label: int, query: np.ndarray, same: bool, windows: list[tuple[int, int]], k: int) -> list[np.ndarray]:
         """For each window of scores ``(least, most)`` the ids and scores of its ``k`` best rows of the label, or of others."""
         found = [np.zeros((2, 0), np.int64) for _ in windows]
-        open_windows, waiting, held = set(range(len(windows))), [], 0
+        open_windows, waiting, held, enough = set(range(len(windows))), [], 0, SCORED_ROWS
+        least, most_wanted = np.array(windows, np.int64).T
+        best = np.zeros((2, 0), np.int64)  # the rows found for open windows, by score
+        kind = np.float64 if self.largest @ np.abs(query.astype(np.float64)) < EXACT else np.int64
+        wanted = query.astype(kind)
 
         def score() -> None:
+            nonlocal best
             rows = np.concatenate([np.arange(part.start, part.stop) for part in waiting])
-            rows = rows[((self.labels[rows] == label) == same) & (self.ids[rows] != own)]
-            scores = (self.vectors[rows] * query).sum(axis=1)
+            scores = np.concatenate([self.vectors[part].astype(kind, copy=False) @ wanted for part in waiting]).astype(np.int64)
+            fits = scores >= min(found[n][1, -1] if found[n].shape[1] == k else least[n] for n in open_windows)
+            rows, scores = rows[fits], scores[fits]
+            fits = ((self.labels[rows] == label) == same) & (self.ids[rows] != own)
+            if not fits.any():
+                return
+            best = np.concatenate([best, np.stack([self.ids[rows[fits]], scores[fits]])], axis=1)
+            best = best[:, np.lexsort((best[0], -best[1]))]
+            # Sorted by score, the rows of a window lie side by side.
+            rising, kept = best[1, ::-1], np.zeros(best.shape[1], bool)
+            starts = len(rising) - np.searchsorted(rising, most_wanted, "right")
+            ends = np.minimum(len(rising) - np.searchsorted(rising, least, "left"), starts + k)
             for number in open_windows:
-                fits = (scores >= windows[number][0]) & (scores <= windows[number][1])
-                both = np.concatenate([found[number], np.stack([self.ids[rows[fits]], scores[fits]])], axis=1)
-                found[number] = both[:, np.lexsort((both[0], -both[1]))[:k]]
+                found[number] = best[:, starts[number]:ends[number]]
+                kept[starts[number]:ends[number]] = True
+            best = best[:, kept]
 
         for most, part in self.cells(query.astype(np.float64)):
             beyond = {n for n in open_windows if most < windows[n][0]}
-            if held >= SCORED_ROWS or beyond:
+            if held >= enough or beyond:
                 if waiting:
                     score()
-                waiting, held = [], 0
+                waiting, held, enough = [], 0, 2 * enough
                 open_windows -= beyond | {n for n in open_windows if found[n].shape[1] == k and found[n][1, -1] > most}
                 if not open_windows:
                     return found
-            waiting.append(part)
             held += part.stop - part.start
+            if same:
+                of_label = self.labels[part]
+                part = slice(part.start + np.searchsorted(of_label, label), part.start + np.searchsorted(of_label, label, "right"))
+            waiting.append(part)
         if waiting:
             score()
         return found

@@ -59,6 +59,31 @@ def test_search_ends_before_all_cells_are_seen():
     assert seen < 10_000
 
 
+@pytest.mark.parametrize("scale", [1, 2**24, 2**28, 2**60])
+def test_products_are_exact_whatever_their_size(scale):
+    rng = np.random.default_rng(8)
+    vectors = rng.integers(-3, 4, (900, 4)) * scale + rng.integers(-1, 2, (900, 4))
+    query = vectors[0] if scale < 2**60 else np.array([1, 0, -1, 0])
+    ids, labels = rng.permutation(900) // 2, np.arange(900) % 3
+    index = hard_negatives.MultiIndex(ids, labels, vectors)
+    scored = sorted((-int(sum(int(x) * int(y) for x, y in zip(v, query))), int(i)) for i, label, v in zip(ids, labels, vectors) if label != 1 and i != 7)
+    top = -scored[0][0]
+    windows = [(hard_negatives.LEAST, hard_negatives.MOST), (top // 4, top // 2), (top // 3, top // 2), (5, 4), (-top // 2, 0)]
+    found = index.search(7, 1, query, False, windows, 10)
+    for (least, most), (near, scores) in zip(windows, found, strict=True):
+        assert list(zip((-scores).tolist(), near.tolist())) == [s for s in scored if least <= -s[0] <= most][:10]
+
+
+def test_a_search_sorts_once_for_all_windows(monkeypatch):
+    rng = np.random.default_rng(9)
+    index = hard_negatives.MultiIndex(np.arange(4000), np.arange(4000) % 3, rng.integers(-90, 90, (4000, 16)))
+    sorts, plain = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorts.append(len(keys[0])) or plain(keys))
+    windows = [(least, hard_negatives.MOST) for least in range(0, 50_000, 1000)]
+    index.search(-1, 0, rng.integers(-90, 90, 16), False, windows, 10)
+    assert len(sorts) <= 4  # 512, 1024 and 2048 rows, and the rest
+
+
 def test_tables_without_rows_or_negatives(spark):
     table = spark.createDataFrame([(1, 1, [1]), (2, 1, [2])], "vec_id long, label int, vector array<long>")
     assert hard_negatives.hard_negatives(table, table).count() == 0
